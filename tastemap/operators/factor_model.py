@@ -103,19 +103,25 @@ def save_model(model: ALSModel, path: str) -> None:
     model.write().overwrite().save(f"{path}/als")
 
 
-def load_factors(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(user_factors, item_factors)`` of a saved model folder.
+# Folder layouts a saved model may have: this library's, the same with file
+# suffixes, and the RDD-based API's.
+FACTOR_LAYOUTS = (
+    ("user_factors", "item_factors"),
+    ("user_factors.parquet", "item_factors.parquet"),
+    ("data/user", "data/product"),
+)
 
-    Reads this library's layout, or the ``data/user`` and ``data/product``
-    Parquet folders of a model saved with the RDD-based API.
-    """
+
+def load_factors(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(user_factors, item_factors)`` of a saved model folder, in any of ``FACTOR_LAYOUTS``."""
     from pyspark.errors import AnalysisException
 
-    try:
-        users = spark.read.parquet(f"{path}/user_factors")
-        items = spark.read.parquet(f"{path}/item_factors")
-    except AnalysisException:
-        users = spark.read.parquet(f"{path}/data/user")
-        items = spark.read.parquet(f"{path}/data/product")
     cast = [F.col("id").cast("long").alias("id"), F.col("features").cast("array<float>").alias("features")]
-    return users.select(*cast), items.select(*cast)
+    for user_dir, item_dir in FACTOR_LAYOUTS:
+        try:
+            users = spark.read.parquet(f"{path}/{user_dir}")
+            items = spark.read.parquet(f"{path}/{item_dir}")
+        except AnalysisException:
+            continue
+        return users.select(*cast), items.select(*cast)
+    raise FileNotFoundError(f"no factor tables found in {path}")

@@ -258,3 +258,43 @@ def training_rmse(predictions: DataFrame) -> DataFrame:
         F.count(F.when(~scored, F.lit(1))).alias("n_unscored"),
         F.sqrt(F.avg(F.when(scored, err * err))).alias("rmse"),
     )
+
+
+# Reference SQL (DuckDB): the scoring definitions written as plain joins.
+_DOT = "list_sum(list_transform(range(1, len({a}) + 1), lambda p: {a}[p]::DOUBLE * {b}[p]::DOUBLE))"
+
+USER_ITEM_SCORES_SQL = (
+    "SELECT u.id AS user_id, i.id AS item_id, "
+    + _DOT.format(a="u.features", b="i.features")
+    + " AS score FROM user_factors u CROSS JOIN item_factors i"
+)
+
+ITEM_PAIR_SCORES_SQL = (
+    "SELECT a.id AS item_id, b.id AS neighbor_id, CASE WHEN n.na = 0 OR m.na = 0 THEN 0.0 ELSE "
+    + _DOT.format(a="a.features", b="b.features")
+    + " / (n.na * m.na) END AS similarity "
+    "FROM item_factors a CROSS JOIN item_factors b "
+    "JOIN (SELECT id, sqrt(" + _DOT.format(a="features", b="features") + ") AS na FROM item_factors) n ON n.id = a.id "
+    "JOIN (SELECT id, sqrt(" + _DOT.format(a="features", b="features") + ") AS na FROM item_factors) m ON m.id = b.id"
+)
+
+TOP_ITEMS_PER_USER_SQL = (
+    "SELECT user_id, item_id, CAST(rank AS INTEGER) AS rank, score FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM ("
+    + USER_ITEM_SCORES_SQL
+    + ") s) t WHERE rank <= 10"
+)
+
+NEAREST_ITEMS_SQL = (
+    "SELECT item_id, neighbor_id, CAST(rank AS INTEGER) AS rank, similarity FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, neighbor_id) AS rank FROM ("
+    + ITEM_PAIR_SCORES_SQL
+    + ") s) t WHERE rank <= 10"
+)
+
+NEAREST_OTHER_ITEMS_SQL = (
+    "SELECT item_id, neighbor_id, CAST(rank AS INTEGER) AS rank, similarity FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, neighbor_id) AS rank FROM ("
+    + ITEM_PAIR_SCORES_SQL
+    + ") s WHERE item_id <> neighbor_id) t WHERE rank <= 9"
+)

@@ -208,3 +208,107 @@ def estimated_dictionary_sizes(spark: SparkSession, tables_dir: str) -> DataFram
         F.approx_count_distinct("uid", 0.005).cast("long").alias("n_users"),
         F.approx_count_distinct("gid", 0.005).cast("long").alias("n_items"),
     )
+
+
+def approximate_coview_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs co-viewed in at least 3 sessions, with HyperLogLog session counts.
+
+    Each pair's sketch is merged map-side, so even a pair seen in most
+    sessions costs a fixed-size sketch per task instead of its session list.
+    """
+    pairs = coview_pairs(spark, tables_dir)
+    estimated = pairs.groupBy("gid", "other_gid").agg(
+        F.approx_count_distinct("session_id", 0.01).cast("long").alias("rating")
+    )
+    return coview.filter_min_support(estimated)
+
+
+# Reference SQL (DuckDB) for the reports that combine several operators.
+def _month(sql: str, table: str = "weblog", days: tuple[str, str] = VIEW_MONTH) -> str:
+    """Restrict every scan of ``table`` in ``sql`` to shard days ``days``."""
+    return sql.replace(
+        f"FROM {table}\n", f"FROM (SELECT * FROM {table} WHERE day BETWEEN DATE '{days[0]}' AND DATE '{days[1]}') AS {table}\n"
+    )
+
+
+WEBLOG_MONTH_SQL = f"SELECT * FROM weblog WHERE day BETWEEN DATE '{VIEW_MONTH[0]}' AND DATE '{VIEW_MONTH[1]}'"
+ORDER_LINES_WEEK_SQL = f"SELECT * FROM order_lines WHERE day BETWEEN DATE '{ORDER_WEEK[0]}' AND DATE '{ORDER_WEEK[1]}'"
+
+
+def _encoded_sql(ratings_sql: str) -> str:
+    return dictionary.ENCODE_RATINGS_SQL_TEMPLATE.format(
+        ratings=ratings_sql,
+        users=dictionary.USER_DICTIONARY_SQL_TEMPLATE.format(ratings=ratings_sql),
+        items=dictionary.ITEM_DICTIONARY_SQL_TEMPLATE.format(ratings=ratings_sql),
+    )
+
+
+VIEW_USER_DICTIONARY_SQL = dictionary.USER_DICTIONARY_SQL_TEMPLATE.format(ratings=ratings.VIEW_RATINGS_SQL)
+VIEW_ITEM_DICTIONARY_SQL = dictionary.ITEM_DICTIONARY_SQL_TEMPLATE.format(ratings=ratings.VIEW_RATINGS_SQL)
+ENCODED_VIEW_RATINGS_SQL = _encoded_sql(ratings.VIEW_RATINGS_SQL)
+ENCODED_VIEW_RATINGS_MONTH_SQL = _encoded_sql(_month(ratings.VIEW_RATINGS_SQL))
+ENCODED_ORDER_RATINGS_WEEK_SQL = _encoded_sql(_month(ratings.ORDER_RATINGS_SQL, "order_lines", ORDER_WEEK))
+
+SESSION_ITEM_COUNTS_SQL = coview.coview_sql(coview.SESSION_ITEM_COUNTS_SQL_TEMPLATE)
+BANDED_SESSION_ITEMS_SQL = coview.coview_sql(coview.BANDED_SQL_TEMPLATE)
+COVIEW_PAIRS_SQL = coview.coview_sql(coview.COVIEW_PAIRS_SQL_TEMPLATE)
+COVIEW_SUPPORT_SQL = coview.coview_sql(coview.COVIEW_SUPPORT_SQL_TEMPLATE)
+COVIEW_MIN_SUPPORT_SQL = coview.coview_sql(coview.COVIEW_RATINGS_SQL_TEMPLATE)
+COVIEW_PAIRS_WITH_SUPPORT_SQL = coview.coview_sql(coview.WINDOW_DISTINCT_SESSIONS_SQL_TEMPLATE)
+COVIEW_SESSION_FANOUT_SQL = coview.coview_sql(coview.COVIEW_SESSION_FANOUT_SQL_TEMPLATE)
+COVIEW_RATINGS_MONTH_SQL = coview.coview_sql(coview.COVIEW_RATINGS_SQL_TEMPLATE, *VIEW_MONTH)
+COVIEW_TOP_NEIGHBORS_SQL = coview.coview_sql(coview.COVIEW_TOP_NEIGHBORS_SQL_TEMPLATE, *VIEW_MONTH)
+
+ENCODED_COVIEW_RATINGS_MONTH_SQL = f"""
+WITH r AS ({COVIEW_RATINGS_MONTH_SQL}),
+d AS (SELECT gid, CAST(row_number() OVER (ORDER BY gid) AS INTEGER) AS item_id
+      FROM (SELECT gid FROM r UNION SELECT other_gid FROM r) AS k)
+SELECT a.item_id, b.item_id AS other_item_id, r.rating
+FROM r JOIN d a ON r.gid = a.gid JOIN d b ON r.other_gid = b.gid
+"""
+
+TOP_UNRATED_ITEMS_PER_USER_SQL = f"""
+SELECT user_id, item_id, CAST(rank AS INTEGER) AS rank, score FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY s.user_id ORDER BY s.score DESC, s.item_id) AS rank
+  FROM ({scoring.USER_ITEM_SCORES_SQL}) AS s
+  WHERE NOT EXISTS (SELECT 1 FROM ({rating_lines.READ_RATINGS_SQL}) AS r
+                    WHERE r.user_id = s.user_id AND r.item_id = s.item_id)
+) AS t WHERE rank <= 10
+"""
+
+PREDICTED_RATINGS_SQL = f"""
+SELECT r.shard, r.line_no, r.user_id, r.item_id, r.rating,
+  CASE WHEN u.id IS NULL OR i.id IS NULL THEN NULL
+       ELSE list_sum(list_transform(range(1, len(u.features) + 1),
+                                    lambda p: u.features[p]::DOUBLE * i.features[p]::DOUBLE)) END AS prediction
+FROM ({rating_lines.READ_RATINGS_SQL}) AS r
+LEFT JOIN user_factors u ON u.id = r.user_id
+LEFT JOIN item_factors i ON i.id = r.item_id
+"""
+
+MODEL_TRAINING_ERROR_SQL = f"""
+SELECT count(prediction) AS n, count(*) - count(prediction) AS n_unscored,
+       sqrt(avg((rating - prediction) * (rating - prediction))) AS rmse
+FROM ({PREDICTED_RATINGS_SQL}) AS p
+"""
+
+RATING_JOB_ROW_COUNTS_SQL = f"""
+SELECT 'view_ratings' AS stage, count(*) AS n_rows FROM ({_month(ratings.VIEW_RATINGS_SQL)}) AS t
+UNION ALL SELECT 'view_users', count(DISTINCT uid) FROM ({_month(ratings.VIEW_RATINGS_SQL)}) AS t
+UNION ALL SELECT 'view_items', count(DISTINCT gid) FROM ({_month(ratings.VIEW_RATINGS_SQL)}) AS t
+UNION ALL SELECT 'view_encoded', count(*) FROM ({_month(ratings.VIEW_RATINGS_SQL)}) AS t
+UNION ALL SELECT 'order_ratings', count(*) FROM ({_month(ratings.ORDER_RATINGS_SQL, "order_lines", ORDER_WEEK)}) AS t
+UNION ALL SELECT 'order_users', count(DISTINCT uid) FROM ({_month(ratings.ORDER_RATINGS_SQL, "order_lines", ORDER_WEEK)}) AS t
+UNION ALL SELECT 'order_items', count(DISTINCT gid) FROM ({_month(ratings.ORDER_RATINGS_SQL, "order_lines", ORDER_WEEK)}) AS t
+UNION ALL SELECT 'order_encoded', count(*) FROM ({_month(ratings.ORDER_RATINGS_SQL, "order_lines", ORDER_WEEK)}) AS t
+UNION ALL SELECT 'coview_pairs', count(*) FROM ({coview.coview_sql(coview.COVIEW_PAIRS_SQL_TEMPLATE, *VIEW_MONTH)}) AS t
+UNION ALL SELECT 'coview_ratings', count(*) FROM ({COVIEW_RATINGS_MONTH_SQL}) AS t
+"""
+
+SAVED_FACTORS_SQL = """
+SELECT 'user' AS side, id, features FROM user_factors
+UNION ALL SELECT 'item' AS side, id, features FROM item_factors
+"""
+
+APPENDED_RATINGS_SQL = f"SELECT user_id, item_id, rating FROM ({rating_lines.READ_RATINGS_SQL}) AS r"
+RELOADED_VIEW_RATINGS_SQL = ENCODED_VIEW_RATINGS_MONTH_SQL
