@@ -66,21 +66,15 @@ def export_ratings_csv(encoded: DataFrame, path: str) -> None:
     )
 
 
-def read_shard_lines(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
-    """``(shard, line_no, line)`` for every text line of the files under ``root``.
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """``(shard, line_no, line)`` from text rows carrying their file path and split start.
 
-    ``shard`` is the file's path below ``root`` and ``line_no`` its 1-based
-    line number.  Line numbers come from each split's start offset plus the
-    row position inside the split, with a small per-split table of counts, so
-    they are right whether or not a file is split across tasks.
+    ``raw`` has ``_file``, ``_start`` and ``line``.  Each row's position inside
+    its split comes from ``monotonically_increasing_id``; a small per-split
+    table of counts, ordered by split start within each file, turns positions
+    into 1-based line numbers, right whether or not a file was split.
     """
-    path = f"{root.rstrip('/')}/{pattern}" if pattern else root
-    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
+    raw = raw.withColumn("_pos", F.monotonically_increasing_id())
     splits = raw.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
@@ -93,6 +87,25 @@ def read_shard_lines(spark: SparkSession, root: str, pattern: str = "") -> DataF
     )
 
 
+def with_file_columns(text: DataFrame) -> DataFrame:
+    """Rows of a text source with the ``_file`` and ``_start`` columns ``number_lines`` needs."""
+    return text.select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_shard_lines(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
+    """``(shard, line_no, line)`` for every text line of the files under ``root``.
+
+    ``shard`` is the file's path below ``root`` and ``line_no`` its 1-based
+    line number.
+    """
+    path = f"{root.rstrip('/')}/{pattern}" if pattern else root
+    return number_lines(with_file_columns(spark.read.option("recursiveFileLookup", "true").text(path)), root)
+
+
 def read_ratings_csv(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
     """Typed ratings of every CSV shard under ``root``: headers dropped wherever they occur."""
     return read_ratings(read_shard_lines(spark, root, pattern))
@@ -120,7 +133,9 @@ __all__ = [
     "export_ratings_csv",
     "read_lines",
     "read_ratings_csv",
+    "number_lines",
     "read_shard_lines",
+    "with_file_columns",
     "replace_day_partition",
     "store_table",
     "write_csv",
