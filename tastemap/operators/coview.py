@@ -47,12 +47,17 @@ def coview_pairs(banded: DataFrame) -> DataFrame:
     A session with m banded products gives m(m-1) rows; rows are distinct
     because the banded groups are.
     """
-    left = banded.select("gid", "session_id")
-    right = banded.select(F.col("gid").alias("other_gid"), "session_id")
+    # Both sides are the same plan up to the join, so they share one shuffle by
+    # session (a reused exchange); the rename happens after the join, which
+    # keeps adaptive skew splitting available for a dominant session.
+    left = banded.select("gid", "session_id").alias("l")
+    right = banded.select("gid", "session_id").alias("r")
     return (
-        left.join(right, "session_id")
-        .where(F.col("gid") != F.col("other_gid"))
-        .select("gid", "session_id", "other_gid")
+        left.join(right, F.col("l.session_id") == F.col("r.session_id"))
+        .where(F.col("l.gid") != F.col("r.gid"))
+        .select(
+            F.col("l.gid").alias("gid"), F.col("l.session_id").alias("session_id"), F.col("r.gid").alias("other_gid")
+        )
     )
 
 
