@@ -312,3 +312,17 @@ UNION ALL SELECT 'item' AS side, id, features FROM item_factors
 
 APPENDED_RATINGS_SQL = f"SELECT user_id, item_id, rating FROM ({rating_lines.READ_RATINGS_SQL}) AS r"
 RELOADED_VIEW_RATINGS_SQL = ENCODED_VIEW_RATINGS_MONTH_SQL
+
+
+def approximate_top_items_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's 10 best items by dot product, searching only the nearest item clusters."""
+    from tastemap.operators import approximate
+
+    return approximate.approximate_recommend_for_users(*_factors(spark, tables_dir), 10)
+
+
+def approximate_nearest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each item's 10 nearest items by cosine, searching only the nearest item clusters."""
+    from tastemap.operators import approximate
+
+    return approximate.approximate_similar_items(read_table(spark, tables_dir, "item_factors"), 10)
