@@ -8,10 +8,14 @@ float64 from the stored floats; a block keeps only its k best candidates per
 query, and when there are several candidate blocks a ranking window merges
 those short lists per query (Spark trims them to k before the shuffle).
 
-Nothing is collected to the driver and no single task ever holds more than
-one query block, one candidate block and their score matrix (32 MB at the
-default sizes), whatever the catalogue size.  Ties are broken by score
-descending, then candidate id ascending, the same in every block.
+When the candidate side is small enough -- its size is measured first and
+compared with ``BROADCAST_LIMIT_BYTES`` -- it is broadcast once to every
+executor instead, and query partitions are scored where they lie with
+``mapInPandas``: no shuffle of the query side and no merge step.  Beyond the
+limit the blocked co-group above takes over, in which no task ever holds
+more than one query block, one candidate block and their score matrix (32 MB
+at the default sizes), whatever the catalogue size.  Ties are broken by score
+descending, then candidate id ascending, on both paths.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK_ROWS = 1024
 CANDIDATE_BLOCK_ROWS = 4096
+# Largest candidate matrix (float64 values plus ids) that is broadcast whole.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 TOP_K_SCHEMA = "qid long, cid long, rank int, score double"
 ALL_SCORES_SCHEMA = "qid long, cid long, score double"
@@ -122,6 +128,47 @@ def _local_top_k(qids, cids, scores, k):
     )
 
 
+
+def _candidate_bytes(candidates: DataFrame, c_vec: str, n_c: int) -> int:
+    width = candidates.select(F.max(F.size(F.col(c_vec)))).first()[0] or 0
+    return n_c * (8 * int(width) + 8)
+
+
+def _broadcast_top_k(queries, candidates, k, cosine, exclude_self, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows):
+    """Top-k with the whole candidate matrix broadcast; queries are scored in place."""
+    spark = candidates.sparkSession
+    table = candidates.select(F.col(c_id).cast("long").alias("cid"), F.col(c_vec).alias("cvec")).toPandas()
+    cids = table["cid"].to_numpy(dtype=np.int64)
+    cmat = _matrix(table["cvec"], cosine) if len(table) else np.zeros((0, 0))
+    shared = spark.sparkContext.broadcast((cids, cmat))
+
+    def score(batches):
+        ids, mat = shared.value
+        for pdf in batches:
+            for start in range(0, len(pdf), query_block_rows):
+                chunk = pdf.iloc[start : start + query_block_rows]
+                qids = chunk["qid"].to_numpy(dtype=np.int64)
+                qmat = _matrix(chunk["qvec"], cosine)
+                parts = []
+                for c0 in range(0, len(ids), candidate_block_rows):
+                    sub_ids = ids[c0 : c0 + candidate_block_rows]
+                    block = qmat @ mat[c0 : c0 + candidate_block_rows].T
+                    if exclude_self:
+                        block[qids[:, None] == sub_ids[None, :]] = -np.inf
+                    parts.append(_local_top_k(qids, sub_ids, block, k))
+                if not parts:
+                    continue
+                best = pd.concat(parts, ignore_index=True)
+                if len(parts) > 1:
+                    best = best.sort_values(["qid", "score", "cid"], ascending=[True, False, True], kind="mergesort")
+                    best["rank"] = (best.groupby("qid").cumcount() + 1).astype(np.int32)
+                    best = best[best["rank"] <= k]
+                yield best
+
+    q = queries.select(F.col(q_id).cast("long").alias("qid"), F.col(q_vec).cast("array<double>").alias("qvec"))
+    return q.mapInPandas(score, TOP_K_SCHEMA)
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -136,6 +183,7 @@ def top_k(
     c_vec: str = "features",
     query_block_rows: int = QUERY_BLOCK_ROWS,
     candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """``(qid, cid, rank, score)``: exact top-k candidates per query.
 
@@ -143,7 +191,15 @@ def top_k(
     product; ``exclude_self`` drops the candidate whose id equals the query's
     id; ``exclusions`` is an optional ``(qid, cid)`` table of pairs to leave
     out.  Each query gets min(k, eligible candidates) rows, rank 1..n.
+    ``broadcast_limit_bytes`` bounds the candidate matrix that may be
+    broadcast; 0 forces the blocked co-group.
     """
+    if exclusions is None and broadcast_limit_bytes > 0:
+        n_c = candidates.count()
+        if _candidate_bytes(candidates, c_vec, n_c) <= broadcast_limit_bytes:
+            return _broadcast_top_k(
+                queries, candidates, k, cosine, exclude_self, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows
+            )
     q, c, n_q, n_c, nc = _prepare_sides(
         queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, exclusions
     )

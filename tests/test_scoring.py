@@ -21,6 +21,8 @@ def _top(df, key, cand, score, n=3):
 
 def test_recommendations_reward_length_and_break_ties_by_id(spark):
     recs = scoring.recommend_for_users(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), 10)
+    blocked = scoring.top_k(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), 10, broadcast_limit_bytes=0)
+    assert sorted(tuple(r) for r in blocked.collect()) == sorted(tuple(r) for r in recs.collect())
     assert recs.count() == 10
     top = _top(recs, "user_id", "item_id", "score")
     assert top[1] == [(3, 3.0), (2, 2.0), (1, 1.0)]
@@ -51,34 +53,49 @@ def test_exclusions_remove_rated_items(spark):
     assert [i for i, _ in top[2]] == [2, 5, 4, 3]
 
 
-def _brute(users, items, k, cosine=False, exclude_self=False):
+def _scores(users, items, cosine=False):
     u = np.array([v for _, v in users], dtype=np.float64)
     c = np.array([v for _, v in items], dtype=np.float64)
     if cosine:
         u = u / np.where(np.linalg.norm(u, axis=1) == 0, 1, np.linalg.norm(u, axis=1))[:, None]
         c = c / np.where(np.linalg.norm(c, axis=1) == 0, 1, np.linalg.norm(c, axis=1))[:, None]
     s = u @ c.T
-    out = {}
-    for i, (qid, _) in enumerate(users):
-        cands = [(-s[i, j], cid) for j, (cid, _) in enumerate(items) if not (exclude_self and cid == qid)]
-        out[qid] = [cid for _, cid in sorted(cands)[:k]]
-    return out
+    return {qid: {cid: s[i, j] for j, (cid, _) in enumerate(items)} for i, (qid, _) in enumerate(users)}
 
 
+def _assert_top_k(got, users, items, k, cosine=False, exclude_self=False):
+    """Each list holds k candidates whose true scores are the k best, in order; ties within 1e-9 may swap."""
+    truth = _scores(users, items, cosine)
+    lists = {qid: g.sort_values("rank") for qid, g in got.groupby("qid")}
+    assert set(lists) == set(truth)
+    for qid, g in lists.items():
+        eligible = {c: v for c, v in truth[qid].items() if not (exclude_self and c == qid)}
+        best = sorted(eligible.values(), reverse=True)[:k]
+        assert len(g) == len(best)
+        assert np.allclose([eligible[c] for c in g["cid"]], best, rtol=0, atol=1e-9)
+        assert np.allclose(g["score"].to_numpy(), best, rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 0])
 @pytest.mark.parametrize("blocks", [(1024, 4096), (7, 5), (3, 50)])
-def test_top_k_does_not_depend_on_block_size(spark, blocks):
+def test_top_k_does_not_depend_on_block_size(spark, blocks, limit):
     rng = np.random.default_rng(3)
     # Small integers make many exact ties, so the tie-break is exercised.
     users = [(int(i), rng.integers(-2, 3, 4).astype(float).tolist()) for i in range(40)]
     items = [(int(i), rng.integers(-2, 3, 4).astype(float).tolist()) for i in range(100, 160)]
     items.append((999, [0.0, 0.0, 0.0, 0.0]))
     q, c = spark.createDataFrame(users, SCHEMA), spark.createDataFrame(items, SCHEMA)
-    got = scoring.top_k(q, c, 6, query_block_rows=blocks[0], candidate_block_rows=blocks[1]).toPandas()
-    got = {qid: g.sort_values("rank")["cid"].tolist() for qid, g in got.groupby("qid")}
-    assert got == _brute(users, items, 6)
-    sims = scoring.top_k(c, c, 4, cosine=True, exclude_self=True, query_block_rows=blocks[0], candidate_block_rows=blocks[1]).toPandas()
-    sims = {qid: g.sort_values("rank")["cid"].tolist() for qid, g in sims.groupby("qid")}
-    assert sims == _brute(items, items, 4, cosine=True, exclude_self=True)
+    got = scoring.top_k(q, c, 6, query_block_rows=blocks[0], candidate_block_rows=blocks[1], broadcast_limit_bytes=limit)
+    got = got.toPandas()
+    _assert_top_k(got, users, items, 6)
+    # Integer dot products are exact, so ties must break by candidate id.
+    for qid, g in got.groupby("qid"):
+        g = g.sort_values("rank")
+        assert list(zip(-g["score"], g["cid"])) == sorted(zip(-g["score"], g["cid"]))
+    sims = scoring.top_k(
+        c, c, 4, cosine=True, exclude_self=True, query_block_rows=blocks[0], candidate_block_rows=blocks[1], broadcast_limit_bytes=limit
+    ).toPandas()
+    _assert_top_k(sims, items, items, 4, cosine=True, exclude_self=True)
 
 
 def test_full_score_matrix_has_every_pair(spark):
