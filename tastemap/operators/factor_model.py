@@ -2,8 +2,9 @@
 
 Training calls Spark ML's ALS, which solves each user's and item's normal
 equations with the weighted-lambda regulariser ``lambda * n`` (n = that row's
-number of ratings).  Runs are repeatable: the seed and both block counts are
-fixed, because other block counts give other factors.  The session's shared
+number of ratings).  Runs are repeatable: the seed is fixed and both block
+counts follow from the input's size alone, because other block counts give
+other factors.  The session's shared
 checkpoint folder cuts the lineage every ``checkpoint_interval`` iterations.
 
 A saved model is a folder holding two factor tables, ``user_factors`` and
@@ -23,8 +24,19 @@ RANK = 20
 MAX_ITER = 25
 REG_PARAM = 0.01
 SEED = 42
-USER_BLOCKS = 10
-ITEM_BLOCKS = 10
+# Ratings per ALS block when block counts are derived from the input size.
+RATINGS_PER_BLOCK = 1_000_000
+MIN_BLOCKS = 2
+MAX_BLOCKS = 400
+
+
+def default_blocks(n_ratings: int) -> int:
+    """Block count for ``n_ratings``: one per million ratings, at least 2 and at most 400.
+
+    It depends on the input alone, so the same input always trains the same way.
+    """
+    return max(MIN_BLOCKS, min(MAX_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK)))
+
 
 
 def train_als(
@@ -35,8 +47,8 @@ def train_als(
     implicit: bool = False,
     alpha: float = 1.0,
     seed: int = SEED,
-    num_user_blocks: int = USER_BLOCKS,
-    num_item_blocks: int = ITEM_BLOCKS,
+    num_user_blocks: int | None = None,
+    num_item_blocks: int | None = None,
     checkpoint_interval: int = 10,
     user_col: str = "user_id",
     item_col: str = "item_id",
@@ -45,7 +57,12 @@ def train_als(
     """Fit ALS on ``(user_col, item_col, rating_col)``; explicit feedback unless ``implicit``.
 
     Ids must fit in 32 bits; every rating row counts, repeats included.
+    Block counts default to ``default_blocks`` of the number of ratings.
     """
+    if num_user_blocks is None or num_item_blocks is None:
+        blocks = default_blocks(ratings.count())
+        num_user_blocks = num_user_blocks or blocks
+        num_item_blocks = num_item_blocks or blocks
     als = ALS(
         rank=rank,
         maxIter=max_iter,

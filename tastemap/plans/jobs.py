@@ -311,9 +311,9 @@ def coview_to_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def view_model_factors(spark: SparkSession, tables_dir: str, implicit: bool = False) -> DataFrame:
     """Factors of the rank-20 model fitted on encoded view ratings of every shard day."""
-    weblog = read_table(spark, tables_dir, "weblog")
-    base = encoded_rating_tables(ratings.view_ratings(weblog), fresh_folder(spark, "als"), "view")
-    model = factor_model.train_als(base.result, implicit=implicit)
+    from tastemap.plans.reports import encoded_view_ratings
+
+    model = factor_model.train_als(encoded_view_ratings(spark, tables_dir).checkpoint(eager=True), implicit=implicit)
     return factor_model.factors_by_side(*factor_model.model_factors(model), id_type="int")
 
 
