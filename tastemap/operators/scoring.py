@@ -137,7 +137,7 @@ def _candidate_bytes(candidates: DataFrame, c_vec: str, n_c: int) -> int:
 def _broadcast_top_k(queries, candidates, k, cosine, exclude_self, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows):
     """Top-k with the whole candidate matrix broadcast; queries are scored in place."""
     spark = candidates.sparkSession
-    table = candidates.select(F.col(c_id).cast("long").alias("cid"), F.col(c_vec).alias("cvec")).toPandas()
+    table = candidates.select(F.col(c_id).cast("long").alias("cid"), F.col(c_vec).alias("cvec")).toArrow().to_pandas()
     cids = table["cid"].to_numpy(dtype=np.int64)
     cmat = _matrix(table["cvec"], cosine) if len(table) else np.zeros((0, 0))
     shared = spark.sparkContext.broadcast((cids, cmat))
