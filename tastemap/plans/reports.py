@@ -202,11 +202,16 @@ def model_training_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- estimates ---------------------------------------------------------------------------------
 
 def estimated_dictionary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimates of the distinct members and products behind view ratings."""
+    """HyperLogLog estimates of the distinct members and products behind view ratings.
+
+    Uses mergeable DataSketches HLL sketches with 2^16 buckets (about 0.4%
+    relative error): each task sketches its rows and only the fixed-size
+    sketches are shuffled and merged.
+    """
     rated = view_ratings(spark, tables_dir)
     return rated.agg(
-        F.approx_count_distinct("uid", 0.005).cast("long").alias("n_users"),
-        F.approx_count_distinct("gid", 0.005).cast("long").alias("n_items"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", 16)).cast("long").alias("n_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("gid", 16)).cast("long").alias("n_items"),
     )
 
 
@@ -217,8 +222,10 @@ def approximate_coview_support(spark: SparkSession, tables_dir: str) -> DataFram
     sessions costs a fixed-size sketch per task instead of its session list.
     """
     pairs = coview_pairs(spark, tables_dir)
+    # DataSketches HLL: exact while a pair's sketch is still a short list,
+    # about 1.6% relative error once it switches to 2^12 buckets.
     estimated = pairs.groupBy("gid", "other_gid").agg(
-        F.approx_count_distinct("session_id", 0.01).cast("long").alias("rating")
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", 12)).cast("long").alias("rating")
     )
     return coview.filter_min_support(estimated)
 
