@@ -134,13 +134,37 @@ def _candidate_bytes(candidates: DataFrame, c_vec: str, n_c: int) -> int:
     return n_c * (8 * int(width) + 8)
 
 
-def _broadcast_top_k(queries, candidates, k, cosine, exclude_self, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows):
-    """Top-k with the whole candidate matrix broadcast; queries are scored in place."""
-    spark = candidates.sparkSession
+def _broadcast_candidates(candidates, c_id, c_vec, cosine):
     table = candidates.select(F.col(c_id).cast("long").alias("cid"), F.col(c_vec).alias("cvec")).toArrow().to_pandas()
     cids = table["cid"].to_numpy(dtype=np.int64)
     cmat = _matrix(table["cvec"], cosine) if len(table) else np.zeros((0, 0))
-    shared = spark.sparkContext.broadcast((cids, cmat))
+    return candidates.sparkSession.sparkContext.broadcast((cids, cmat))
+
+
+def _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec, query_block_rows):
+    """Every (query, candidate) score with the candidate matrix broadcast."""
+    shared = _broadcast_candidates(candidates, c_id, c_vec, cosine)
+
+    def score(batches):
+        ids, mat = shared.value
+        for pdf in batches:
+            for start in range(0, len(pdf), query_block_rows):
+                chunk = pdf.iloc[start : start + query_block_rows]
+                if chunk.empty or len(ids) == 0:
+                    continue
+                qids = chunk["qid"].to_numpy(dtype=np.int64)
+                block = _matrix(chunk["qvec"], cosine) @ mat.T
+                yield pd.DataFrame(
+                    {"qid": np.repeat(qids, len(ids)), "cid": np.tile(ids, len(qids)), "score": block.ravel()}
+                )
+
+    q = queries.select(F.col(q_id).cast("long").alias("qid"), F.col(q_vec).cast("array<double>").alias("qvec"))
+    return q.mapInPandas(score, ALL_SCORES_SCHEMA)
+
+
+def _broadcast_top_k(queries, candidates, k, cosine, exclude_self, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows):
+    """Top-k with the whole candidate matrix broadcast; queries are scored in place."""
+    shared = _broadcast_candidates(candidates, c_id, c_vec, cosine)
 
     def score(batches):
         ids, mat = shared.value
@@ -232,8 +256,17 @@ def all_scores(
     c_vec: str = "features",
     query_block_rows: int = QUERY_BLOCK_ROWS,
     candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """``(qid, cid, score)`` for every query and candidate: the full score matrix as rows."""
+    """``(qid, cid, score)`` for every query and candidate: the full score matrix as rows.
+
+    A candidate side within ``broadcast_limit_bytes`` is broadcast and query
+    partitions are scored in place; otherwise blocks are co-grouped.
+    """
+    if broadcast_limit_bytes > 0:
+        n_c = candidates.count()
+        if _candidate_bytes(candidates, c_vec, n_c) <= broadcast_limit_bytes:
+            return _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec, query_block_rows)
     q, c, *_ = _prepare_sides(
         queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, None
     )
