@@ -41,3 +41,50 @@ def test_dictionary_numbers_keys_by_range_not_in_one_partition(spark):
     d = dictionary.dense_dictionary(keys, "gid", "item_id", 4)
     assert d.rdd.getNumPartitions() > 1 or d.count() == 100
     assert "SinglePartition" not in _plan(keys.repartitionByRange(4, "gid"))
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_a_dominant_session_is_split_across_tasks(spark):
+    for key, value in SKEW_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        # One session holds 300 products, each seen 3 times; the rest are small.
+        hot = spark.range(0, 300).selectExpr("cast(id AS STRING) AS gid", "'hot' AS session_id", "explode(array(1,2,3)) AS r")
+        cold = spark.range(0, 3000).selectExpr(
+            "cast(id % 50 AS STRING) AS gid", "concat('s', cast(id % 400 AS STRING)) AS session_id", "explode(array(1,2,3)) AS r"
+        )
+        log = hot.unionByName(cold).selectExpr("gid", "session_id", "'gop' AS page_type")
+        support = coview.coview_support(coview.coview_pairs(coview.filter_view_band(coview.session_item_counts(log))))
+        got = {(r.gid, r.other_gid): r.rating for r in support.collect()}
+        plan = support._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+        # Each small session holds one product, so every pair comes from the hot session once.
+        assert len(got) == 300 * 299 and set(got.values()) == {1}
+    finally:
+        for key in SKEW_SETTINGS:
+            spark.conf.unset(key)
+
+
+def test_shared_session_shuffle_is_reused(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        log = spark.range(0, 2000).selectExpr(
+            "cast(id % 30 AS STRING) AS gid", "concat('s', cast(id % 100 AS STRING)) AS session_id", "'gop' AS page_type"
+        )
+        log = log.unionByName(log).unionByName(log)
+        pairs = coview.coview_pairs(coview.filter_view_band(coview.session_item_counts(log)))
+        pairs.collect()
+        assert "ReusedExchange" in _plan(pairs)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
