@@ -355,3 +355,25 @@ def tuned_model_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Four rows: a window over all of them is cheap.
     best = F.min("rmse").over(Window.partitionBy(F.lit(0)))
     return rows.select("rank", "reg_param", "n", "rmse", (F.col("rmse") == best).alias("chosen"))
+
+
+def exported_view_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text lines of the gzip CSV shards exported for the month's encoded view ratings."""
+    out = fresh_folder(spark, "export-lines")
+    view_ratings_job(read_table(spark, tables_dir, "weblog"), out, *VIEW_MONTH)
+    return sinks.read_shard_lines(spark, f"{out}/export").select("line")
+
+
+def _trained_factors(spark: SparkSession, tables_dir: str, side: str) -> DataFrame:
+    trained = train_model_job(read_table(spark, tables_dir, "rating_lines"), fresh_folder(spark, f"train-{side}"))
+    return trained.tables[f"{side}_factors"]
+
+
+def trained_user_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User side ``(id, features)`` of the model trained on every loaded rating line."""
+    return _trained_factors(spark, tables_dir, "user")
+
+
+def trained_item_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item side ``(id, features)`` of the model trained on every loaded rating line."""
+    return _trained_factors(spark, tables_dir, "item")

@@ -333,3 +333,36 @@ def approximate_nearest_items(spark: SparkSession, tables_dir: str) -> DataFrame
     from tastemap.operators import approximate
 
     return approximate.approximate_similar_items(read_table(spark, tables_dir, "item_factors"), 10)
+
+
+def rating_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded ratings projected onto the ``(user_id, item_id, rating)`` training triple."""
+    return ratings.project_rating_triples(loaded_ratings(spark, tables_dir), "user_id", "item_id", "rating")
+
+
+def rating_cosines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every loaded rating, the cosine between the user's and the item's factor vectors.
+
+    Shows how well each rated pair lines up in the model's direction space;
+    NULL when either vector is missing, 0.0 against a zero vector.
+    """
+    from tastemap.functions.columns import factor_cosine
+
+    users = read_table(spark, tables_dir, "user_factors").select(F.col("id").alias("user_id"), F.col("features").alias("_u"))
+    items = read_table(spark, tables_dir, "item_factors").select(F.col("id").alias("item_id"), F.col("features").alias("_i"))
+    rated = loaded_ratings(spark, tables_dir).join(users, "user_id", "left").join(items, "item_id", "left")
+    return rated.select("shard", "line_no", "user_id", "item_id", factor_cosine("_u", "_i").alias("cosine"))
+
+
+RATING_COSINES_SQL = f"""
+SELECT r.shard, r.line_no, r.user_id, r.item_id,
+  CASE WHEN u.id IS NULL OR i.id IS NULL THEN NULL
+       WHEN {scoring._DOT.format(a="u.features", b="u.features")} = 0
+         OR {scoring._DOT.format(a="i.features", b="i.features")} = 0 THEN 0.0
+       ELSE {scoring._DOT.format(a="u.features", b="i.features")}
+            / (sqrt({scoring._DOT.format(a="u.features", b="u.features")})
+               * sqrt({scoring._DOT.format(a="i.features", b="i.features")})) END AS cosine
+FROM ({rating_lines.READ_RATINGS_SQL}) AS r
+LEFT JOIN user_factors u ON u.id = r.user_id
+LEFT JOIN item_factors i ON i.id = r.item_id
+"""

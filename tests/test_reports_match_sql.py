@@ -45,6 +45,8 @@ CASES = [
     (reports.top_unrated_items_per_user, reports.TOP_UNRATED_ITEMS_PER_USER_SQL),
     (reports.predicted_ratings, reports.PREDICTED_RATINGS_SQL),
     (reports.model_training_error, reports.MODEL_TRAINING_ERROR_SQL),
+    (reports.rating_triples, reports.APPENDED_RATINGS_SQL),
+    (reports.rating_cosines, reports.RATING_COSINES_SQL),
 ]
 
 
