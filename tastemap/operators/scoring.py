@@ -162,9 +162,25 @@ def _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec,
     return q.mapInPandas(score, ALL_SCORES_SCHEMA)
 
 
-def _broadcast_top_k(queries, candidates, k, cosine, exclude_self, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows):
-    """Top-k with the whole candidate matrix broadcast; queries are scored in place."""
-    shared = _broadcast_candidates(candidates, c_id, c_vec, cosine)
+def broadcast_candidates(candidates: DataFrame, *, cosine: bool = False, c_id: str = "id", c_vec: str = "features",
+                         limit_bytes: int = BROADCAST_LIMIT_BYTES):
+    """Broadcast the candidate matrix if its measured size is within ``limit_bytes``, else ``None``.
+
+    The result can be reused for many query sets, for example every
+    micro-batch of a stream scored against fixed item factors.
+    """
+    if limit_bytes <= 0:
+        return None
+    n_c = candidates.count()
+    if _candidate_bytes(candidates, c_vec, n_c) > limit_bytes:
+        return None
+    return _broadcast_candidates(candidates, c_id, c_vec, cosine)
+
+
+def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool = False, exclude_self: bool = False,
+                            q_id: str = "id", q_vec: str = "features", query_block_rows: int = QUERY_BLOCK_ROWS,
+                            candidate_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
+    """``(qid, cid, rank, score)`` with broadcast candidates; query partitions are scored in place."""
 
     def score(batches):
         ids, mat = shared.value
@@ -218,11 +234,12 @@ def top_k(
     ``broadcast_limit_bytes`` bounds the candidate matrix that may be
     broadcast; 0 forces the blocked co-group.
     """
-    if exclusions is None and broadcast_limit_bytes > 0:
-        n_c = candidates.count()
-        if _candidate_bytes(candidates, c_vec, n_c) <= broadcast_limit_bytes:
-            return _broadcast_top_k(
-                queries, candidates, k, cosine, exclude_self, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows
+    if exclusions is None:
+        shared = broadcast_candidates(candidates, cosine=cosine, c_id=c_id, c_vec=c_vec, limit_bytes=broadcast_limit_bytes)
+        if shared is not None:
+            return top_k_against_broadcast(
+                queries, shared, k, cosine=cosine, exclude_self=exclude_self, q_id=q_id, q_vec=q_vec,
+                query_block_rows=query_block_rows, candidate_block_rows=candidate_block_rows,
             )
     q, c, n_q, n_c, nc = _prepare_sides(
         queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, exclusions

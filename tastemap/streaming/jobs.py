@@ -150,13 +150,25 @@ def start_recommendations(
     available_now: bool = True,
     max_files: int = 8,
 ) -> StreamingQuery:
-    """Recompute the top-k list of every user whose vector lands, against fixed item factors."""
+    """Recompute the top-k list of every user whose vector lands, against fixed item factors.
+
+    The item side is measured once; within the broadcast limit it is
+    broadcast once for the life of the stream, otherwise each micro-batch
+    uses the blocked scorer.
+    """
     users = _parquet_stream(spark, landing, FACTORS_SCHEMA, max_files)
+    shared = scoring.broadcast_candidates(item_factors)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.dropDuplicates(["id"]).persist()
-        recs = scoring.recommend_for_users(arrived, item_factors, k)
-        recs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        arrived = batch.dropDuplicates(["id"])
+        if shared is not None:
+            recs = scoring.top_k_against_broadcast(arrived, shared, k).select(
+                F.col("qid").alias("user_id"), F.col("cid").alias("item_id"), "rank", "score"
+            )
+            recs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            return
+        arrived = arrived.persist()
+        scoring.recommend_for_users(arrived, item_factors, k).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         arrived.unpersist()
 
     return _start(users, checkpoint, score, available_now, mode="append")
