@@ -88,3 +88,15 @@ def test_shared_session_shuffle_is_reused(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_date_range_prunes_day_partitions(spark, data_root, scratch):
+    path = os.path.join(scratch, "weblog_by_day")
+    read_table(spark, os.path.join(data_root, "sf0.001"), "weblog").write.partitionBy("day").parquet(path)
+    stored = spark.read.parquet(path)
+    df = ratings.view_ratings(scan_date_range(stored, "2026-04-03", "2026-04-04"))
+    plan = _plan(df)
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ >= 2026-04-03", plan)
+    assert "day#" in plan and "2026-04-04" in plan
+    full = ratings.view_ratings(scan_date_range(read_table(spark, os.path.join(data_root, "sf0.001"), "weblog"), "2026-04-03", "2026-04-04"))
+    assert sorted(tuple(r) for r in df.collect()) == sorted(tuple(r) for r in full.collect())
