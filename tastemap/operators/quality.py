@@ -15,34 +15,35 @@ def _flag(cond) -> F.Column:
 def validate_weblog(weblog: DataFrame) -> DataFrame:
     """One row per shard day: volumes, rows usable per rating job, missing keys, replays, late rows.
 
-    Two combining aggregations: per (day, event_id) first, so replays are
-    counted as copies beyond the first of an event, then per day.  Both
-    combine map-side, so a hot day or event never sits whole in one task.
+    Row counts combine map-side into one row per day, so that part shuffles
+    almost nothing.  Only the replay count needs distinct events: it
+    shuffles the narrow ``(day, event_id)`` pairs, deduplicated map-side
+    first, and the two per-day tables are joined at the end.
     """
     product = F.col("page_type") == F.lit("gop")
-    flags = weblog.select(
-        "day",
-        "event_id",
-        _flag(product & (F.col("action") == F.lit("pageload")) & is_present("uid") & is_present("gid")).alias("view"),
-        _flag(product & is_present("gid") & is_present("session_id")).alias("coview"),
-        _flag(~is_present("uid")).alias("no_uid"),
-        _flag(~is_present("gid")).alias("no_gid"),
-        _flag(~is_present("session_id")).alias("no_session"),
-        _flag(F.to_date(F.col("ts")) < F.col("day")).alias("late"),
-    )
-    per_event = flags.groupBy("day", "event_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.sum(c).alias(c) for c in ("view", "coview", "no_uid", "no_gid", "no_session", "late")],
+    flags = {
+        "n_view_rows": product & (F.col("action") == F.lit("pageload")) & is_present("uid") & is_present("gid"),
+        "n_coview_rows": product & is_present("gid") & is_present("session_id"),
+        "n_missing_uid": ~is_present("uid"),
+        "n_missing_gid": ~is_present("gid"),
+        "n_missing_session": ~is_present("session_id"),
+        "n_late": F.to_date(F.col("ts")) < F.col("day"),
+    }
+    per_day = weblog.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.sum(_flag(cond)).cast("long").alias(name) for name, cond in flags.items()],
     )
-    return per_event.groupBy("day").agg(
-        F.sum("copies").cast("long").alias("n_rows"),
-        F.sum("view").cast("long").alias("n_view_rows"),
-        F.sum("coview").cast("long").alias("n_coview_rows"),
-        F.sum("no_uid").cast("long").alias("n_missing_uid"),
-        F.sum("no_gid").cast("long").alias("n_missing_gid"),
-        F.sum("no_session").cast("long").alias("n_missing_session"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("n_replayed"),
-        F.sum("late").cast("long").alias("n_late"),
+    events = weblog.select("day", "event_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("_events"))
+    return per_day.join(events, "day").select(
+        "day",
+        "n_rows",
+        "n_view_rows",
+        "n_coview_rows",
+        "n_missing_uid",
+        "n_missing_gid",
+        "n_missing_session",
+        (F.col("n_rows") - F.col("_events")).alias("n_replayed"),
+        "n_late",
     )
 
 
