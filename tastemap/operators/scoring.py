@@ -77,7 +77,7 @@ def _prepare_sides(queries, candidates, q_id, q_vec, c_id, c_vec, query_block_ro
     return q, c, n_q, n_c, nc
 
 
-def _score_block(left: pd.DataFrame, right: pd.DataFrame, cosine: bool, exclude_self: bool):
+def block_scores(left: pd.DataFrame, right: pd.DataFrame, cosine: bool, exclude_self: bool):
     """Score matrix of one block pair, with excluded cells set to -inf."""
     users = left[left["excluded"].isna()]
     if users.empty or right.empty:
@@ -96,7 +96,7 @@ def _score_block(left: pd.DataFrame, right: pd.DataFrame, cosine: bool, exclude_
     return qids, cids, scores
 
 
-def _local_top_k(qids, cids, scores, k):
+def best_k_per_row(qids, cids, scores, k):
     """The k best finite cells per row, ordered by score desc then candidate id asc."""
     n_c = scores.shape[1]
     if k < n_c:
@@ -195,7 +195,7 @@ def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool
                     block = qmat @ mat[c0 : c0 + candidate_block_rows].T
                     if exclude_self:
                         block[qids[:, None] == sub_ids[None, :]] = -np.inf
-                    parts.append(_local_top_k(qids, sub_ids, block, k))
+                    parts.append(best_k_per_row(qids, sub_ids, block, k))
                 if not parts:
                     continue
                 best = pd.concat(parts, ignore_index=True)
@@ -246,10 +246,10 @@ def top_k(
     )
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        block = _score_block(left, right, cosine, exclude_self)
+        block = block_scores(left, right, cosine, exclude_self)
         if block is None:
-            return _local_top_k(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0)), k)
-        return _local_top_k(*block, k)
+            return best_k_per_row(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0)), k)
+        return best_k_per_row(*block, k)
 
     local = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(score, TOP_K_SCHEMA)
     if nc == 1:
@@ -289,7 +289,7 @@ def all_scores(
     )
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        block = _score_block(left, right, cosine, False)
+        block = block_scores(left, right, cosine, False)
         if block is None:
             return pd.DataFrame({"qid": [], "cid": [], "score": []}).astype(
                 {"qid": "int64", "cid": "int64", "score": "float64"}

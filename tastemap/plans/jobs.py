@@ -232,25 +232,21 @@ def trained_model_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_model_job(read_table(spark, tables_dir, "rating_lines"), fresh_folder(spark, "train")).result
 
 
-def _model_folder(tables_dir: str) -> str:
-    return tables_dir
-
-
 def recommendations_of_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 items for every user of the model whose factor tables lie in ``tables_dir``."""
-    users, items = factor_model.load_factors(spark, _model_folder(tables_dir))
+    users, items = factor_model.load_factors(spark, tables_dir)
     return recommend_job(users, items, fresh_folder(spark, "recommend")).result
 
 
 def neighbors_of_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-10 similar items, self eligible, for every item of the saved model."""
-    _, items = factor_model.load_factors(spark, _model_folder(tables_dir))
+    _, items = factor_model.load_factors(spark, tables_dir)
     return similar_items_job(items, fresh_folder(spark, "similar")).result
 
 
 def other_neighbors_of_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-9 similar other items for every item of the saved model."""
-    _, items = factor_model.load_factors(spark, _model_folder(tables_dir))
+    _, items = factor_model.load_factors(spark, tables_dir)
     return similar_items_job(items, fresh_folder(spark, "similar-no-self"), 9, include_self=False).result
 
 
