@@ -178,23 +178,40 @@ def broadcast_candidates(candidates: DataFrame, *, cosine: bool = False, c_id: s
 
 
 def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool = False, exclude_self: bool = False,
-                            q_id: str = "id", q_vec: str = "features", query_block_rows: int = QUERY_BLOCK_ROWS,
+                            exclusions: DataFrame | None = None, q_id: str = "id", q_vec: str = "features",
+                            query_block_rows: int = QUERY_BLOCK_ROWS,
                             candidate_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
-    """``(qid, cid, rank, score)`` with broadcast candidates; query partitions are scored in place."""
+    """``(qid, cid, rank, score)`` with broadcast candidates; query partitions are scored in place.
+
+    ``exclusions`` (``qid, cid``) are gathered into one set per query and
+    travel with the query row.  A set holds distinct candidate ids, so it is
+    never larger than the broadcast candidate side itself.
+    """
 
     def score(batches):
         ids, mat = shared.value
+        position = pd.Index(ids)
         for pdf in batches:
             for start in range(0, len(pdf), query_block_rows):
                 chunk = pdf.iloc[start : start + query_block_rows]
                 qids = chunk["qid"].to_numpy(dtype=np.int64)
                 qmat = _matrix(chunk["qvec"], cosine)
+                masked = None
+                if "excluded" in chunk:
+                    lists = [np.asarray(v if v is not None else [], dtype=np.int64) for v in chunk["excluded"].to_numpy()]
+                    rows = np.repeat(np.arange(len(lists)), [len(v) for v in lists])
+                    cols = position.get_indexer(np.concatenate(lists)) if len(rows) else np.zeros(0, np.int64)
+                    masked = (rows[cols >= 0], cols[cols >= 0])
                 parts = []
                 for c0 in range(0, len(ids), candidate_block_rows):
-                    sub_ids = ids[c0 : c0 + candidate_block_rows]
-                    block = qmat @ mat[c0 : c0 + candidate_block_rows].T
+                    c1 = min(c0 + candidate_block_rows, len(ids))
+                    sub_ids = ids[c0:c1]
+                    block = qmat @ mat[c0:c1].T
                     if exclude_self:
                         block[qids[:, None] == sub_ids[None, :]] = -np.inf
+                    if masked is not None:
+                        inside = (masked[1] >= c0) & (masked[1] < c1)
+                        block[masked[0][inside], masked[1][inside] - c0] = -np.inf
                     parts.append(best_k_per_row(qids, sub_ids, block, k))
                 if not parts:
                     continue
@@ -206,6 +223,11 @@ def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool
                 yield best
 
     q = queries.select(F.col(q_id).cast("long").alias("qid"), F.col(q_vec).cast("array<double>").alias("qvec"))
+    if exclusions is not None:
+        sets = exclusions.groupBy(F.col("qid").cast("long").alias("qid")).agg(
+            F.collect_set(F.col("cid").cast("long")).alias("excluded")
+        )
+        q = q.join(sets, "qid", "left")
     return q.mapInPandas(score, TOP_K_SCHEMA)
 
 
@@ -234,13 +256,12 @@ def top_k(
     ``broadcast_limit_bytes`` bounds the candidate matrix that may be
     broadcast; 0 forces the blocked co-group.
     """
-    if exclusions is None:
-        shared = broadcast_candidates(candidates, cosine=cosine, c_id=c_id, c_vec=c_vec, limit_bytes=broadcast_limit_bytes)
-        if shared is not None:
-            return top_k_against_broadcast(
-                queries, shared, k, cosine=cosine, exclude_self=exclude_self, q_id=q_id, q_vec=q_vec,
-                query_block_rows=query_block_rows, candidate_block_rows=candidate_block_rows,
-            )
+    shared = broadcast_candidates(candidates, cosine=cosine, c_id=c_id, c_vec=c_vec, limit_bytes=broadcast_limit_bytes)
+    if shared is not None:
+        return top_k_against_broadcast(
+            queries, shared, k, cosine=cosine, exclude_self=exclude_self, exclusions=exclusions, q_id=q_id, q_vec=q_vec,
+            query_block_rows=query_block_rows, candidate_block_rows=candidate_block_rows,
+        )
     q, c, n_q, n_c, nc = _prepare_sides(
         queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, exclusions
     )

@@ -45,9 +45,15 @@ def test_similar_items_without_self_drop_by_id(spark):
     assert _top(near, "item_id", "neighbor_id", "similarity")[2] == [(1, 1.0), (3, 0.6), (4, 0.0)]
 
 
-def test_exclusions_remove_rated_items(spark):
-    rated = spark.createDataFrame([(1, 3), (1, 2), (2, 1)], "user_id long, item_id long")
-    recs = scoring.recommend_for_users(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), 10, rated=rated)
+@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 0])
+def test_exclusions_remove_rated_items(spark, limit):
+    # Repeated and unknown pairs are part of the made-up rated table on purpose.
+    rated = spark.createDataFrame([(1, 3), (1, 2), (1, 2), (2, 1), (7, 1), (1, 42)], "user_id long, item_id long")
+    exclusions = rated.selectExpr("user_id AS qid", "item_id AS cid")
+    recs = scoring.top_k(
+        spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), 10, exclusions=exclusions,
+        candidate_block_rows=2, broadcast_limit_bytes=limit,
+    ).selectExpr("qid AS user_id", "cid AS item_id", "rank", "score")
     top = _top(recs, "user_id", "item_id", "score", 5)
     assert [i for i, _ in top[1]] == [1, 4, 5]
     assert [i for i, _ in top[2]] == [2, 5, 4, 3]
