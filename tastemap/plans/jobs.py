@@ -102,13 +102,20 @@ def encoded_coview_ratings_job(weblog: DataFrame, out: str, begin: str, end: str
 # ---- loading, training, scoring jobs -----------------------------------------------------------
 
 def load_rating_shards_job(lines: DataFrame, out: str) -> JobResult:
-    """Typed ratings of every valid shard line, replacing an earlier load; bad lines set aside."""
-    classified = rating_lines.classify_lines(lines)
-    loaded = sinks.store_table(rating_lines.read_ratings(lines), f"{out}/ratings")
+    """Typed ratings of every valid shard line, replacing an earlier load; bad lines set aside.
+
+    Lines are read and classified once; the loaded, quarantine and count
+    tables are all written from that one persisted pass.
+    """
+    classified = rating_lines.classify_lines(lines).persist()
+    loaded = sinks.store_table(rating_lines.typed_data_lines(classified), f"{out}/ratings")
     bad = sinks.store_table(
         classified.where(F.col("kind") == "malformed").select("shard", "line_no", "line"), f"{out}/quarantine"
     )
-    kinds = sinks.store_table(rating_lines.line_kind_counts(lines), f"{out}/line_counts")
+    kinds = sinks.store_table(
+        classified.groupBy("kind").agg(F.count(F.lit(1)).alias("n_lines")), f"{out}/line_counts"
+    )
+    classified.unpersist()
     return JobResult(loaded, {"loaded": loaded, "quarantine": bad, "line_counts": kinds})
 
 

@@ -69,22 +69,23 @@ def drop_repeated_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != F.lit(HEADER))
 
 
-def read_ratings(lines: DataFrame) -> DataFrame:
-    """``(shard, line_no, user_id, item_id, rating)`` for every valid data line."""
+def typed_data_lines(classified: DataFrame) -> DataFrame:
+    """``(shard, line_no, user_id, item_id, rating)`` from lines already carrying ``kind``."""
     user, item, rating = _typed_fields()
-    return (
-        classify_lines(lines)
-        .where(F.col("kind") == F.lit("data"))
-        .select(
-            "shard",
-            "line_no",
-            user.alias("user_id"),
-            item.alias("item_id"),
-            rating.alias("rating"),
-        )
+    return classified.where(F.col("kind") == F.lit("data")).select(
+        "shard",
+        "line_no",
+        user.alias("user_id"),
+        item.alias("item_id"),
+        rating.alias("rating"),
     )
 
 
+def read_ratings(lines: DataFrame) -> DataFrame:
+    """``(shard, line_no, user_id, item_id, rating)`` for every valid data line."""
+    return typed_data_lines(classify_lines(lines))
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """``(shard, line_no, line)`` of every malformed line."""
     return classify_lines(lines).where(F.col("kind") == F.lit("malformed")).select("shard", "line_no", "line")
