@@ -5,7 +5,8 @@ whose value changed.  ``changelog_writer`` stores each micro-batch under
 ``batch_id=N``, replacing that folder if the batch is replayed after a
 failure, so the sink is exactly-once together with the query checkpoint.
 ``latest_rows`` reads the current table: for each key, the version from the
-highest batch.  It is a combining aggregation (``max_by``), so a key that
+highest batch.  ``compact`` writes a snapshot of the current rows, after
+which readers skip the batches it covers.  It is a combining aggregation (``max_by``), so a key that
 changed in many batches never gathers its history in one task.
 """
 
@@ -37,9 +38,55 @@ def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
-def latest_rows(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest version of every key in the changelog at ``path``."""
+def _newest_snapshot(spark: SparkSession, path: str, schema: str):
+    """``(through, rows)`` of the newest snapshot, or ``(None, None)`` when there is none."""
+    try:
+        snaps = spark.read.schema(f"{schema}, through long").parquet(f"{path}/_snapshots")
+        through = snaps.agg(F.max("through")).first()[0]
+    except AnalysisException:
+        return None, None
+    if through is None:
+        return None, None
+    return through, snaps.where(F.col("through") == through).drop("through")
+
+
+def _versions(spark: SparkSession, path: str, schema: str, through: int | None = None) -> DataFrame:
+    """The newest snapshot (as its batch) plus the batches after it, up to ``through``."""
     log = read_changelog(spark, path, schema)
+    if through is not None:
+        log = log.where(F.col("batch_id") <= through)
+    prior, snapshot = _newest_snapshot(spark, path, schema)
+    if snapshot is not None:
+        log = log.where(F.col("batch_id") > prior).unionByName(snapshot.withColumn("batch_id", F.lit(prior)))
+    return log
+
+
+def _newest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def latest_rows(spark: SparkSession, path: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest version of every key in the changelog at ``path``.
+
+    Starts from the newest snapshot written by ``compact`` (if any) and
+    reads only the batches after it; partition pruning on ``batch_id`` skips
+    the older folders.
+    """
+    return _newest_per_key(_versions(spark, path, schema), keys)
+
+
+def compact(spark: SparkSession, path: str, schema: str, keys: list[str]) -> int | None:
+    """Write the current rows as a snapshot through the newest batch; returns that batch id.
+
+    Nothing is deleted: later reads start from the snapshot and skip the
+    batches it covers.  Safe to run while the stream keeps writing, since a
+    snapshot only covers batches that were complete when it was taken.
+    """
+    through = read_changelog(spark, path, schema).agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    current = _newest_per_key(_versions(spark, path, schema, through), keys)
+    current.write.mode("overwrite").parquet(f"{path}/_snapshots/through={through}")
+    return through

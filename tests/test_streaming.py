@@ -74,3 +74,20 @@ def test_each_shard_file_loads_once(spark, scratch):
     loaded = sorted(tuple(r) for r in streams.loaded_ratings(spark, out).collect())
     assert loaded == [("exports/a.csv.gz", 2, 1, 2, 1.5), ("exports/b.csv.gz", 2, 1, 2, 1.5)]
     assert [tuple(r) for r in streams.quarantined_lines(spark, out).collect()] == [("exports/a.csv.gz", 3, "bad;line")]
+
+
+def test_compaction_keeps_the_current_rows(spark, scratch):
+    from tastemap.streaming.changelog import compact
+
+    table = os.path.join(scratch, "log")
+    write = changelog_writer(table)
+    schema = "k string, n long"
+    write(spark.createDataFrame([("x", 1), ("y", 2)], schema), 0)
+    write(spark.createDataFrame([("x", 3)], schema), 1)
+    assert compact(spark, table, schema, ["k"]) == 1
+    write(spark.createDataFrame([("y", 7), ("z", 1)], schema), 2)
+    assert {r.k: r.n for r in latest_rows(spark, table, schema, ["k"]).collect()} == {"x": 3, "y": 7, "z": 1}
+    assert compact(spark, table, schema, ["k"]) == 2
+    write(spark.createDataFrame([("x", 9)], schema), 3)
+    assert {r.k: r.n for r in latest_rows(spark, table, schema, ["k"]).collect()} == {"x": 9, "y": 7, "z": 1}
+    assert {r.k: r.n for r in spark.read.parquet(os.path.join(table, "_snapshots", "through=2")).collect()} == {"x": 3, "y": 7, "z": 1}
