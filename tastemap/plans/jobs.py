@@ -202,14 +202,20 @@ def view_ratings_stored_twice(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ratings_appended_per_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid rating lines appended to one table, one append per exported shard, repeats kept."""
-    path = f"{fresh_folder(spark, 'appended')}/ratings"
-    loaded = rating_lines.read_ratings(read_table(spark, tables_dir, "rating_lines")).checkpoint(eager=True)
-    shards = [r[0] for r in loaded.select("shard").distinct().orderBy("shard").collect()]
+    """Valid rating lines appended to one table, one append per exported shard, repeats kept.
+
+    The typed lines are staged once, partitioned by shard, so each append
+    reads only its own shard's partition.
+    """
+    run = fresh_folder(spark, "appended")
+    staged = f"{run}/by_shard"
+    rating_lines.read_ratings(read_table(spark, tables_dir, "rating_lines")).write.partitionBy("shard").parquet(staged)
+    by_shard = spark.read.parquet(staged)
+    shards = [r[0] for r in by_shard.select("shard").distinct().orderBy("shard").collect()]
     sinks.append_batches(
-        (loaded.where(F.col("shard") == s).select("user_id", "item_id", "rating") for s in shards), path
+        (by_shard.where(F.col("shard") == s).select("user_id", "item_id", "rating") for s in shards), f"{run}/ratings"
     )
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{run}/ratings")
 
 
 def exported_view_ratings_reloaded(spark: SparkSession, tables_dir: str) -> DataFrame:
