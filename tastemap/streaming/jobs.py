@@ -7,9 +7,9 @@ file source's log makes each file count once, and the changelog sink
 rewrites a replayed micro-batch in place.
 
 No watermark is set: rows of any earlier day may still arrive and must
-count, so aggregation state holds every key.  On a cluster, point
-``spark.sql.streaming.stateStore.providerClass`` at the RocksDB provider so
-that state lives on local disk rather than in executor memory.
+count, so aggregation state holds every key.  On a cluster, call
+``use_rocksdb_state_store`` first so that state lives on local disk rather
+than in executor memory.
 
 Counts are kept by the stream; the doubly damped view ratings and the co-view
 pairs are derived from the current counts on read, which is how a product
@@ -28,6 +28,18 @@ from tastemap.sources import rating_lines, sinks
 from tastemap.sources.tables import FACTORS_SCHEMA, ORDER_LINES_SCHEMA, WEBLOG_SCHEMA
 from tastemap.streaming.changelog import changelog_writer, latest_rows, read_changelog
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk instead of executor memory.
+
+    A session setting, read when a query first starts and then fixed in its
+    checkpoint; call it before starting the streams.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
+
 DAILY_COUNTS_SCHEMA = "day date, uid string, gid string, n_views long"
 SESSION_COUNTS_SCHEMA = "gid string, session_id string, n_views long"
 ORDER_COUNTS_SCHEMA = "uid string, gid string, n_lines long"

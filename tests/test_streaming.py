@@ -91,3 +91,14 @@ def test_compaction_keeps_the_current_rows(spark, scratch):
     write(spark.createDataFrame([("x", 9)], schema), 3)
     assert {r.k: r.n for r in latest_rows(spark, table, schema, ["k"]).collect()} == {"x": 9, "y": 7, "z": 1}
     assert {r.k: r.n for r in spark.read.parquet(os.path.join(table, "_snapshots", "through=2")).collect()} == {"x": 3, "y": 7, "z": 1}
+
+
+def test_counts_with_rocksdb_state(spark, scratch):
+    # A separate session keeps the state-store setting away from the other tests.
+    other = spark.newSession()
+    streams.use_rocksdb_state_store(other)
+    landing, ck, table = (os.path.join(scratch, x) for x in ("landing", "ck", "table"))
+    log = _events(other, [(D1, "u1", "a", "s1", "pageload", "gop", 4), (D2, "u1", "a", "s1", "pageload", "gop", 1)])
+    log.write.parquet(landing)
+    streams.start_daily_view_counts(other, landing, ck, table).awaitTermination()
+    assert rows(streams.current_daily_view_scores(other, table).toPandas()) == rows(ratings.daily_view_scores(log).toPandas())
