@@ -13,6 +13,7 @@ return its main result.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,8 @@ from tastemap.sources import rating_lines, sinks
 from tastemap.sources.tables import read_table, scan_date_range
 from tastemap.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class JobResult:
@@ -35,6 +38,12 @@ class JobResult:
     def row_counts(self) -> DataFrame:
         return stage_row_counts(self.tables)
 
+    def report(self) -> "JobResult":
+        """Log the row count of every stored table (one small row per table) and return self."""
+        for row in self.row_counts().collect():
+            log.info("stored %s: %d rows", row.stage, row.n_rows)
+        return self
+
 
 def stage_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(stage, n_rows)``: one row per named table."""
@@ -162,24 +171,24 @@ def _recommend_from_ratings(base: JobResult, prefix: str, k: int = 10) -> DataFr
 
 def view_ratings_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encoded view ratings of the scheduled month."""
-    return view_ratings_job(read_table(spark, tables_dir, "weblog"), fresh_folder(spark, "view-ratings"), *VIEW_MONTH).result
+    return view_ratings_job(read_table(spark, tables_dir, "weblog"), fresh_folder(spark, "view-ratings"), *VIEW_MONTH).report().result
 
 
 def order_ratings_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encoded order ratings of the scheduled week."""
-    return order_ratings_job(read_table(spark, tables_dir, "order_lines"), fresh_folder(spark, "order-ratings"), *ORDER_WEEK).result
+    return order_ratings_job(read_table(spark, tables_dir, "order_lines"), fresh_folder(spark, "order-ratings"), *ORDER_WEEK).report().result
 
 
 def coview_ratings_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Co-view ratings of the scheduled month."""
-    return coview_ratings_job(read_table(spark, tables_dir, "weblog"), fresh_folder(spark, "coview-ratings"), *VIEW_MONTH).result
+    return coview_ratings_job(read_table(spark, tables_dir, "weblog"), fresh_folder(spark, "coview-ratings"), *VIEW_MONTH).report().result
 
 
 def encoded_coview_ratings_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Co-view ratings of the scheduled month, both products encoded."""
     return encoded_coview_ratings_job(
         read_table(spark, tables_dir, "weblog"), fresh_folder(spark, "coview-encoded"), *VIEW_MONTH
-    ).result
+    ).report().result
 
 
 def rating_job_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,12 +246,12 @@ def saved_and_loaded_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loaded_rating_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored typed rating table of a load of every exported shard."""
-    return load_rating_shards_job(read_table(spark, tables_dir, "rating_lines"), fresh_folder(spark, "load")).result
+    return load_rating_shards_job(read_table(spark, tables_dir, "rating_lines"), fresh_folder(spark, "load")).report().result
 
 
 def trained_model_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Factors of the explicit rank-20 model fitted on every loaded rating line."""
-    return train_model_job(read_table(spark, tables_dir, "rating_lines"), fresh_folder(spark, "train")).result
+    return train_model_job(read_table(spark, tables_dir, "rating_lines"), fresh_folder(spark, "train")).report().result
 
 
 def recommendations_of_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
