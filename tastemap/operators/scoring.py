@@ -96,8 +96,14 @@ def block_scores(left: pd.DataFrame, right: pd.DataFrame, cosine: bool, exclude_
     return qids, cids, scores
 
 
-def best_k_per_row(qids, cids, scores, k):
-    """The k best finite cells per row, ordered by score desc then candidate id asc."""
+_NO_ID = np.iinfo(np.int64).max
+
+
+def _top_cells(cids, scores, k):
+    """``(row, candidate id, score, position)`` of the k best finite cells per row.
+
+    Order within a row: score descending, then candidate id ascending.
+    """
     n_c = scores.shape[1]
     if k < n_c:
         kth = np.partition(scores, n_c - k, axis=1)[:, n_c - k]
@@ -111,23 +117,61 @@ def best_k_per_row(qids, cids, scores, k):
     order = np.lexsort((cand, -s, r))
     r, s, cand = r[order], s[order], cand[order]
     if len(r) == 0:
-        return pd.DataFrame({"qid": [], "cid": [], "rank": [], "score": []}).astype(
-            {"qid": "int64", "cid": "int64", "rank": "int32", "score": "float64"}
-        )
-    first = np.r_[True, r[1:] != r[:-1]]
-    starts = np.flatnonzero(first)
+        return r, cand, s, r
+    starts = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])
     pos = np.arange(len(r)) - np.repeat(starts, np.diff(np.r_[starts, len(r)]))
     sel = pos < k
+    return r[sel], cand[sel], s[sel], pos[sel]
+
+
+def best_k_per_row(qids, cids, scores, k):
+    """The k best finite cells per row as ``(qid, cid, rank, score)`` rows."""
+    r, cand, s, pos = _top_cells(cids, scores, k)
     return pd.DataFrame(
         {
-            "qid": qids[r[sel]],
-            "cid": cand[sel],
-            "rank": (pos[sel] + 1).astype(np.int32),
-            "score": s[sel],
+            "qid": np.asarray(qids, dtype=np.int64)[r],
+            "cid": cand.astype(np.int64),
+            "rank": (pos + 1).astype(np.int32),
+            "score": s.astype(np.float64),
         }
     )
 
 
+class RunningTopK:
+    """The k best candidates per query row so far, merged block by block.
+
+    Holds two ``rows x k`` arrays, so memory does not grow with the number
+    of candidate blocks; ties keep the lower candidate id.
+    """
+
+    def __init__(self, n_rows: int, k: int):
+        self.k = k
+        self.scores = np.full((n_rows, k), -np.inf)
+        self.ids = np.full((n_rows, k), _NO_ID, dtype=np.int64)
+
+    def add(self, cids, scores) -> None:
+        r, cand, s, pos = _top_cells(cids, scores, self.k)
+        new_scores = np.full_like(self.scores, -np.inf)
+        new_ids = np.full_like(self.ids, _NO_ID)
+        new_scores[r, pos] = s
+        new_ids[r, pos] = cand
+        both_scores = np.hstack([self.scores, new_scores])
+        both_ids = np.hstack([self.ids, new_ids])
+        order = np.lexsort((both_ids, -both_scores), axis=1)[:, : self.k]
+        self.scores = np.take_along_axis(both_scores, order, axis=1)
+        self.ids = np.take_along_axis(both_ids, order, axis=1)
+
+    def rows(self, qids) -> pd.DataFrame:
+        r, pos = np.nonzero(np.isfinite(self.scores))
+        return pd.DataFrame(
+            {
+                "qid": np.asarray(qids, dtype=np.int64)[r],
+                "cid": self.ids[r, pos],
+                "rank": (pos + 1).astype(np.int32),
+                "score": self.scores[r, pos],
+            }
+        )
+
 
 def _candidate_bytes(candidates: DataFrame, c_vec: str, n_c: int) -> int:
     width = candidates.select(F.max(F.size(F.col(c_vec)))).first()[0] or 0
@@ -202,7 +246,9 @@ def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool
                     rows = np.repeat(np.arange(len(lists)), [len(v) for v in lists])
                     cols = position.get_indexer(np.concatenate(lists)) if len(rows) else np.zeros(0, np.int64)
                     masked = (rows[cols >= 0], cols[cols >= 0])
-                parts = []
+                if chunk.empty:
+                    continue
+                best = RunningTopK(len(chunk), k)
                 for c0 in range(0, len(ids), candidate_block_rows):
                     c1 = min(c0 + candidate_block_rows, len(ids))
                     sub_ids = ids[c0:c1]
@@ -212,15 +258,8 @@ def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool
                     if masked is not None:
                         inside = (masked[1] >= c0) & (masked[1] < c1)
                         block[masked[0][inside], masked[1][inside] - c0] = -np.inf
-                    parts.append(best_k_per_row(qids, sub_ids, block, k))
-                if not parts:
-                    continue
-                best = pd.concat(parts, ignore_index=True)
-                if len(parts) > 1:
-                    best = best.sort_values(["qid", "score", "cid"], ascending=[True, False, True], kind="mergesort")
-                    best["rank"] = (best.groupby("qid").cumcount() + 1).astype(np.int32)
-                    best = best[best["rank"] <= k]
-                yield best
+                    best.add(sub_ids, block)
+                yield best.rows(qids)
 
     q = queries.select(F.col(q_id).cast("long").alias("qid"), F.col(q_vec).cast("array<double>").alias("qvec"))
     if exclusions is not None:
