@@ -31,6 +31,8 @@ QUERY_BLOCK_ROWS = 1024
 CANDIDATE_BLOCK_ROWS = 4096
 # Largest candidate matrix (float64 values plus ids) that is broadcast whole.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+# Most broadcast passes over the queries before falling back to the blocked co-group.
+MAX_BROADCAST_PASSES = 64
 
 TOP_K_SCHEMA = "qid long, cid long, rank int, score double"
 ALL_SCORES_SCHEMA = "qid long, cid long, score double"
@@ -221,16 +223,18 @@ def broadcast_candidates(candidates: DataFrame, *, cosine: bool = False, c_id: s
     return _broadcast_candidates(candidates, c_id, c_vec, cosine)
 
 
-def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool = False, exclude_self: bool = False,
-                            exclusions: DataFrame | None = None, q_id: str = "id", q_vec: str = "features",
-                            query_block_rows: int = QUERY_BLOCK_ROWS,
-                            candidate_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
-    """``(qid, cid, rank, score)`` with broadcast candidates; query partitions are scored in place.
+def _with_exclusion_sets(queries: DataFrame, exclusions: DataFrame | None, q_id: str, q_vec: str) -> DataFrame:
+    q = queries.select(F.col(q_id).cast("long").alias("qid"), F.col(q_vec).cast("array<double>").alias("qvec"))
+    if exclusions is None:
+        return q
+    sets = exclusions.groupBy(F.col("qid").cast("long").alias("qid")).agg(
+        F.collect_set(F.col("cid").cast("long")).alias("excluded")
+    )
+    return q.join(sets, "qid", "left")
 
-    ``exclusions`` (``qid, cid``) are gathered into one set per query and
-    travel with the query row.  A set holds distinct candidate ids, so it is
-    never larger than the broadcast candidate side itself.
-    """
+
+def _score_against(q: DataFrame, shared, k, cosine, exclude_self, query_block_rows, candidate_block_rows) -> DataFrame:
+    """Score prepared query rows (``qid, qvec`` and maybe ``excluded``) against one broadcast."""
 
     def score(batches):
         ids, mat = shared.value
@@ -246,8 +250,6 @@ def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool
                     rows = np.repeat(np.arange(len(lists)), [len(v) for v in lists])
                     cols = position.get_indexer(np.concatenate(lists)) if len(rows) else np.zeros(0, np.int64)
                     masked = (rows[cols >= 0], cols[cols >= 0])
-                if chunk.empty:
-                    continue
                 best = RunningTopK(len(chunk), k)
                 for c0 in range(0, len(ids), candidate_block_rows):
                     c1 = min(c0 + candidate_block_rows, len(ids))
@@ -261,15 +263,65 @@ def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool
                     best.add(sub_ids, block)
                 yield best.rows(qids)
 
-    q = queries.select(F.col(q_id).cast("long").alias("qid"), F.col(q_vec).cast("array<double>").alias("qvec"))
-    if exclusions is not None:
-        sets = exclusions.groupBy(F.col("qid").cast("long").alias("qid")).agg(
-            F.collect_set(F.col("cid").cast("long")).alias("excluded")
-        )
-        q = q.join(sets, "qid", "left")
     return q.mapInPandas(score, TOP_K_SCHEMA)
 
 
+def top_k_against_broadcast(queries: DataFrame, shared, k: int, *, cosine: bool = False, exclude_self: bool = False,
+                            exclusions: DataFrame | None = None, q_id: str = "id", q_vec: str = "features",
+                            query_block_rows: int = QUERY_BLOCK_ROWS,
+                            candidate_block_rows: int = CANDIDATE_BLOCK_ROWS) -> DataFrame:
+    """``(qid, cid, rank, score)`` with broadcast candidates; query partitions are scored in place.
+
+    ``exclusions`` (``qid, cid``) are gathered into one set per query and
+    travel with the query row.  A set holds distinct candidate ids, so it is
+    never larger than the candidate side.
+    """
+    q = _with_exclusion_sets(queries, exclusions, q_id, q_vec)
+    return _score_against(q, shared, k, cosine, exclude_self, query_block_rows, candidate_block_rows)
+
+
+def _merge_top_k(local: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
+    return (
+        local.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("qid", "cid", F.col("rank").cast("int").alias("rank"), "score")
+    )
+
+
+def _sharded_broadcast_top_k(queries, candidates, k, cosine, exclude_self, exclusions, q_id, q_vec, c_id, c_vec,
+                             query_block_rows, candidate_block_rows, limit_bytes, max_passes):
+    """Top-k in several broadcast passes, one per candidate shard, or ``None`` if that would not fit.
+
+    Shards are hash slices of the candidates; every shard's size is measured
+    before anything is broadcast.  Queries are prepared once and scored in
+    place on each pass; the per-shard lists (k rows per query and shard) are
+    merged by a ranking window.
+    """
+    n_c = candidates.count()
+    total = _candidate_bytes(candidates, c_vec, n_c)
+    n_shards = max(2, math.ceil(2 * total / limit_bytes))
+    if n_shards > max_passes:
+        return None
+    shard = F.pmod(F.xxhash64(F.col(c_id).cast("long")), F.lit(n_shards)).cast("int")
+    tagged = candidates.withColumn("_shard", shard)
+    sizes = tagged.groupBy("_shard").agg(F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(c_vec))).alias("w")).collect()
+    if any(r.n * (8 * (r.w or 0) + 8) > limit_bytes for r in sizes):
+        return None
+    q = _with_exclusion_sets(queries, exclusions, q_id, q_vec)
+    if exclusions is not None:
+        # The per-query sets come from a join; checkpoint so each pass reads them instead of redoing it.
+        q = q.checkpoint(eager=True)
+    parts = []
+    for r in sizes:
+        shared = _broadcast_candidates(tagged.where(F.col("_shard") == r._shard), c_id, c_vec, cosine)
+        parts.append(_score_against(q, shared, k, cosine, exclude_self, query_block_rows, candidate_block_rows))
+    local = parts[0]
+    for part in parts[1:]:
+        local = local.unionByName(part)
+    return _merge_top_k(local, k)
+
+
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -285,6 +337,7 @@ def top_k(
     query_block_rows: int = QUERY_BLOCK_ROWS,
     candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    max_broadcast_passes: int = MAX_BROADCAST_PASSES,
 ) -> DataFrame:
     """``(qid, cid, rank, score)``: exact top-k candidates per query.
 
@@ -292,8 +345,10 @@ def top_k(
     product; ``exclude_self`` drops the candidate whose id equals the query's
     id; ``exclusions`` is an optional ``(qid, cid)`` table of pairs to leave
     out.  Each query gets min(k, eligible candidates) rows, rank 1..n.
-    ``broadcast_limit_bytes`` bounds the candidate matrix that may be
-    broadcast; 0 forces the blocked co-group.
+    ``broadcast_limit_bytes`` bounds each broadcast candidate matrix.  Within
+    it the whole side is broadcast; beyond it the candidates are scored in up
+    to ``max_broadcast_passes`` broadcast shards; beyond that, or with a
+    limit of 0, blocks are co-grouped.
     """
     shared = broadcast_candidates(candidates, cosine=cosine, c_id=c_id, c_vec=c_vec, limit_bytes=broadcast_limit_bytes)
     if shared is not None:
@@ -301,6 +356,13 @@ def top_k(
             queries, shared, k, cosine=cosine, exclude_self=exclude_self, exclusions=exclusions, q_id=q_id, q_vec=q_vec,
             query_block_rows=query_block_rows, candidate_block_rows=candidate_block_rows,
         )
+    if broadcast_limit_bytes > 0:
+        sharded = _sharded_broadcast_top_k(
+            queries, candidates, k, cosine, exclude_self, exclusions, q_id, q_vec, c_id, c_vec,
+            query_block_rows, candidate_block_rows, broadcast_limit_bytes, max_broadcast_passes,
+        )
+        if sharded is not None:
+            return sharded
     q, c, n_q, n_c, nc = _prepare_sides(
         queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, exclusions
     )
@@ -312,14 +374,7 @@ def top_k(
         return best_k_per_row(*block, k)
 
     local = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(score, TOP_K_SCHEMA)
-    if nc == 1:
-        return local
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
-    return (
-        local.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("qid", "cid", F.col("rank").cast("int").alias("rank"), "score")
-    )
+    return local if nc == 1 else _merge_top_k(local, k)
 
 
 def all_scores(

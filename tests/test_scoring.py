@@ -45,7 +45,7 @@ def test_similar_items_without_self_drop_by_id(spark):
     assert _top(near, "item_id", "neighbor_id", "similarity")[2] == [(1, 1.0), (3, 0.6), (4, 0.0)]
 
 
-@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 0])
+@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 100, 0])
 def test_exclusions_remove_rated_items(spark, limit):
     # Repeated and unknown pairs are part of the made-up rated table on purpose.
     rated = spark.createDataFrame([(1, 3), (1, 2), (1, 2), (2, 1), (7, 1), (1, 42)], "user_id long, item_id long")
@@ -82,7 +82,7 @@ def _assert_top_k(got, users, items, k, cosine=False, exclude_self=False):
         assert np.allclose(g["score"].to_numpy(), best, rtol=0, atol=1e-9)
 
 
-@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 0])
+@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 1500, 0])
 @pytest.mark.parametrize("blocks", [(1024, 4096), (7, 5), (3, 50)])
 def test_top_k_does_not_depend_on_block_size(spark, blocks, limit):
     rng = np.random.default_rng(3)
@@ -122,3 +122,16 @@ def test_predictions_are_null_without_a_vector(spark):
     assert got == {1: 3.0, 7: None}
     err = scoring.training_rmse(pred).first()
     assert (err.n, err.n_unscored, err.rmse) == (1, 1, 1.0)
+
+
+def test_large_candidate_sides_are_scored_in_broadcast_passes(spark):
+    users = spark.createDataFrame(USERS, SCHEMA)
+    items = spark.createDataFrame(ITEMS, SCHEMA)
+    sharded = scoring.top_k(users, items, 3, broadcast_limit_bytes=60)
+    plan = sharded._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" in plan and "FlatMapCoGroupsInPandas" not in plan
+    whole = scoring.top_k(users, items, 3)
+    assert sorted(tuple(r) for r in sharded.collect()) == sorted(tuple(r) for r in whole.collect())
+    # Too many passes needed: the blocked co-group takes over.
+    blocked = scoring.top_k(users, items, 3, broadcast_limit_bytes=60, max_broadcast_passes=2)
+    assert "FlatMapCoGroupsInPandas" in blocked._jdf.queryExecution().executedPlan().toString()
