@@ -1,21 +1,26 @@
 """Exact scoring of factor vectors: dot products, cosines and top-k lists.
 
-Scoring every user against every item is a dense matrix product, so it is run
-as one: both sides are hashed into blocks of bounded size (by default 1,024
-queries and 4,096 candidates), and each (query block, candidate block) pair is
-one co-group handed to NumPy as two matrices.  The product is taken in
-float64 from the stored floats; a block keeps only its k best candidates per
-query, and when there are several candidate blocks a ranking window merges
-those short lists per query (Spark trims them to k before the shuffle).
-
-When the candidate side is small enough -- its size is measured first and
-compared with ``BROADCAST_LIMIT_BYTES`` -- it is broadcast once to every
-executor instead, and query partitions are scored where they lie with
-``mapInPandas``: no shuffle of the query side and no merge step.  Beyond the
-limit the blocked co-group above takes over, in which no task ever holds
-more than one query block, one candidate block and their score matrix (32 MB
-at the default sizes), whatever the catalogue size.  Ties are broken by score
-descending, then candidate id ascending, on both paths.
+Scoring every user against every item is a dense matrix product, run in
+float64 from the stored floats, with ties broken by score descending, then
+candidate id ascending.  The candidate side is measured first and one of
+three plans is chosen:
+
+1. Within ``BROADCAST_LIMIT_BYTES`` the whole candidate matrix is broadcast
+   once, and query partitions are scored where they lie with
+   ``mapInPandas``: no shuffle of the queries, no merge step.
+2. Beyond it, the candidates are cut into hash shards whose measured sizes
+   are each within the limit; each shard is broadcast and scored in its own
+   pass over the queries, and a ranking window merges the k best per query
+   and shard (Spark trims them to k before the shuffle).
+3. When more than ``MAX_BROADCAST_PASSES`` passes would be needed, queries
+   and candidates are hashed into bounded blocks (1,024 x 4,096 by default)
+   and each block pair is co-grouped into one product.
+
+Inside a task, candidate blocks are merged into a running top-k, so memory
+holds one query block, one candidate block, their 32 MB score matrix and
+``rows x 2k`` best-so-far arrays, whatever the catalogue size.  Nothing is
+collected to the driver except a candidate matrix (or shard) whose size was
+checked first.
 """
 
 from __future__ import annotations
