@@ -394,16 +394,32 @@ def all_scores(
     query_block_rows: int = QUERY_BLOCK_ROWS,
     candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    max_broadcast_passes: int = MAX_BROADCAST_PASSES,
 ) -> DataFrame:
     """``(qid, cid, score)`` for every query and candidate: the full score matrix as rows.
 
-    A candidate side within ``broadcast_limit_bytes`` is broadcast and query
-    partitions are scored in place; otherwise blocks are co-grouped.
+    Chooses among the same three plans as ``top_k``; the passes of the
+    sharded plan are simply unioned.
     """
     if broadcast_limit_bytes > 0:
         n_c = candidates.count()
-        if _candidate_bytes(candidates, c_vec, n_c) <= broadcast_limit_bytes:
+        total = _candidate_bytes(candidates, c_vec, n_c)
+        if total <= broadcast_limit_bytes:
             return _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec, query_block_rows)
+        n_shards = max(2, math.ceil(2 * total / broadcast_limit_bytes))
+        if n_shards <= max_broadcast_passes:
+            shard = F.pmod(F.xxhash64(F.col(c_id).cast("long")), F.lit(n_shards)).cast("int")
+            tagged = candidates.withColumn("_shard", shard)
+            sizes = tagged.groupBy("_shard").agg(F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(c_vec))).alias("w")).collect()
+            if all(r.n * (8 * (r.w or 0) + 8) <= broadcast_limit_bytes for r in sizes):
+                passes = [
+                    _broadcast_all_scores(queries, tagged.where(F.col("_shard") == r._shard), cosine, q_id, q_vec, c_id, c_vec, query_block_rows)
+                    for r in sizes
+                ]
+                out = passes[0]
+                for part in passes[1:]:
+                    out = out.unionByName(part)
+                return out
     q, c, *_ = _prepare_sides(
         queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, None
     )

@@ -107,8 +107,9 @@ def test_top_k_does_not_depend_on_block_size(spark, blocks, limit):
 def test_full_score_matrix_has_every_pair(spark):
     scores = scoring.score_user_items(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA))
     got = {(r.user_id, r.item_id): r.score for r in scores.collect()}
-    blocked = scoring.all_scores(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), broadcast_limit_bytes=0)
-    assert {(r.qid, r.cid): r.score for r in blocked.collect()} == got
+    for limit in (0, 60):
+        other = scoring.all_scores(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), broadcast_limit_bytes=limit)
+        assert {(r.qid, r.cid): r.score for r in other.collect()} == got
     assert len(got) == 10 and got[(1, 3)] == 3.0 and got[(2, 3)] == -4.0
     pairs = scoring.score_item_pairs(spark.createDataFrame(ITEMS, SCHEMA))
     sims = {(r.item_id, r.neighbor_id): r.similarity for r in pairs.collect()}
