@@ -294,17 +294,14 @@ def _merge_top_k(local: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _sharded_broadcast_top_k(queries, candidates, k, cosine, exclude_self, exclusions, q_id, q_vec, c_id, c_vec,
-                             query_block_rows, candidate_block_rows, limit_bytes, max_passes):
-    """Top-k in several broadcast passes, one per candidate shard, or ``None`` if that would not fit.
+def _measured_shards(candidates: DataFrame, c_id: str, c_vec: str, limit_bytes: int, max_passes: int):
+    """Candidate hash shards that each fit the broadcast limit, as ``[DataFrame]``, or ``None``.
 
-    Shards are hash slices of the candidates; every shard's size is measured
-    before anything is broadcast.  Queries are prepared once and scored in
-    place on each pass; the per-shard lists (k rows per query and shard) are
-    merged by a ranking window.
+    Every shard's size is measured (one small aggregate) before anything is
+    broadcast; ``None`` when more than ``max_passes`` shards would be needed
+    or a shard came out too large.
     """
-    n_c = candidates.count()
-    total = _candidate_bytes(candidates, c_vec, n_c)
+    total = _candidate_bytes(candidates, c_vec, candidates.count())
     n_shards = max(2, math.ceil(2 * total / limit_bytes))
     if n_shards > max_passes:
         return None
@@ -313,17 +310,38 @@ def _sharded_broadcast_top_k(queries, candidates, k, cosine, exclude_self, exclu
     sizes = tagged.groupBy("_shard").agg(F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(c_vec))).alias("w")).collect()
     if any(r.n * (8 * (r.w or 0) + 8) > limit_bytes for r in sizes):
         return None
+    return [tagged.where(F.col("_shard") == r._shard) for r in sizes]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _sharded_broadcast_top_k(queries, candidates, k, cosine, exclude_self, exclusions, q_id, q_vec, c_id, c_vec,
+                             query_block_rows, candidate_block_rows, limit_bytes, max_passes):
+    """Top-k in several broadcast passes, one per candidate shard, or ``None`` if that would not fit.
+
+    Shards are hash slices of the candidates; every shard's size is measured
+    before anything is broadcast.  Queries are prepared once and scored in
+    place on each pass; the per-shard lists (k rows per query and shard) are
+    merged by a ranking window.
+    """
+    shards = _measured_shards(candidates, c_id, c_vec, limit_bytes, max_passes)
+    if shards is None:
+        return None
     q = _with_exclusion_sets(queries, exclusions, q_id, q_vec)
     if exclusions is not None:
         # The per-query sets come from a join; checkpoint so each pass reads them instead of redoing it.
         q = q.checkpoint(eager=True)
-    parts = []
-    for r in sizes:
-        shared = _broadcast_candidates(tagged.where(F.col("_shard") == r._shard), c_id, c_vec, cosine)
-        parts.append(_score_against(q, shared, k, cosine, exclude_self, query_block_rows, candidate_block_rows))
-    local = parts[0]
-    for part in parts[1:]:
-        local = local.unionByName(part)
+    local = _union(
+        [
+            _score_against(q, _broadcast_candidates(part, c_id, c_vec, cosine), k, cosine, exclude_self, query_block_rows, candidate_block_rows)
+            for part in shards
+        ]
+    )
     return _merge_top_k(local, k)
 
 
@@ -406,20 +424,11 @@ def all_scores(
         total = _candidate_bytes(candidates, c_vec, n_c)
         if total <= broadcast_limit_bytes:
             return _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec, query_block_rows)
-        n_shards = max(2, math.ceil(2 * total / broadcast_limit_bytes))
-        if n_shards <= max_broadcast_passes:
-            shard = F.pmod(F.xxhash64(F.col(c_id).cast("long")), F.lit(n_shards)).cast("int")
-            tagged = candidates.withColumn("_shard", shard)
-            sizes = tagged.groupBy("_shard").agg(F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(c_vec))).alias("w")).collect()
-            if all(r.n * (8 * (r.w or 0) + 8) <= broadcast_limit_bytes for r in sizes):
-                passes = [
-                    _broadcast_all_scores(queries, tagged.where(F.col("_shard") == r._shard), cosine, q_id, q_vec, c_id, c_vec, query_block_rows)
-                    for r in sizes
-                ]
-                out = passes[0]
-                for part in passes[1:]:
-                    out = out.unionByName(part)
-                return out
+        shards = _measured_shards(candidates, c_id, c_vec, broadcast_limit_bytes, max_broadcast_passes)
+        if shards is not None:
+            return _union(
+                [_broadcast_all_scores(queries, part, cosine, q_id, q_vec, c_id, c_vec, query_block_rows) for part in shards]
+            )
     q, c, *_ = _prepare_sides(
         queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, None
     )
