@@ -37,10 +37,15 @@ def test_rating_jobs_use_no_python(spark, data_root):
 
 
 def test_dictionary_numbers_keys_by_range_not_in_one_partition(spark):
-    keys = spark.range(0, 100).selectExpr("cast(id AS STRING) AS gid")
+    from pyspark.sql import functions as F
+
+    keys = spark.range(0, 1000).selectExpr("format_string('%04d', id) AS gid")
     d = dictionary.dense_dictionary(keys, "gid", "item_id", 4)
-    assert d.rdd.getNumPartitions() > 1 or d.count() == 100
-    assert "SinglePartition" not in _plan(keys.repartitionByRange(4, "gid"))
+    per_task = d.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"), F.min("item_id"), F.max("item_id"))
+    spread = sorted(tuple(r)[1:] for r in per_task.collect())
+    assert len(spread) == 4 and max(n for n, _, _ in spread) < 1000
+    # Each task holds one contiguous run of ids: its own key range.
+    assert all(hi - lo + 1 == n for n, lo, hi in spread)
 
 
 SKEW_SETTINGS = {
