@@ -36,6 +36,8 @@ from tastemap.operators import scoring
 # the catalogue grows (about 30% at 2,000 items).
 PROBE_SHARE_DOT = 0.6
 PROBE_SHARE_COSINE = 0.45
+# Lloyd iterations of the clustering; probing tolerates rough clusters.
+KMEANS_ITERATIONS = 10
 
 
 def _augment(candidates: DataFrame, cosine: bool) -> DataFrame:
@@ -77,7 +79,7 @@ def approximate_top_k(
 
     points = _augment(candidates.select(F.col("id").cast("long").alias("id"), "features"), cosine)
     points = points.withColumn("v", array_to_vector("point"))
-    model = KMeans(k=clusters, seed=seed, maxIter=20, featuresCol="v", predictionCol="cluster").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=KMEANS_ITERATIONS, featuresCol="v", predictionCol="cluster").fit(points)
     assigned = model.transform(points).select("id", "features", "cluster").checkpoint(eager=True)
 
     # Centroid c scored as x.c - |c|^2/2 ranks clusters by Euclidean distance to x.
