@@ -180,9 +180,10 @@ class RunningTopK:
         )
 
 
-def _candidate_bytes(candidates: DataFrame, c_vec: str, n_c: int) -> int:
-    width = candidates.select(F.max(F.size(F.col(c_vec)))).first()[0] or 0
-    return n_c * (8 * int(width) + 8)
+def _candidate_bytes(candidates: DataFrame, c_vec: str) -> int:
+    """Size of the candidate matrix as float64 values plus ids, measured in one aggregate."""
+    n, width = candidates.agg(F.count(F.lit(1)), F.max(F.size(F.col(c_vec)))).first()
+    return int(n) * (8 * int(width or 0) + 8)
 
 
 def _broadcast_candidates(candidates, c_id, c_vec, cosine):
@@ -222,8 +223,7 @@ def broadcast_candidates(candidates: DataFrame, *, cosine: bool = False, c_id: s
     """
     if limit_bytes <= 0:
         return None
-    n_c = candidates.count()
-    if _candidate_bytes(candidates, c_vec, n_c) > limit_bytes:
+    if _candidate_bytes(candidates, c_vec) > limit_bytes:
         return None
     return _broadcast_candidates(candidates, c_id, c_vec, cosine)
 
@@ -301,7 +301,7 @@ def _measured_shards(candidates: DataFrame, c_id: str, c_vec: str, limit_bytes:
     broadcast; ``None`` when more than ``max_passes`` shards would be needed
     or a shard came out too large.
     """
-    total = _candidate_bytes(candidates, c_vec, candidates.count())
+    total = _candidate_bytes(candidates, c_vec)
     n_shards = max(2, math.ceil(2 * total / limit_bytes))
     if n_shards > max_passes:
         return None
@@ -420,8 +420,7 @@ def all_scores(
     sharded plan are simply unioned.
     """
     if broadcast_limit_bytes > 0:
-        n_c = candidates.count()
-        total = _candidate_bytes(candidates, c_vec, n_c)
+        total = _candidate_bytes(candidates, c_vec)
         if total <= broadcast_limit_bytes:
             return _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec, query_block_rows)
         shards = _measured_shards(candidates, c_id, c_vec, broadcast_limit_bytes, max_broadcast_passes)
