@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import format_result_line
-from tastemap.sources.rating_lines import HEADER, classify_lines, read_ratings
+from tastemap.sources.rating_lines import HEADER, read_ratings
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:
@@ -129,7 +129,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 __all__ = [
     "append_batches",
     "append_table",
-    "classify_lines",
     "export_ratings_csv",
     "read_lines",
     "read_ratings_csv",
