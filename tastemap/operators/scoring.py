@@ -8,13 +8,16 @@ three plans is chosen:
 1. Within ``BROADCAST_LIMIT_BYTES`` the whole candidate matrix is broadcast
    once, and query partitions are scored where they lie with
    ``mapInPandas``: no shuffle of the queries, no merge step.
-2. Beyond it, the candidates are cut into hash shards whose measured sizes
-   are each within the limit; each shard is broadcast and scored in its own
-   pass over the queries, and a ranking window merges the k best per query
-   and shard (Spark trims them to k before the shuffle).
-3. When more than ``MAX_BROADCAST_PASSES`` passes would be needed, queries
-   and candidates are hashed into bounded blocks (1,024 x 4,096 by default)
-   and each block pair is co-grouped into one product.
+2. Beyond it, for catalogues with many more candidate blocks than shards,
+   the candidates are cut into hash shards whose measured sizes are each
+   within the limit; each shard is broadcast and scored in its own pass over
+   the queries, and a ranking window merges the k best per query and shard
+   (Spark trims them to k before the shuffle).
+3. Otherwise, or when more than ``MAX_BROADCAST_PASSES`` passes would be
+   needed, queries and candidates are hashed into bounded blocks (1,024 x
+   4,096 by default) and each block pair is co-grouped into one product.
+   The choice between 2 and 3 compares the bytes each would shuffle per
+   query.
 
 Inside a task, candidate blocks are merged into a running top-k, so memory
 holds one query block, one candidate block, their 32 MB score matrix and
@@ -180,10 +183,19 @@ class RunningTopK:
         )
 
 
-def _candidate_bytes(candidates: DataFrame, c_vec: str) -> int:
-    """Size of the candidate matrix as float64 values plus ids, measured in one aggregate."""
+def _candidate_shape(candidates: DataFrame, c_vec: str) -> tuple[int, int]:
+    """``(rows, widest vector)`` of the candidate side, measured in one aggregate."""
     n, width = candidates.agg(F.count(F.lit(1)), F.max(F.size(F.col(c_vec)))).first()
-    return int(n) * (8 * int(width or 0) + 8)
+    return int(n), int(width or 0)
+
+
+def _matrix_bytes(n: int, width: int) -> int:
+    """Broadcast size of ``n`` candidates: float64 values plus an id each."""
+    return n * (8 * width + 8)
+
+
+def _shard_count(n: int, width: int, limit_bytes: int) -> int:
+    return max(2, math.ceil(2 * _matrix_bytes(n, width) / limit_bytes))
 
 
 def _broadcast_candidates(candidates, c_id, c_vec, cosine):
@@ -223,7 +235,7 @@ def broadcast_candidates(candidates: DataFrame, *, cosine: bool = False, c_id: s
     """
     if limit_bytes <= 0:
         return None
-    if _candidate_bytes(candidates, c_vec) > limit_bytes:
+    if _matrix_bytes(*_candidate_shape(candidates, c_vec)) > limit_bytes:
         return None
     return _broadcast_candidates(candidates, c_id, c_vec, cosine)
 
@@ -301,8 +313,7 @@ def _measured_shards(candidates: DataFrame, c_id: str, c_vec: str, limit_bytes:
     broadcast; ``None`` when more than ``max_passes`` shards would be needed
     or a shard came out too large.
     """
-    total = _candidate_bytes(candidates, c_vec)
-    n_shards = max(2, math.ceil(2 * total / limit_bytes))
+    n_shards = _shard_count(*_candidate_shape(candidates, c_vec), limit_bytes)
     if n_shards > max_passes:
         return None
     shard = F.pmod(F.xxhash64(F.col(c_id).cast("long")), F.lit(n_shards)).cast("int")
@@ -320,6 +331,18 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _shards_beat_blocks(candidates: DataFrame, c_vec: str, k: int, limit_bytes: int, candidate_block_rows: int) -> bool:
+    """Whether broadcast shards shuffle less per query than candidate blocks would.
+
+    Shards shuffle k result rows (about 24 bytes each) per query and shard;
+    blocks ship each query vector once per candidate block.
+    """
+    n, width = _candidate_shape(candidates, c_vec)
+    shards = _shard_count(n, width, limit_bytes)
+    blocks = _n_blocks(n, candidate_block_rows)
+    return shards * k * 24 < blocks * (8 * width + 8)
+
+
 def _sharded_broadcast_top_k(queries, candidates, k, cosine, exclude_self, exclusions, q_id, q_vec, c_id, c_vec,
                              query_block_rows, candidate_block_rows, limit_bytes, max_passes):
     """Top-k in several broadcast passes, one per candidate shard, or ``None`` if that would not fit.
@@ -379,7 +402,7 @@ def top_k(
             queries, shared, k, cosine=cosine, exclude_self=exclude_self, exclusions=exclusions, q_id=q_id, q_vec=q_vec,
             query_block_rows=query_block_rows, candidate_block_rows=candidate_block_rows,
         )
-    if broadcast_limit_bytes > 0:
+    if broadcast_limit_bytes > 0 and _shards_beat_blocks(candidates, c_vec, k, broadcast_limit_bytes, candidate_block_rows):
         sharded = _sharded_broadcast_top_k(
             queries, candidates, k, cosine, exclude_self, exclusions, q_id, q_vec, c_id, c_vec,
             query_block_rows, candidate_block_rows, broadcast_limit_bytes, max_broadcast_passes,
@@ -420,10 +443,13 @@ def all_scores(
     sharded plan are simply unioned.
     """
     if broadcast_limit_bytes > 0:
-        total = _candidate_bytes(candidates, c_vec)
-        if total <= broadcast_limit_bytes:
+        n, width = _candidate_shape(candidates, c_vec)
+        if _matrix_bytes(n, width) <= broadcast_limit_bytes:
             return _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec, query_block_rows)
-        shards = _measured_shards(candidates, c_id, c_vec, broadcast_limit_bytes, max_broadcast_passes)
+        # Every pair is output either way; shards read the queries once per shard, blocks ship
+        # them once per candidate block.
+        few_enough = _shard_count(n, width, broadcast_limit_bytes) <= _n_blocks(n, candidate_block_rows)
+        shards = _measured_shards(candidates, c_id, c_vec, broadcast_limit_bytes, max_broadcast_passes) if few_enough else None
         if shards is not None:
             return _union(
                 [_broadcast_all_scores(queries, part, cosine, q_id, q_vec, c_id, c_vec, query_block_rows) for part in shards]

@@ -82,8 +82,8 @@ def _assert_top_k(got, users, items, k, cosine=False, exclude_self=False):
         assert np.allclose(g["score"].to_numpy(), best, rtol=0, atol=1e-9)
 
 
-@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 1500, 0])
-@pytest.mark.parametrize("blocks", [(1024, 4096), (7, 5), (3, 50)])
+@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 700, 0])
+@pytest.mark.parametrize("blocks", [(1024, 4096), (7, 5), (3, 1)])
 def test_top_k_does_not_depend_on_block_size(spark, blocks, limit):
     rng = np.random.default_rng(3)
     # Small integers make many exact ties, so the tie-break is exercised.
@@ -125,14 +125,30 @@ def test_predictions_are_null_without_a_vector(spark):
     assert (err.n, err.n_unscored, err.rmse) == (1, 1, 1.0)
 
 
-def test_large_candidate_sides_are_scored_in_broadcast_passes(spark):
-    users = spark.createDataFrame(USERS, SCHEMA)
-    items = spark.createDataFrame(ITEMS, SCHEMA)
-    sharded = scoring.top_k(users, items, 3, broadcast_limit_bytes=60)
+def test_large_candidate_sides_pick_the_cheaper_plan(spark):
+    rng = np.random.default_rng(9)
+    users = spark.createDataFrame([(u, rng.normal(size=64).tolist()) for u in range(30)], SCHEMA)
+    items = spark.createDataFrame([(i, rng.normal(size=64).tolist()) for i in range(100, 140)], SCHEMA)
+    exact = sorted(tuple(r) for r in scoring.top_k(users, items, 3).collect())
+
+    def same(df):
+        got = sorted(tuple(r) for r in df.collect())
+        return [g[:3] for g in got] == [e[:3] for e in exact] and np.allclose([g[3] for g in got], [e[3] for e in exact], rtol=0, atol=1e-9)
+
+    # Many one-item blocks of wide vectors: a few broadcast shards shuffle far less.
+    sharded = scoring.top_k(users, items, 3, broadcast_limit_bytes=7000, candidate_block_rows=1)
     plan = sharded._jdf.queryExecution().executedPlan().toString()
     assert "MapInPandas" in plan and "FlatMapCoGroupsInPandas" not in plan
-    whole = scoring.top_k(users, items, 3)
-    assert sorted(tuple(r) for r in sharded.collect()) == sorted(tuple(r) for r in whole.collect())
-    # Too many passes needed: the blocked co-group takes over.
-    blocked = scoring.top_k(users, items, 3, broadcast_limit_bytes=60, max_broadcast_passes=2)
+    assert same(sharded)
+
+    # One block holds every item and k is 10: co-grouping ships each user once (520 bytes),
+    # less than ten result rows per user from each of six shards.
+    blocked = scoring.top_k(users, items, 10, broadcast_limit_bytes=7000)
     assert "FlatMapCoGroupsInPandas" in blocked._jdf.queryExecution().executedPlan().toString()
+    whole = sorted(tuple(r) for r in scoring.top_k(users, items, 10).collect())
+    got = sorted(tuple(r) for r in blocked.collect())
+    assert [g[:3] for g in got] == [w[:3] for w in whole]
+
+    # Too many passes needed: the blocked co-group takes over.
+    capped = scoring.top_k(users, items, 3, broadcast_limit_bytes=7000, candidate_block_rows=1, max_broadcast_passes=2)
+    assert "FlatMapCoGroupsInPandas" in capped._jdf.queryExecution().executedPlan().toString()
