@@ -95,7 +95,9 @@ def passes(policy: str) -> Column:
 def keep_documents(docs: DataFrame, policy: str = "strict-1") -> DataFrame:
     """The documents that pass a policy, with all their columns."""
     rows = _measured(docs.select(F.struct("*").alias("document"), "text")).withColumn("failures", _failures())
-    return rows.where(passes(policy)).select("document.*")
+    # A filter would be pushed below the measurements and repeat their expressions; exploding judges once.
+    kept = F.explode(F.when(passes(policy), F.array("document")))
+    return rows.select(kept.alias("document")).select("document.*")
 
 
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
