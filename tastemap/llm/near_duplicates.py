@@ -165,6 +165,13 @@ def _similar_across_groups(rows: int, percent: int):
     return search
 
 
+def _stored_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs from a stored table, so that they are searched once."""
+    folder = fresh_folder(pairs.sparkSession, "candidate-pairs")
+    pairs.distinct().write.parquet(folder)
+    return pairs.sparkSession.read.schema("a long, b long").parquet(folder)
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest doc_id that links lead to."""
     spark, rows = docs.sparkSession, band_rows(percent)
@@ -182,18 +189,16 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     banded = leaders.select("doc_id", F.posexplode("bands").alias("band", "key"))
     smallest = banded.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z")
-    star = banded.join(smallest, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    folder = fresh_folder(spark, "confirmed-links")
-    _confirmed(star, texts, width, percent).write.parquet(folder)
-    links = spark.read.schema("a long, b long").parquet(folder)
-    groups = connected_components(links)
+    star = banded.join(smallest, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
+    groups = connected_components(_confirmed(_stored_pairs(star), texts, width, percent))
 
     grouped = leaders.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("group", F.coalesce("component", "doc_id"))
-    members = grouped.select("doc_id", "group", "signature", F.posexplode("bands").alias("band", "key"))
+    members = grouped.select("doc_id", "group", F.posexplode("bands").alias("band", "key"))
     mixed = members.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("key")
-    crossing = members.join(mixed, "key").select("key", "band", "doc_id", "group", "signature")
+    crossing = members.join(mixed, "key").join(leaders.select("doc_id", "signature"), "doc_id")
+    crossing = crossing.select("key", "band", "doc_id", "group", "signature")
     crossing = crossing.repartition("key").sortWithinPartitions("key").mapInArrow(_similar_across_groups(rows, percent), "a long, b long")
-    more = _confirmed(crossing.distinct(), texts, width, percent)
+    more = _confirmed(_stored_pairs(crossing), texts, width, percent)
     groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     of_class = classes.join(groups, F.col("first") == F.col("id"), "left").select("content", F.coalesce("component", "first").alias("component"))
