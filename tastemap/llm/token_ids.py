@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 
@@ -20,8 +20,8 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins text across spaces or line breaks.
 
-    Words repeat far more often than they are new, so the ids of short words are kept
-    in a table that is emptied when full.
+    Words repeat far more often than they are new, so the packed ids of short
+    words are kept in a table.  When it is full a new one begins, and words still in use move over.
     """
 
     def __init__(self, path: str):
@@ -29,20 +29,39 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self._known]
+        if len(self._known) > MAX_REMEMBERED:
+            self._known, self._earlier = {}, self._known
+        long = self._learn([w for w in set(words) if w not in self._known])
+        ids = {**{w: self._known[w] for w in set(words) - long.keys()}, **long} if long else self._known
+        return np.frombuffer(b"".join(map(ids.__getitem__, words)), np.uint32)
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Encode new words and remember the short ones; returns the long ones.
+
+        The tokenizer ignores case and splits letters from punctuation, so a word before a
+        full stop or comma, or in capitals, takes the ids of the plain word.
+        """
+        parts = {}
+        for word in words:
+            if word in self._earlier:
+                self._known[word] = self._earlier[word]
+                continue
+            stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
+            parts[word] = (stem.lower() if stem.isascii() else stem, end)
+        stems = [s for s in {s for part in parts.values() for s in part} if s not in self._known]
+        encoded = self._tokenizer.encode_batch(stems, add_special_tokens=False)
+        found = {stem: array("I", e.ids).tobytes() for stem, e in zip(stems, encoded)}
+        self._known.update((s, ids) for s, ids in found.items() if len(s) <= MAX_WORD)
+        ids_of = lambda s: found[s] if s in found else self._known[s]
         long = {}
-        if new:
-            if len(self._known) > MAX_REMEMBERED:
-                self._known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                (self._known if len(word) <= MAX_WORD else long)[word] = found.ids
-        ids = self._known if not long else {**{w: self._known[w] for w in set(words) - long.keys()}, **long}
-        return np.fromiter(chain.from_iterable(map(ids.__getitem__, words)), np.uint32)
+        for word, (stem, end) in parts.items():
+            (self._known if len(word) <= MAX_WORD else long)[word] = ids_of(stem) + ids_of(end)
+        return long
 
 
 def encoder(path: str) -> WordEncoder:
