@@ -72,8 +72,10 @@ def approximate_top_k(
     clusters hold at least k candidates.
     """
     n_c = candidates.count()
+    if n_c < 2:  # clustering needs two points
+        return scoring.top_k(queries, candidates, k, cosine=cosine)
     n_q = queries.count()
-    clusters = min(n_c, n_clusters or max(1, int(round(2 * math.sqrt(n_c)))))
+    clusters = min(n_c, n_clusters or max(2, int(round(2 * math.sqrt(n_c)))))
     share = PROBE_SHARE_COSINE if cosine else PROBE_SHARE_DOT
     probe = min(clusters, n_probe or max(1, math.ceil(clusters * share)))
 
@@ -98,8 +100,7 @@ def approximate_top_k(
     else:
         qpoint = F.concat(F.col("qvec"), F.array(F.lit(0.0)))
     probe_in = q.select(F.col("qid").alias("id"), F.concat(qpoint, F.array(F.lit(1.0))).alias("features"))
-    wide = min(clusters, probe + 8)
-    probed = scoring.top_k(probe_in, centroids, wide).select(
+    probed = scoring.top_k(probe_in, centroids, clusters).select(
         "qid", F.col("cid").cast("int").alias("cluster"), F.col("rank").alias("probe_rank")
     )
     probed = probed.join(F.broadcast(sizes), "cluster")

@@ -9,15 +9,16 @@ number of distinct sessions holding it, kept when at least 3.
 
 Plan shape: the (product, session) counts are combined map-side, the band is
 applied before the self-join (it is part of the meaning, and it also shrinks
-the join), the self-join on ``session_id`` reuses one exchange for both sides,
-and pair rows are counted straight after the join.  Adaptive execution splits
-a session partition that dominates the join.  Nothing caps the number of
-products per session, since a cap would change results.
+the join), and pair rows are counted straight after the join.  A large session is
+cut into parts that meet the whole session in different tasks, because its
+pairs, not its rows, are what weighs.  Ratings count each unordered pair once and
+mirror it last.  Nothing caps the number of products per session, since a cap
+would change results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.columns import is_present
@@ -26,6 +27,8 @@ from tastemap.operators.ratings import PRODUCT_PAGE
 MIN_VIEWS = 3
 MAX_VIEWS = 50
 MIN_SESSIONS = 3
+# Products of one session that one task pairs with the whole session.
+SESSION_PART = 200
 
 
 def session_item_counts(weblog: DataFrame, page_type: str = PRODUCT_PAGE) -> DataFrame:
@@ -47,18 +50,20 @@ def coview_pairs(banded: DataFrame) -> DataFrame:
     A session with m banded products gives m(m-1) rows; rows are distinct
     because the banded groups are.
     """
-    # Both sides are the same plan up to the join, so they share one shuffle by
-    # session (a reused exchange); the rename happens after the join, which
-    # keeps adaptive skew splitting available for a dominant session.
-    left = banded.select("gid", "session_id").alias("l")
-    right = banded.select("gid", "session_id").alias("r")
-    return (
-        left.join(right, F.col("l.session_id") == F.col("r.session_id"))
-        .where(F.col("l.gid") != F.col("r.gid"))
-        .select(
-            F.col("l.gid").alias("gid"), F.col("l.session_id").alias("session_id"), F.col("r.gid").alias("other_gid")
-        )
+    return _pairs(banded, F.col("gid") != F.col("other_gid"))
+
+
+def _pairs(banded: DataFrame, wanted: Column) -> DataFrame:
+    size = F.count(F.lit(1)).over(Window.partitionBy("session_id"))
+    sized = banded.select("gid", "session_id", F.ceil(size / SESSION_PART).cast("int").alias("parts"))
+    left = sized.select("gid", "session_id", F.pmod(F.xxhash64("gid"), F.col("parts")).cast("int").alias("part"))
+    right = sized.select(
+        F.col("gid").alias("other_gid"), "session_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
+    # A fixed number of partitions, since adaptive execution would merge these small inputs again.
+    tasks = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = lambda side: side.repartition(tasks, "session_id", "part")
+    return spread(left).join(spread(right), ["session_id", "part"]).where(wanted).select("gid", "session_id", "other_gid")
 
 
 def coview_support(pairs: DataFrame) -> DataFrame:
@@ -82,8 +87,10 @@ def coview_ratings(
     min_sessions: int = MIN_SESSIONS,
 ) -> DataFrame:
     """``(gid, other_gid, rating)`` of a page log, all thresholds applied."""
-    pairs = coview_pairs(filter_view_band(session_item_counts(weblog), min_views, max_views))
-    return filter_min_support(coview_support(pairs), min_sessions)
+    banded = filter_view_band(session_item_counts(weblog), min_views, max_views)
+    once = filter_min_support(coview_support(_pairs(banded, F.col("gid") < F.col("other_gid"))), min_sessions)
+    orders = F.array(F.struct("gid", "other_gid"), F.struct(F.col("other_gid").alias("gid"), F.col("gid").alias("other_gid")))
+    return once.select(F.explode(orders).alias("pair"), "rating").select("pair.gid", "pair.other_gid", "rating")
 
 
 def window_distinct_sessions(pairs: DataFrame) -> DataFrame:
@@ -91,7 +98,9 @@ def window_distinct_sessions(pairs: DataFrame) -> DataFrame:
 
     Computed as the pair counts joined back on the pair, rather than a window
     over each pair: a popular pair's rows then never need to sit in one task.
+    The pair rows are stored first, so that sessions are joined once.
     """
+    pairs = pairs.checkpoint()
     return pairs.join(coview_support(pairs), ["gid", "other_gid"]).select(
         "gid", "session_id", "other_gid", "rating"
     )

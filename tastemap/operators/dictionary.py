@@ -68,33 +68,22 @@ def shared_item_dictionary(pairs: DataFrame, left: str = "gid", right: str = "ot
     return dense_dictionary(keys, "gid", "item_id")
 
 
-# Largest dictionary (rows) joined by broadcast; at ~40 bytes a row, about 80 MB.
-BROADCAST_DICTIONARY_ROWS = 2_000_000
-
-
-def _maybe_broadcast(dictionary: DataFrame, max_rows: int) -> DataFrame:
-    """The dictionary with a broadcast hint when its counted size is at most ``max_rows``."""
-    return F.broadcast(dictionary) if max_rows > 0 and dictionary.count() <= max_rows else dictionary
-
-
 def encode_ratings(
     ratings: DataFrame,
     users: DataFrame,
     items: DataFrame,
     user_key: str = "uid",
     item_key: str = "gid",
-    broadcast_rows: int = BROADCAST_DICTIONARY_ROWS,
 ) -> DataFrame:
     """``(user_id, item_id, rating)``: string keys replaced by dictionary ids.
 
-    Two inner equi-joins.  A dictionary whose row count is at most
-    ``broadcast_rows`` is broadcast, so the ratings are not shuffled by that
-    key (a product catalogue usually is); a larger one is sort-merge joined,
-    and adaptive execution splits a hot key's partition.
+    Two inner equi-joins.  Spark broadcasts a dictionary that it measures as small
+    enough; a larger one is sort-merge joined, and adaptive execution splits a
+    hot key's partition.
     """
     return (
-        ratings.join(_maybe_broadcast(items, broadcast_rows), item_key)
-        .join(_maybe_broadcast(users, broadcast_rows), user_key)
+        ratings.join(items, item_key)
+        .join(users, user_key)
         .select("user_id", "item_id", "rating")
     )
 

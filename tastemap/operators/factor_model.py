@@ -27,16 +27,18 @@ SEED = 42
 # Ratings per ALS block when block counts are derived from the input size.
 RATINGS_PER_BLOCK = 1_000_000
 MIN_BLOCKS = 2
-MAX_BLOCKS = 400
 
 
 def default_blocks(n_ratings: int) -> int:
-    """Block count for ``n_ratings``: one per million ratings, at least 2 and at most 400.
+    """Block count for ``n_ratings``: the next power of two above one per million ratings, at least 2.
 
-    It depends on the input alone, so the same input always trains the same way.
+    It depends on the input alone, so the same input always trains the same way, and
+    it changes only when the ratings double.
     """
-    return max(MIN_BLOCKS, min(MAX_BLOCKS, -(-n_ratings // RATINGS_PER_BLOCK)))
-
+    blocks = MIN_BLOCKS
+    while blocks * RATINGS_PER_BLOCK < n_ratings:
+        blocks *= 2
+    return blocks
 
 
 def train_als(

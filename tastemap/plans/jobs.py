@@ -155,7 +155,7 @@ def similar_items_job(item_factors: DataFrame, out: str, k: int = 10, include_se
 
 def incremental_daily_scores_job(weblog: DataFrame, table: str, day: str) -> None:
     """Replace shard day ``day`` of the day-partitioned score table; other days stay."""
-    sinks.replace_day_partition(ratings.daily_view_scores(scan_date_range(weblog, day, day)), table)
+    sinks.replace_day_partition(ratings.daily_view_scores(scan_date_range(weblog, day, day)), table, day)
 
 
 def _recommend_from_ratings(base: JobResult, prefix: str, k: int = 10) -> DataFrame:
@@ -348,8 +348,9 @@ def _holdout_error(train: DataFrame, test: DataFrame, rank: int, reg_param: floa
 
 def _split(spark: SparkSession, tables_dir: str):
     loaded = rating_lines.read_ratings(read_table(spark, tables_dir, "rating_lines")).checkpoint(eager=True)
-    train, test = loaded.randomSplit([0.8, 0.2], seed=7)
-    return train.checkpoint(eager=True), test.checkpoint(eager=True)
+    # By pair, since exports loaded twice repeat their ratings.
+    fold = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(5))
+    return loaded.where(fold != 0), loaded.where(fold == 0)
 
 
 def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:

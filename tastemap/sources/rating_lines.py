@@ -51,6 +51,7 @@ def line_kind() -> Column:
         & user.isNotNull()
         & item.isNotNull()
         & rating.isNotNull()
+        & (F.abs(rating) < F.lit(float("inf")))
     )
     return (
         F.when(F.col("line") == F.lit(HEADER), F.lit("header"))

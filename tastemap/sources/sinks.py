@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tastemap.functions.columns import format_result_line
 from tastemap.sources.rating_lines import HEADER, read_ratings
 
+# Files per rating export; raise it with the size of the ratings.
+EXPORT_SHARDS = 8
+
 
 def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path``, replacing it, and return the stored table.
@@ -37,28 +40,23 @@ def append_batches(batches: Iterable[DataFrame], path: str) -> None:
         append_table(batch, path)
 
 
-def replace_day_partition(df: DataFrame, path: str, day_col: str = "day") -> None:
-    """Replace only the ``day`` partitions present in ``df``; other days stay untouched.
+def replace_day_partition(df: DataFrame, path: str, day: str, day_col: str = "day") -> None:
+    """Replace the partition of one ``day`` by that day's rows of ``df``; other days stay untouched.
 
-    Uses dynamic partition overwrite: files are staged and each partition
-    folder is swapped in at job commit, so a rerun of the same day leaves the
-    same table.
+    A rerun of the same day leaves the same table, and a day without rows becomes empty.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    rows = df.where(F.col(day_col) == F.lit(day).cast("date")).drop(day_col)
+    rows.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
 
 
-def export_ratings_csv(encoded: DataFrame, path: str) -> None:
-    """Export ``(user_id, item_id, rating)`` as gzip CSV shards, each with the header line."""
+def export_ratings_csv(encoded: DataFrame, path: str, shards: int = EXPORT_SHARDS) -> None:
+    """Export ``(user_id, item_id, rating)`` as ``shards`` gzip CSV files, each with the header line."""
     names = HEADER.split(",")
     (
         encoded.select(
             F.col("user_id").alias(names[0]), F.col("item_id").alias(names[1]), F.col("rating").alias(names[2])
         )
+        .repartition(shards)
         .write.mode("overwrite")
         .option("header", True)
         .option("compression", "gzip")
@@ -79,7 +77,8 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
     earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     root_path = re.sub(r"^[a-z]+:/*", "/", root.rstrip("/"))
-    shard = F.regexp_extract(F.col("_file"), re.escape(root_path) + "/(.*)$", 1)
+    # Spark reports file paths URL-encoded, where a plus sign stands for itself.
+    shard = F.regexp_extract(F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B"))), re.escape(root_path) + "/(.*)$", 1)
     return raw.join(splits, ["_file", "_start"]).select(
         shard.alias("shard"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).alias("line_no"),

@@ -77,14 +77,21 @@ def latest_rows(spark: SparkSession, path: str, schema: str, keys: list[str]) ->
     return _newest_per_key(_versions(spark, path, schema), keys)
 
 
+def _is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a batch's write has ended; Spark adds the marker file last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def compact(spark: SparkSession, path: str, schema: str, keys: list[str]) -> int | None:
     """Write the current rows as a snapshot through the newest batch; returns that batch id.
 
     Nothing is deleted: later reads start from the snapshot and skip the
     batches it covers.  Safe to run while the stream keeps writing, since a
-    snapshot only covers batches that were complete when it was taken.
+    snapshot only covers batches whose write had ended; only the newest can be open.
     """
-    through = read_changelog(spark, path, schema).agg(F.max("batch_id")).first()[0]
+    batches = read_changelog(spark, path, schema).select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()
+    through = next((b["batch_id"] for b in batches if _is_committed(spark, f"{path}/batch_id={b['batch_id']}")), None)
     if through is None:
         return None
     current = _newest_per_key(_versions(spark, path, schema, through), keys)

@@ -164,15 +164,19 @@ def start_recommendations(
 ) -> StreamingQuery:
     """Recompute the top-k list of every user whose vector lands, against fixed item factors.
 
+    If a user lands several times in one micro-batch, the newest file counts.
+
     The item side is measured once; within the broadcast limit it is
     broadcast once for the life of the stream, otherwise each micro-batch
     uses the blocked scorer.
     """
-    users = _parquet_stream(spark, landing, FACTORS_SCHEMA, max_files)
+    users = _parquet_stream(spark, landing, FACTORS_SCHEMA, max_files).select(
+        "*", F.col("_metadata.file_modification_time").alias("_landed"), F.col("_metadata.file_path").alias("_file")
+    )
     shared = scoring.broadcast_candidates(item_factors)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.dropDuplicates(["id"])
+        arrived = batch.groupBy("id").agg(F.max_by("features", F.struct("_landed", "_file")).alias("features"))
         if shared is not None:
             recs = scoring.top_k_against_broadcast(arrived, shared, k).select(
                 F.col("qid").alias("user_id"), F.col("cid").alias("item_id"), "rank", "score"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from tastemap.operators import coview, dictionary, ratings
 from tastemap.sources.tables import read_table, scan_date_range
 
@@ -37,8 +39,6 @@ def test_rating_jobs_use_no_python(spark, data_root):
 
 
 def test_dictionary_numbers_keys_by_range_not_in_one_partition(spark):
-    from pyspark.sql import functions as F
-
     keys = spark.range(0, 1000).selectExpr("format_string('%04d', id) AS gid")
     d = dictionary.dense_dictionary(keys, "gid", "item_id", 4)
     per_task = d.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"), F.min("item_id"), F.max("item_id"))
@@ -48,35 +48,12 @@ def test_dictionary_numbers_keys_by_range_not_in_one_partition(spark):
     assert all(hi - lo + 1 == n for n, lo, hi in spread)
 
 
-SKEW_SETTINGS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-def test_a_dominant_session_is_split_across_tasks(spark):
-    for key, value in SKEW_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
-        # One session holds 300 products, each seen 3 times; the rest are small.
-        hot = spark.range(0, 300).selectExpr("cast(id AS STRING) AS gid", "'hot' AS session_id", "explode(array(1,2,3)) AS r")
-        cold = spark.range(0, 3000).selectExpr(
-            "cast(id % 50 AS STRING) AS gid", "concat('s', cast(id % 400 AS STRING)) AS session_id", "explode(array(1,2,3)) AS r"
-        )
-        log = hot.unionByName(cold).selectExpr("gid", "session_id", "'gop' AS page_type")
-        support = coview.coview_support(coview.coview_pairs(coview.filter_view_band(coview.session_item_counts(log))))
-        got = {(r.gid, r.other_gid): r.rating for r in support.collect()}
-        plan = support._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin(skew=true)" in plan
-        # Each small session holds one product, so every pair comes from the hot session once.
-        assert len(got) == 300 * 299 and set(got.values()) == {1}
-    finally:
-        for key in SKEW_SETTINGS:
-            spark.conf.unset(key)
+def test_a_dominant_session_is_spread_over_tasks(spark):
+    """One session of 3,000 products gives nine million pair rows, which no single task should make."""
+    banded = spark.range(0, 3000).selectExpr("cast(id AS STRING) AS gid", "'hot' AS session_id")
+    per_task = coview.coview_pairs(banded).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 3000 * 2999
+    assert len(per_task) >= 4 and max(r["count"] for r in per_task) < 3000 * 2999 / 2
 
 
 def test_shared_session_shuffle_is_reused(spark):
