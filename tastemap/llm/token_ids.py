@@ -29,6 +29,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}
 
@@ -36,11 +37,11 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         if len(self._known) > MAX_REMEMBERED:
             self._known, self._earlier = {}, self._known
-        long = self._learn([w for w in set(words) if w not in self._known])
+        long = self._learn(set(words).difference(self._known))
         ids = {**{w: self._known[w] for w in set(words) - long.keys()}, **long} if long else self._known
         return np.frombuffer(b"".join(map(ids.__getitem__, words)), np.uint32)
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Encode new words and remember the short ones; returns the long ones.
 
         The tokenizer ignores case and splits letters from punctuation, so a word before a
@@ -54,8 +55,12 @@ class WordEncoder:
             stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
             parts[word] = (stem.lower() if stem.isascii() else stem, end)
         stems = [s for s in {s for part in parts.values() for s in part} if s not in self._known]
-        encoded = self._tokenizer.encode_batch(stems, add_special_tokens=False)
-        found = {stem: array("I", e.ids).tobytes() for stem, e in zip(stems, encoded)}
+        # Lower-case ASCII letters need no normalising or splitting, so they go straight to the model.
+        plain = {s for s in stems if s.isascii() and s.isalpha()}
+        found = {stem: array("I", [t.id for t in self._model.tokenize(stem)]).tobytes() for stem in plain}
+        others = [s for s in stems if s not in plain]
+        encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found.update((stem, array("I", e.ids).tobytes()) for stem, e in zip(others, encoded))
         self._known.update((s, ids) for s, ids in found.items() if len(s) <= MAX_WORD)
         ids_of = lambda s: found[s] if s in found else self._known[s]
         long = {}
