@@ -126,8 +126,7 @@ def approximate_top_k(
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return scoring.best_k_per_row(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0)), k)
-        left = left.assign(excluded=np.nan)
-        return scoring.best_k_per_row(*scoring.block_scores(left, right, cosine, False), k)
+        return scoring.best_k_per_row(*scoring.block_scores(left, right, cosine), k)
 
     local = (
         q_side.groupBy("qb", "cluster", "sub")

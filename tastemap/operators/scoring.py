@@ -2,22 +2,15 @@
 
 Scoring every user against every item is a dense matrix product, run in
 float64 from the stored floats, with ties broken by score descending, then
-candidate id ascending.  The candidate side is measured first and one of
-three plans is chosen:
+candidate id ascending.  For top-k the candidate side is measured first:
 
 1. Within ``BROADCAST_LIMIT_BYTES`` the whole candidate matrix is broadcast
    once, and query partitions are scored where they lie with
    ``mapInPandas``: no shuffle of the queries, no merge step.
-2. Beyond it, for catalogues with many more candidate blocks than shards,
-   the candidates are cut into hash shards whose measured sizes are each
-   within the limit; each shard is broadcast and scored in its own pass over
-   the queries, and a ranking window merges the k best per query and shard
-   (Spark trims them to k before the shuffle).
-3. Otherwise, or when more than ``MAX_BROADCAST_PASSES`` passes would be
-   needed, queries and candidates are hashed into bounded blocks (1,024 x
-   4,096 by default) and each block pair is co-grouped into one product.
-   The choice between 2 and 3 compares the bytes each would shuffle per
-   query.
+2. Beyond it the candidates are cut into hash shards that each fit the limit.
+   One shard at a time is broadcast, scored in a pass over the queries and
+   dropped again; the k best per query and shard are stored and merged at
+   the end.
 
 Inside a task, candidate blocks are merged into a running top-k, so memory
 holds one query block, one candidate block, their 32 MB score matrix and
@@ -35,12 +28,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemap.workspace import fresh_folder
+
 QUERY_BLOCK_ROWS = 1024
 CANDIDATE_BLOCK_ROWS = 4096
 # Largest candidate matrix (float64 values plus ids) that is broadcast whole.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-# Most broadcast passes over the queries before falling back to the blocked co-group.
-MAX_BROADCAST_PASSES = 64
 
 TOP_K_SCHEMA = "qid long, cid long, rank int, score double"
 ALL_SCORES_SCHEMA = "qid long, cid long, score double"
@@ -63,47 +56,23 @@ def _matrix(vectors: pd.Series, normalize: bool) -> np.ndarray:
     return m
 
 
-def _prepare_sides(queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, exclusions):
-    n_q = queries.count()
-    n_c = candidates.count()
-    nq = _n_blocks(n_q, query_block_rows)
-    nc = _n_blocks(n_c, candidate_block_rows)
-    q = queries.select(
-        F.col(q_id).cast("long").alias("qid"),
-        F.col(q_vec).cast("array<double>").alias("qvec"),
-        F.lit(None).cast("long").alias("excluded"),
-    )
+def _prepare_sides(queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows):
+    """Both sides with their block numbers, every block copied to each block of the other side."""
+    nq = _n_blocks(queries.count(), query_block_rows)
+    nc = _n_blocks(candidates.count(), candidate_block_rows)
+    q = queries.select(F.col(q_id).cast("long").alias("qid"), F.col(q_vec).cast("array<double>").alias("qvec"))
     q = q.withColumn("qb", _block_of("qid", nq)).withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(nc - 1))))
-    if exclusions is not None:
-        ex = exclusions.select(
-            F.col("qid").cast("long").alias("qid"),
-            F.lit(None).cast("array<double>").alias("qvec"),
-            F.col("cid").cast("long").alias("excluded"),
-        )
-        ex = ex.withColumn("qb", _block_of("qid", nq)).withColumn("cb", _block_of("excluded", nc))
-        q = q.unionByName(ex)
     c = candidates.select(F.col(c_id).cast("long").alias("cid"), F.col(c_vec).cast("array<double>").alias("cvec"))
     c = c.withColumn("cb", _block_of("cid", nc)).withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1))))
-    return q, c, n_q, n_c, nc
+    return q, c
 
 
-def block_scores(left: pd.DataFrame, right: pd.DataFrame, cosine: bool, exclude_self: bool):
-    """Score matrix of one block pair, with excluded cells set to -inf."""
-    users = left[left["excluded"].isna()]
-    if users.empty or right.empty:
+def block_scores(left: pd.DataFrame, right: pd.DataFrame, cosine: bool):
+    """``(query ids, candidate ids, score matrix)`` of one block pair, or ``None`` if a side is empty."""
+    if left.empty or right.empty:
         return None
-    qids = users["qid"].to_numpy(dtype=np.int64)
-    cids = right["cid"].to_numpy(dtype=np.int64)
-    scores = _matrix(users["qvec"], cosine) @ _matrix(right["cvec"], cosine).T
-    if exclude_self:
-        scores[qids[:, None] == cids[None, :]] = -np.inf
-    ex = left[left["excluded"].notna()]
-    if not ex.empty:
-        rows = pd.Index(qids).get_indexer(ex["qid"].to_numpy(dtype=np.int64))
-        cols = pd.Index(cids).get_indexer(ex["excluded"].to_numpy(dtype=np.int64))
-        hit = (rows >= 0) & (cols >= 0)
-        scores[rows[hit], cols[hit]] = -np.inf
-    return qids, cids, scores
+    scores = _matrix(left["qvec"], cosine) @ _matrix(right["cvec"], cosine).T
+    return left["qid"].to_numpy(dtype=np.int64), right["cid"].to_numpy(dtype=np.int64), scores
 
 
 _NO_ID = np.iinfo(np.int64).max
@@ -194,10 +163,6 @@ def _matrix_bytes(n: int, width: int) -> int:
     return n * (8 * width + 8)
 
 
-def _shard_count(n: int, width: int, limit_bytes: int) -> int:
-    return max(2, math.ceil(2 * _matrix_bytes(n, width) / limit_bytes))
-
-
 def _broadcast_candidates(candidates, c_id, c_vec, cosine):
     table = candidates.select(F.col(c_id).cast("long").alias("cid"), F.col(c_vec).alias("cvec")).toArrow().to_pandas()
     cids = table["cid"].to_numpy(dtype=np.int64)
@@ -205,22 +170,22 @@ def _broadcast_candidates(candidates, c_id, c_vec, cosine):
     return candidates.sparkSession.sparkContext.broadcast((cids, cmat))
 
 
-def _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec, query_block_rows):
-    """Every (query, candidate) score with the candidate matrix broadcast."""
-    shared = _broadcast_candidates(candidates, c_id, c_vec, cosine)
+def _broadcast_all_scores(queries, shared, cosine, q_id, q_vec, query_block_rows, candidate_block_rows):
+    """Every (query, candidate) score with the candidate matrix broadcast, one block pair at a time."""
 
     def score(batches):
         ids, mat = shared.value
         for pdf in batches:
             for start in range(0, len(pdf), query_block_rows):
                 chunk = pdf.iloc[start : start + query_block_rows]
-                if chunk.empty or len(ids) == 0:
-                    continue
                 qids = chunk["qid"].to_numpy(dtype=np.int64)
-                block = _matrix(chunk["qvec"], cosine) @ mat.T
-                yield pd.DataFrame(
-                    {"qid": np.repeat(qids, len(ids)), "cid": np.tile(ids, len(qids)), "score": block.ravel()}
-                )
+                qmat = _matrix(chunk["qvec"], cosine)
+                for c0 in range(0, len(ids), candidate_block_rows):
+                    cids = ids[c0 : c0 + candidate_block_rows]
+                    block = qmat @ mat[c0 : c0 + candidate_block_rows].T
+                    yield pd.DataFrame(
+                        {"qid": np.repeat(qids, len(cids)), "cid": np.tile(cids, len(qids)), "score": block.ravel()}
+                    )
 
     q = queries.select(F.col(q_id).cast("long").alias("qid"), F.col(q_vec).cast("array<double>").alias("qvec"))
     return q.mapInPandas(score, ALL_SCORES_SCHEMA)
@@ -233,8 +198,6 @@ def broadcast_candidates(candidates: DataFrame, *, cosine: bool = False, c_id: s
     The result can be reused for many query sets, for example every
     micro-batch of a stream scored against fixed item factors.
     """
-    if limit_bytes <= 0:
-        return None
     if _matrix_bytes(*_candidate_shape(candidates, c_vec)) > limit_bytes:
         return None
     return _broadcast_candidates(candidates, c_id, c_vec, cosine)
@@ -306,66 +269,38 @@ def _merge_top_k(local: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _measured_shards(candidates: DataFrame, c_id: str, c_vec: str, limit_bytes: int, max_passes: int):
-    """Candidate hash shards that each fit the broadcast limit, as ``[DataFrame]``, or ``None``.
-
-    Every shard's size is measured (one small aggregate) before anything is
-    broadcast; ``None`` when more than ``max_passes`` shards would be needed
-    or a shard came out too large.
-    """
-    n_shards = _shard_count(*_candidate_shape(candidates, c_vec), limit_bytes)
-    if n_shards > max_passes:
-        return None
-    shard = F.pmod(F.xxhash64(F.col(c_id).cast("long")), F.lit(n_shards)).cast("int")
-    tagged = candidates.withColumn("_shard", shard)
-    sizes = tagged.groupBy("_shard").agg(F.count(F.lit(1)).alias("n"), F.max(F.size(F.col(c_vec))).alias("w")).collect()
-    if any(r.n * (8 * (r.w or 0) + 8) > limit_bytes for r in sizes):
-        return None
-    return [tagged.where(F.col("_shard") == r._shard) for r in sizes]
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
+def _shard_of(id_col: str, shards: int):
+    return F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(shards))
 
-def _shards_beat_blocks(candidates: DataFrame, c_vec: str, k: int, limit_bytes: int, candidate_block_rows: int) -> bool:
-    """Whether broadcast shards shuffle less per query than candidate blocks would.
 
-    Shards shuffle k result rows (about 24 bytes each) per query and shard;
-    blocks ship each query vector once per candidate block.
-    """
+def _count_shards(candidates: DataFrame, c_id: str, c_vec: str, limit_bytes: int) -> int:
+    """The number of hash shards to cut the candidates into so that each is within the limit, as measured."""
     n, width = _candidate_shape(candidates, c_vec)
-    shards = _shard_count(n, width, limit_bytes)
-    blocks = _n_blocks(n, candidate_block_rows)
-    return shards * k * 24 < blocks * (8 * width + 8)
+    most = max(1, limit_bytes // _matrix_bytes(1, width))
+    shards = max(2, math.ceil(2 * n / most))
+    while candidates.groupBy(_shard_of(c_id, shards)).count().agg(F.max("count")).first()[0] > most:
+        if shards > 1000 * n:
+            raise ValueError("rows that repeat one candidate id are larger than the broadcast limit")
+        shards *= 2
+    return shards
 
 
-def _sharded_broadcast_top_k(queries, candidates, k, cosine, exclude_self, exclusions, q_id, q_vec, c_id, c_vec,
-                             query_block_rows, candidate_block_rows, limit_bytes, max_passes):
-    """Top-k in several broadcast passes, one per candidate shard, or ``None`` if that would not fit.
+def _sharded_top_k(queries, candidates, k, exclusions, c_id, c_vec, cosine, limit_bytes, **settings) -> DataFrame:
+    """Top-k in one pass over the queries per candidate shard.
 
-    Shards are hash slices of the candidates; every shard's size is measured
-    before anything is broadcast.  Queries are prepared once and scored in
-    place on each pass; the per-shard lists (k rows per query and shard) are
-    merged by a ranking window.
+    Each pass is stored before the next shard is broadcast, so one shard is
+    alive at a time, and reads only the exclusions of its own shard.
     """
-    shards = _measured_shards(candidates, c_id, c_vec, limit_bytes, max_passes)
-    if shards is None:
-        return None
-    q = _with_exclusion_sets(queries, exclusions, q_id, q_vec)
-    if exclusions is not None:
-        # The per-query sets come from a join; checkpoint so each pass reads them instead of redoing it.
-        q = q.checkpoint(eager=True)
-    local = _union(
-        [
-            _score_against(q, _broadcast_candidates(part, c_id, c_vec, cosine), k, cosine, exclude_self, query_block_rows, candidate_block_rows)
-            for part in shards
-        ]
-    )
-    return _merge_top_k(local, k)
+    spark = candidates.sparkSession
+    shards = _count_shards(candidates, c_id, c_vec, limit_bytes)
+    run = fresh_folder(spark, "top-k")
+    for shard in range(shards):
+        shared = _broadcast_candidates(candidates.where(_shard_of(c_id, shards) == shard), c_id, c_vec, cosine)
+        left_out = None if exclusions is None else exclusions.where(_shard_of("cid", shards) == shard)
+        best = top_k_against_broadcast(queries, shared, k, cosine=cosine, exclusions=left_out, **settings)
+        best.write.parquet(f"{run}/shard={shard}")
+        shared.destroy()
+    return _merge_top_k(spark.read.schema(TOP_K_SCHEMA).parquet(run), k)
 
 
 def top_k(
@@ -383,7 +318,6 @@ def top_k(
     query_block_rows: int = QUERY_BLOCK_ROWS,
     candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
-    max_broadcast_passes: int = MAX_BROADCAST_PASSES,
 ) -> DataFrame:
     """``(qid, cid, rank, score)``: exact top-k candidates per query.
 
@@ -391,36 +325,16 @@ def top_k(
     product; ``exclude_self`` drops the candidate whose id equals the query's
     id; ``exclusions`` is an optional ``(qid, cid)`` table of pairs to leave
     out.  Each query gets min(k, eligible candidates) rows, rank 1..n.
-    ``broadcast_limit_bytes`` bounds each broadcast candidate matrix.  Within
-    it the whole side is broadcast; beyond it the candidates are scored in up
-    to ``max_broadcast_passes`` broadcast shards; beyond that, or with a
-    limit of 0, blocks are co-grouped.
+    ``broadcast_limit_bytes`` bounds each broadcast candidate matrix: within
+    it the whole side is broadcast, beyond it one shard after the other.
     """
+    settings = dict(
+        exclude_self=exclude_self, q_id=q_id, q_vec=q_vec, query_block_rows=query_block_rows, candidate_block_rows=candidate_block_rows
+    )
     shared = broadcast_candidates(candidates, cosine=cosine, c_id=c_id, c_vec=c_vec, limit_bytes=broadcast_limit_bytes)
     if shared is not None:
-        return top_k_against_broadcast(
-            queries, shared, k, cosine=cosine, exclude_self=exclude_self, exclusions=exclusions, q_id=q_id, q_vec=q_vec,
-            query_block_rows=query_block_rows, candidate_block_rows=candidate_block_rows,
-        )
-    if broadcast_limit_bytes > 0 and _shards_beat_blocks(candidates, c_vec, k, broadcast_limit_bytes, candidate_block_rows):
-        sharded = _sharded_broadcast_top_k(
-            queries, candidates, k, cosine, exclude_self, exclusions, q_id, q_vec, c_id, c_vec,
-            query_block_rows, candidate_block_rows, broadcast_limit_bytes, max_broadcast_passes,
-        )
-        if sharded is not None:
-            return sharded
-    q, c, n_q, n_c, nc = _prepare_sides(
-        queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, exclusions
-    )
-
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        block = block_scores(left, right, cosine, exclude_self)
-        if block is None:
-            return best_k_per_row(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0)), k)
-        return best_k_per_row(*block, k)
-
-    local = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(score, TOP_K_SCHEMA)
-    return local if nc == 1 else _merge_top_k(local, k)
+        return top_k_against_broadcast(queries, shared, k, cosine=cosine, exclusions=exclusions, **settings)
+    return _sharded_top_k(queries, candidates, k, exclusions, c_id, c_vec, cosine, broadcast_limit_bytes, **settings)
 
 
 def all_scores(
@@ -435,31 +349,20 @@ def all_scores(
     query_block_rows: int = QUERY_BLOCK_ROWS,
     candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
-    max_broadcast_passes: int = MAX_BROADCAST_PASSES,
 ) -> DataFrame:
     """``(qid, cid, score)`` for every query and candidate: the full score matrix as rows.
 
-    Chooses among the same three plans as ``top_k``; the passes of the
-    sharded plan are simply unioned.
+    Candidates within the limit are broadcast.  Beyond it, queries and
+    candidates are hashed into bounded blocks and each block pair is
+    co-grouped; the copies are few beside the pairs that are output.
     """
-    if broadcast_limit_bytes > 0:
-        n, width = _candidate_shape(candidates, c_vec)
-        if _matrix_bytes(n, width) <= broadcast_limit_bytes:
-            return _broadcast_all_scores(queries, candidates, cosine, q_id, q_vec, c_id, c_vec, query_block_rows)
-        # Every pair is output either way; shards read the queries once per shard, blocks ship
-        # them once per candidate block.
-        few_enough = _shard_count(n, width, broadcast_limit_bytes) <= _n_blocks(n, candidate_block_rows)
-        shards = _measured_shards(candidates, c_id, c_vec, broadcast_limit_bytes, max_broadcast_passes) if few_enough else None
-        if shards is not None:
-            return _union(
-                [_broadcast_all_scores(queries, part, cosine, q_id, q_vec, c_id, c_vec, query_block_rows) for part in shards]
-            )
-    q, c, *_ = _prepare_sides(
-        queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows, None
-    )
+    shared = broadcast_candidates(candidates, cosine=cosine, c_id=c_id, c_vec=c_vec, limit_bytes=broadcast_limit_bytes)
+    if shared is not None:
+        return _broadcast_all_scores(queries, shared, cosine, q_id, q_vec, query_block_rows, candidate_block_rows)
+    q, c = _prepare_sides(queries, candidates, q_id, q_vec, c_id, c_vec, query_block_rows, candidate_block_rows)
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        block = block_scores(left, right, cosine, False)
+        block = block_scores(left, right, cosine)
         if block is None:
             return pd.DataFrame({"qid": [], "cid": [], "score": []}).astype(
                 {"qid": "int64", "cid": "int64", "score": "float64"}

@@ -13,7 +13,7 @@ return its main result.
 
 from __future__ import annotations
 
-import logging
+import sys
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,8 +25,6 @@ from tastemap.sources import rating_lines, sinks
 from tastemap.sources.tables import read_table, scan_date_range
 from tastemap.workspace import fresh_folder
 
-log = logging.getLogger(__name__)
-
 
 @dataclass
 class JobResult:
@@ -39,9 +37,12 @@ class JobResult:
         return stage_row_counts(self.tables)
 
     def report(self) -> "JobResult":
-        """Log the row count of every stored table (one small row per table) and return self."""
+        """Print the row count of every stored table, and of each kind of line that was loaded; return self."""
         for row in self.row_counts().collect():
-            log.info("stored %s: %d rows", row.stage, row.n_rows)
+            print(f"stored {row.stage}: {row.n_rows} rows", file=sys.stderr)
+        if "line_counts" in self.tables:
+            for row in self.tables["line_counts"].orderBy("kind").collect():
+                print(f"read {row.n_lines} {row.kind} lines", file=sys.stderr)
         return self
 
 
@@ -113,10 +114,12 @@ def encoded_coview_ratings_job(weblog: DataFrame, out: str, begin: str, end: str
 def load_rating_shards_job(lines: DataFrame, out: str) -> JobResult:
     """Typed ratings of every valid shard line, replacing an earlier load; bad lines set aside.
 
-    Lines are read and classified once; the loaded, quarantine and count
-    tables are all written from that one persisted pass.
+    Lines are read and classified once and stored by kind; the loaded,
+    quarantine and count tables are all written from that table.
     """
-    classified = rating_lines.classify_lines(lines).persist()
+    classified = rating_lines.classify_lines(lines)
+    classified.write.mode("overwrite").parquet(f"{out}/lines", partitionBy="kind")
+    classified = lines.sparkSession.read.schema(classified.schema).parquet(f"{out}/lines")
     loaded = sinks.store_table(rating_lines.typed_data_lines(classified), f"{out}/ratings")
     bad = sinks.store_table(
         classified.where(F.col("kind") == "malformed").select("shard", "line_no", "line"), f"{out}/quarantine"
@@ -124,7 +127,6 @@ def load_rating_shards_job(lines: DataFrame, out: str) -> JobResult:
     kinds = sinks.store_table(
         classified.groupBy("kind").agg(F.count(F.lit(1)).alias("n_lines")), f"{out}/line_counts"
     )
-    classified.unpersist()
     return JobResult(loaded, {"loaded": loaded, "quarantine": bad, "line_counts": kinds})
 
 
@@ -211,20 +213,11 @@ def view_ratings_stored_twice(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ratings_appended_per_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid rating lines appended to one table, one append per exported shard, repeats kept.
-
-    The typed lines are staged once, partitioned by shard, so each append
-    reads only its own shard's partition.
-    """
-    run = fresh_folder(spark, "appended")
-    staged = f"{run}/by_shard"
-    rating_lines.read_ratings(read_table(spark, tables_dir, "rating_lines")).write.partitionBy("shard").parquet(staged)
-    by_shard = spark.read.parquet(staged)
-    shards = [r[0] for r in by_shard.select("shard").distinct().orderBy("shard").collect()]
-    sinks.append_batches(
-        (by_shard.where(F.col("shard") == s).select("user_id", "item_id", "rating") for s in shards), f"{run}/ratings"
-    )
-    return spark.read.parquet(f"{run}/ratings")
+    """Valid rating lines appended to one table that keeps each exported shard apart, repeats kept."""
+    table = f"{fresh_folder(spark, 'appended')}/ratings"
+    loaded = rating_lines.read_ratings(read_table(spark, tables_dir, "rating_lines"))
+    sinks.append_table(loaded, table, "shard")
+    return spark.read.schema(loaded.schema).parquet(table).select("user_id", "item_id", "rating")
 
 
 def exported_view_ratings_reloaded(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ publishes files only at job commit, and readers look for ``_SUCCESS``.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,15 +28,9 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
+def append_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``, keeping every row, repeats included."""
-    df.write.mode("append").parquet(path)
-
-
-def append_batches(batches: Iterable[DataFrame], path: str) -> None:
-    """Append each batch in turn; nothing is deduplicated (UNION ALL semantics)."""
-    for batch in batches:
-        append_table(batch, path)
+    df.write.mode("append").parquet(path, partitionBy=partition_by)
 
 
 def replace_day_partition(df: DataFrame, path: str, day: str, day_col: str = "day") -> None:
@@ -126,7 +119,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 __all__ = [
-    "append_batches",
     "append_table",
     "export_ratings_csv",
     "read_lines",

@@ -161,6 +161,7 @@ def start_recommendations(
     k: int = 10,
     available_now: bool = True,
     max_files: int = 8,
+    broadcast_limit_bytes: int = scoring.BROADCAST_LIMIT_BYTES,
 ) -> StreamingQuery:
     """Recompute the top-k list of every user whose vector lands, against fixed item factors.
 
@@ -168,23 +169,21 @@ def start_recommendations(
 
     The item side is measured once; within the broadcast limit it is
     broadcast once for the life of the stream, otherwise each micro-batch
-    uses the blocked scorer.
+    broadcasts one shard of it after the other.
     """
     users = _parquet_stream(spark, landing, FACTORS_SCHEMA, max_files).select(
         "*", F.col("_metadata.file_modification_time").alias("_landed"), F.col("_metadata.file_path").alias("_file")
     )
-    shared = scoring.broadcast_candidates(item_factors)
+    shared = scoring.broadcast_candidates(item_factors, limit_bytes=broadcast_limit_bytes)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("id").agg(F.max_by("features", F.struct("_landed", "_file")).alias("features"))
+        arrived = batch.groupBy("id").agg(F.max_by("features", F.struct("_landed", "_file")).alias("features")).persist()
         if shared is not None:
-            recs = scoring.top_k_against_broadcast(arrived, shared, k).select(
-                F.col("qid").alias("user_id"), F.col("cid").alias("item_id"), "rank", "score"
-            )
-            recs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-            return
-        arrived = arrived.persist()
-        scoring.recommend_for_users(arrived, item_factors, k).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+            recs = scoring.top_k_against_broadcast(arrived, shared, k)
+        else:
+            recs = scoring.top_k(arrived, item_factors, k, broadcast_limit_bytes=broadcast_limit_bytes)
+        recs = recs.select(F.col("qid").alias("user_id"), F.col("cid").alias("item_id"), "rank", "score")
+        recs.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         arrived.unpersist()
 
     return _start(users, checkpoint, score, available_now, mode="append")

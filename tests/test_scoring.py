@@ -21,8 +21,8 @@ def _top(df, key, cand, score, n=3):
 
 def test_recommendations_reward_length_and_break_ties_by_id(spark):
     recs = scoring.recommend_for_users(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), 10)
-    blocked = scoring.top_k(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), 10, broadcast_limit_bytes=0)
-    assert sorted(tuple(r) for r in blocked.collect()) == sorted(tuple(r) for r in recs.collect())
+    sharded = scoring.top_k(spark.createDataFrame(USERS, SCHEMA), spark.createDataFrame(ITEMS, SCHEMA), 10, broadcast_limit_bytes=60)
+    assert sorted(tuple(r) for r in sharded.collect()) == sorted(tuple(r) for r in recs.collect())
     assert recs.count() == 10
     top = _top(recs, "user_id", "item_id", "score")
     assert top[1] == [(3, 3.0), (2, 2.0), (1, 1.0)]
@@ -45,7 +45,7 @@ def test_similar_items_without_self_drop_by_id(spark):
     assert _top(near, "item_id", "neighbor_id", "similarity")[2] == [(1, 1.0), (3, 0.6), (4, 0.0)]
 
 
-@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 100, 0])
+@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 100, 50])
 def test_exclusions_remove_rated_items(spark, limit):
     # Repeated and unknown pairs are part of the made-up rated table on purpose.
     rated = spark.createDataFrame([(1, 3), (1, 2), (1, 2), (2, 1), (7, 1), (1, 42)], "user_id long, item_id long")
@@ -82,7 +82,7 @@ def _assert_top_k(got, users, items, k, cosine=False, exclude_self=False):
         assert np.allclose(g["score"].to_numpy(), best, rtol=0, atol=1e-9)
 
 
-@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 700, 0])
+@pytest.mark.parametrize("limit", [scoring.BROADCAST_LIMIT_BYTES, 700])
 @pytest.mark.parametrize("blocks", [(1024, 4096), (7, 5), (3, 1)])
 def test_top_k_does_not_depend_on_block_size(spark, blocks, limit):
     rng = np.random.default_rng(3)
@@ -125,30 +125,28 @@ def test_predictions_are_null_without_a_vector(spark):
     assert (err.n, err.n_unscored, err.rmse) == (1, 1, 1.0)
 
 
-def test_large_candidate_sides_pick_the_cheaper_plan(spark):
+def test_large_candidate_sides_keep_one_broadcast_alive(spark, monkeypatch):
     rng = np.random.default_rng(9)
     users = spark.createDataFrame([(u, rng.normal(size=64).tolist()) for u in range(30)], SCHEMA)
     items = spark.createDataFrame([(i, rng.normal(size=64).tolist()) for i in range(100, 140)], SCHEMA)
-    exact = sorted(tuple(r) for r in scoring.top_k(users, items, 3).collect())
-
-    def same(df):
-        got = sorted(tuple(r) for r in df.collect())
-        return [g[:3] for g in got] == [e[:3] for e in exact] and np.allclose([g[3] for g in got], [e[3] for e in exact], rtol=0, atol=1e-9)
-
-    # Many one-item blocks of wide vectors: a few broadcast shards shuffle far less.
-    sharded = scoring.top_k(users, items, 3, broadcast_limit_bytes=7000, candidate_block_rows=1)
-    plan = sharded._jdf.queryExecution().executedPlan().toString()
-    assert "MapInPandas" in plan and "FlatMapCoGroupsInPandas" not in plan
-    assert same(sharded)
-
-    # One block holds every item and k is 10: co-grouping ships each user once (520 bytes),
-    # less than ten result rows per user from each of six shards.
-    blocked = scoring.top_k(users, items, 10, broadcast_limit_bytes=7000)
-    assert "FlatMapCoGroupsInPandas" in blocked._jdf.queryExecution().executedPlan().toString()
-    whole = sorted(tuple(r) for r in scoring.top_k(users, items, 10).collect())
-    got = sorted(tuple(r) for r in blocked.collect())
-    assert [g[:3] for g in got] == [w[:3] for w in whole]
-
-    # Too many passes needed: the blocked co-group takes over.
-    capped = scoring.top_k(users, items, 3, broadcast_limit_bytes=7000, candidate_block_rows=1, max_broadcast_passes=2)
-    assert "FlatMapCoGroupsInPandas" in capped._jdf.queryExecution().executedPlan().toString()
+    exact = sorted(tuple(r)[:3] for r in scoring.top_k(users, items, 3).collect())
+    alive, seen, make = [], [], scoring._broadcast_candidates
+
+    def counted(*args):
+        shared = make(*args)
+        destroy = shared.destroy
+        shared.destroy = lambda: (alive.remove(1), destroy())
+        alive.append(1)
+        seen.append((len(alive), shared.value[1].nbytes))
+        return shared
+
+    monkeypatch.setattr(scoring, "_broadcast_candidates", counted)
+    assert sorted(tuple(r)[:3] for r in scoring.top_k(users, items, 3, broadcast_limit_bytes=7000).collect()) == exact
+    assert len(seen) > 2 and not alive
+    assert all(n == 1 and size <= 7000 for n, size in seen)
+
+
+def test_rows_of_one_candidate_id_beyond_the_limit_are_refused(spark):
+    items = spark.createDataFrame([(1, [1.0, 2.0])] * 9, SCHEMA)
+    with pytest.raises(ValueError):
+        scoring.top_k(spark.createDataFrame(USERS, SCHEMA), items, 3, broadcast_limit_bytes=50)
