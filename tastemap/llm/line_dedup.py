@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.text_columns import BLANKS, lower_ascii
 from tastemap.llm.corpus import read_documents
+from tastemap.llm.frequent_keys import join_counted
 from tastemap.workspace import fresh_folder
 
 MIN_CHARS = 40
@@ -36,10 +37,10 @@ def lost_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int =
     long_lines.select("doc_id", _key(F.col("line")).alias("key")).write.parquet(folder)
     hashed = spark.read.parquet(folder)
     common = hashed.groupBy("key").agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
-    common = common.where(F.col("documents") >= min_documents).select("key", "keeper")
-    return (
-        hashed.join(common, "key").where("doc_id <> keeper").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    )
+    folder = fresh_folder(spark, "common-lines")
+    common.where(F.col("documents") >= min_documents).write.parquet(folder)
+    found = join_counted(hashed, spark.read.parquet(folder), "key", "documents")
+    return found.where("doc_id <> keeper").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
 
 def drop_common_lines(

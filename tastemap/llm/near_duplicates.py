@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.components import connected_components
 from tastemap.llm.corpus import read_documents
+from tastemap.llm.frequent_keys import join_counted
 from tastemap.llm.text_hashing import mix, shingle_hashes
 from tastemap.workspace import fresh_folder
 
 COORDINATES = 252
 MISSED = 1e-6
+#: Documents of one band that are compared in one task with each other or with as many more.
+TILE = 5_000
 _SETS_SCHEMA = "doc_id long, n_shingles long, content binary, bands array<long>, signature binary"
 _ROWS = 256
 
@@ -132,17 +135,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 def _similar_across_groups(rows: int, percent: int):
     """Pairs of one band that lie in different groups and whose signatures are similar enough.
 
-    A pair is reported by the first band that it shares.
+    Rows are (key, near, far, band, tile, doc_id, group, signature).  Members of tile `near` meet those of tile
+    `far`, or each other if both are the same.  A pair is reported by the first band that it shares.
     """
     share = percent / 100
-    least = COORDINATES * (share - 3 * (share * (1 - share) / COORDINATES) ** 0.5)
+    least = COORDINATES * (share - 5 * (share * (1 - share) / COORDINATES) ** 0.5)
 
     def pairs_of(members: list[tuple]) -> Iterator[pa.RecordBatch]:
-        ids, groups = (np.array([m[k] for m in members], np.int64) for k in (2, 3))
-        band = members[0][1]
-        signature = np.frombuffer(b"".join(m[4] for m in members), np.uint8).reshape(len(members), COORDINATES)
-        for k in range(len(members) - 1):
-            others = k + 1 + np.flatnonzero(groups[k + 1 :] != groups[k])
+        _, near_tile, far_tile, band, *_ = members[0]
+        tiles, ids, groups = (np.array([m[k] for m in members], np.int64) for k in (4, 5, 6))
+        signature = np.frombuffer(b"".join(m[7] for m in members), np.uint8).reshape(len(members), COORDINATES)
+        for k in np.flatnonzero(tiles == near_tile):
+            met = groups != groups[k]
+            if near_tile == far_tile:
+                met[: k + 1] = False
+            else:
+                met &= tiles == far_tile
+            others = np.flatnonzero(met)
             same = signature[others] == signature[k]
             near = np.flatnonzero(same.sum(1) >= least)
             if len(near):
@@ -155,7 +164,7 @@ def _similar_across_groups(rows: int, percent: int):
         members: list[tuple] = []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if members and members[0][0] != row[0]:
+                if members and members[0][:3] != row[:3]:
                     yield from pairs_of(members)
                     members = []
                 members.append(row)
@@ -165,11 +174,25 @@ def _similar_across_groups(rows: int, percent: int):
     return search
 
 
-def _stored_pairs(pairs: DataFrame) -> DataFrame:
-    """The pairs from a stored table, so that they are searched once."""
-    folder = fresh_folder(pairs.sparkSession, "candidate-pairs")
-    pairs.distinct().write.parquet(folder)
-    return pairs.sparkSession.read.schema("a long, b long").parquet(folder)
+def _in_tiles(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Deal the members of each band that spans several groups to pairs of tiles of bounded size.
+
+    `mixed` has the number of members `n` of each such band's key.
+    """
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    dealt = join_counted(members, mixed, "key", "n").withColumn("tiles", tiles)
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return dealt.select(
+        "key", F.least("tile", "other").alias("near"), F.greatest("tile", "other").alias("far"), "band", "tile", "doc_id", "group"
+    )
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows from a stored table, so that they are computed once."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -181,30 +204,33 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     texts = docs.select("doc_id", "text")
 
     full = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = full.groupBy("content").agg(F.min("doc_id").alias("first"))
-    leaders = full.join(classes, "content").where("doc_id = first").dropDuplicates(["doc_id"])
-    folder = fresh_folder(spark, "set-leaders")
-    leaders.select("doc_id", "bands", "signature").write.parquet(folder)
-    leaders = spark.read.schema("doc_id long, bands array<long>, signature binary").parquet(folder)
+    classes = _stored(full.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "set-classes")
+    firsts = classes.select(F.col("first").alias("doc_id"))
+    leaders = full.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "bands", "signature")
+    leaders = _stored(leaders, "set-leaders")
 
     banded = leaders.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    smallest = banded.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a <> z")
-    star = banded.join(smallest, "key").where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
-    groups = connected_components(_confirmed(_stored_pairs(star), texts, width, percent))
+    smallest = banded.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    star = join_counted(banded, _stored(smallest, "band-stars"), "key", "n").where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
+    groups = connected_components(_confirmed(_stored(star.distinct(), "candidate-pairs"), texts, width, percent))
 
     grouped = leaders.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("group", F.coalesce("component", "doc_id"))
-    members = grouped.select("doc_id", "group", F.posexplode("bands").alias("band", "key"))
-    mixed = members.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g <> h").select("key")
-    crossing = members.join(mixed, "key").join(leaders.select("doc_id", "signature"), "doc_id")
-    crossing = crossing.select("key", "band", "doc_id", "group", "signature")
-    crossing = crossing.repartition("key").sortWithinPartitions("key").mapInArrow(_similar_across_groups(rows, percent), "a long, b long")
-    more = _confirmed(_stored_pairs(crossing), texts, width, percent)
+    members = _stored(grouped.select("doc_id", "group", "bands"), "grouped-leaders")
+    members = members.select("doc_id", "group", F.posexplode("bands").alias("band", "key"))
+    mixed = members.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g <> h")
+    tiled = _in_tiles(members, _stored(mixed.select("key", "n"), "mixed-bands"))
+    tiled = tiled.join(leaders.select("doc_id", "signature"), "doc_id")
+    tiled = tiled.select("key", "near", "far", "band", "tile", "doc_id", "group", "signature")
+    tiled = tiled.repartition("key", "near", "far").sortWithinPartitions("key", "near", "far")
+    crossing = tiled.mapInArrow(_similar_across_groups(rows, percent), "a long, b long")
+    more = _confirmed(_stored(crossing.distinct(), "candidate-pairs"), texts, width, percent)
     groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
-    of_class = classes.join(groups, F.col("first") == F.col("id"), "left").select("content", F.coalesce("component", "first").alias("component"))
-    return sets.join(of_class, "content", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
-    )
+    of_class = classes.join(groups, F.col("first") == F.col("id"), "left")
+    of_class = _stored(of_class.select("content", "n", F.coalesce("component", "first").alias("component_id")), "class-groups")
+    grouped = join_counted(full, of_class, "content", "n").select("doc_id", "n_shingles", "component_id")
+    alone = sets.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.unionByName(alone)
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

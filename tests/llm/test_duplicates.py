@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from tastemap.llm import near_duplicates
 from tastemap.llm.decontamination import edits_in_band, find_benchmark_leaks
 from tastemap.llm.near_duplicates import group_near_duplicates, keep_one_of_each_group
 from tastemap.llm.substring_dedup import remove_repeated_passages
@@ -30,8 +31,9 @@ def _shingles(text: str | None, width: int) -> set:
     return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)} or ({tuple(words)} if words else set())
 
 
-@pytest.mark.parametrize("width,percent", [(3, 85), (5, 80)])
-def test_groups_equal_brute_force(documents, width, percent):
+@pytest.mark.parametrize("width,percent,tile", [(3, 85, 5_000), (5, 80, 2)])
+def test_groups_equal_brute_force(documents, monkeypatch, width, percent, tile):
+    monkeypatch.setattr(near_duplicates, "TILE", tile)  # bands of more documents are cut up
     texts = _copies(1) + ODD_TEXTS
     sets, group = [_shingles(t, width) for t in texts], list(range(len(texts)))
     for _ in texts:
