@@ -9,7 +9,7 @@ doc_id.  Then each band's documents are compared with the smallest of them, whic
 most of a group in linear work.  Finally documents that share a band but are still in
 different groups are compared if their signatures allow the required similarity.
 
-The chance to miss a link is below one in a million at the threshold and falls quickly
+The chance to miss a link is about one in a million at the threshold and falls quickly
 above it.  Texts without words are linked with nothing.  Rows that repeat a doc_id are one
 document.  Rows without doc_id are linked with nothing and kept.  All other columns pass through.
 """
@@ -101,14 +101,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     The text of a meets those of its partners in stretches of about a thousand, so a
     document with many partners is spread over many tasks, each holding one set at a time.
     """
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / 1000).cast("int").alias("parts"))
-    texts = texts.where("doc_id IS NOT NULL")
-    lead = parts.join(texts, F.col("a") == F.col("doc_id")).select(
-        "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), "text"
-    )
-    partners = pairs.join(parts, "a").join(texts, F.col("b") == F.col("doc_id")).select(
-        "a", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int").alias("part"), "b", "text"
-    )
+    counts = _stored(pairs.groupBy("a").agg(F.count("*").alias("n")), "partner-counts")
+    parts = F.ceil(F.col("n") / 1000).cast("int")
+    lead = counts.select("a", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.lit(None).cast("long").alias("b"))
+    partners = join_counted(pairs, counts, "a", "n").select("a", F.pmod(F.xxhash64("b"), parts).cast("int").alias("part"), "b")
+    needed = lead.unionByName(partners).withColumn("doc_id", F.coalesce("b", "a"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead_set = None
@@ -128,7 +125,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
                 columns = list(zip(*links)) or [[], []]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
-    together = lead.unionByName(partners).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+    together = needed.join(texts, "doc_id").select("a", "part", "b", "text").repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
     return together.mapInArrow(compare, "a long, b long")
 
 
@@ -195,13 +192,26 @@ def _stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _links_across_groups(leaders: DataFrame, groups: DataFrame, rows: int, percent: int) -> DataFrame:
+    """Candidate pairs between documents that share a band but not a group."""
+    grouped = leaders.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("group", F.coalesce("component", "doc_id"))
+    members = _stored(grouped.select("doc_id", "group", "bands"), "grouped-leaders")
+    members = members.select("doc_id", "group", F.posexplode("bands").alias("band", "key"))
+    mixed = members.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g <> h")
+    tiled = _in_tiles(members, _stored(mixed.select("key", "n"), "mixed-bands"))
+    tiled = tiled.join(leaders.select("doc_id", "signature"), "doc_id")
+    tiled = tiled.select("key", "near", "far", "band", "tile", "doc_id", "group", "signature")
+    tiled = tiled.repartition("key", "near", "far").sortWithinPartitions("key", "near", "far")
+    found = tiled.mapInArrow(_similar_across_groups(rows, percent), "a long, b long")
+    return _stored(found.distinct(), "candidate-pairs")
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest doc_id that links lead to."""
     spark, rows = docs.sparkSession, band_rows(percent)
     folder = fresh_folder(spark, "shingle-sets")
     _shingle_sets(docs, width, rows).write.parquet(folder)
     sets = spark.read.schema(_SETS_SCHEMA).parquet(folder)
-    texts = docs.select("doc_id", "text")
 
     full = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = _stored(full.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "set-classes")
@@ -212,18 +222,12 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     banded = leaders.select("doc_id", F.posexplode("bands").alias("band", "key"))
     smallest = banded.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     star = join_counted(banded, _stored(smallest, "band-stars"), "key", "n").where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
-    groups = connected_components(_confirmed(_stored(star.distinct(), "candidate-pairs"), texts, width, percent))
-
-    grouped = leaders.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("group", F.coalesce("component", "doc_id"))
-    members = _stored(grouped.select("doc_id", "group", "bands"), "grouped-leaders")
-    members = members.select("doc_id", "group", F.posexplode("bands").alias("band", "key"))
-    mixed = members.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g <> h")
-    tiled = _in_tiles(members, _stored(mixed.select("key", "n"), "mixed-bands"))
-    tiled = tiled.join(leaders.select("doc_id", "signature"), "doc_id")
-    tiled = tiled.select("key", "near", "far", "band", "tile", "doc_id", "group", "signature")
-    tiled = tiled.repartition("key", "near", "far").sortWithinPartitions("key", "near", "far")
-    crossing = tiled.mapInArrow(_similar_across_groups(rows, percent), "a long, b long")
-    more = _confirmed(_stored(crossing.distinct(), "candidate-pairs"), texts, width, percent)
+    star = _stored(star.distinct(), "candidate-pairs")
+    # Every later pair shares a band too, so the texts of these pairs are all that is compared.
+    paired = star.select(F.col("a").alias("doc_id")).unionByName(star.select(F.col("b").alias("doc_id"))).distinct()
+    texts = _stored(docs.select("doc_id", "text").join(paired.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
+    groups = connected_components(_confirmed(star, texts, width, percent))
+    more = _confirmed(_links_across_groups(leaders, groups, rows, percent), texts, width, percent)
     groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     of_class = classes.join(groups, F.col("first") == F.col("id"), "left")
