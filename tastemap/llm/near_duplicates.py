@@ -132,8 +132,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 def _similar_across_groups(rows: int, percent: int):
     """Pairs of one band that lie in different groups and whose signatures are similar enough.
 
-    Rows are (key, near, far, band, tile, doc_id, group, signature).  Members of tile `near` meet those of tile
-    `far`, or each other if both are the same.  A pair is reported by the first band that it shares.
+    Rows are (key, near, far, band, tile, doc_id, group, signature, bands).  Members of tile `near` meet those of tile
+    `far`, or each other if both are the same.  A pair is reported by the first band that it shares, as told by
+    the band keys: signatures keep 8 bits per coordinate and may agree in bands where the documents never meet.
     """
     share = percent / 100
     least = COORDINATES * (share - 5 * (share * (1 - share) / COORDINATES) ** 0.5)
@@ -142,6 +143,7 @@ def _similar_across_groups(rows: int, percent: int):
         _, near_tile, far_tile, band, *_ = members[0]
         tiles, ids, groups = (np.array([m[k] for m in members], np.int64) for k in (4, 5, 6))
         signature = np.frombuffer(b"".join(m[7] for m in members), np.uint8).reshape(len(members), COORDINATES)
+        keys = np.frombuffer(b"".join(m[8] for m in members), np.int64).reshape(len(members), COORDINATES // rows)
         for k in np.flatnonzero(tiles == near_tile):
             met = groups != groups[k]
             if near_tile == far_tile:
@@ -149,18 +151,17 @@ def _similar_across_groups(rows: int, percent: int):
             else:
                 met &= tiles == far_tile
             others = np.flatnonzero(met)
-            same = signature[others] == signature[k]
-            near = np.flatnonzero(same.sum(1) >= least)
+            near = others[(signature[others] == signature[k]).sum(1) >= least]
             if len(near):
-                whole = same[near, : COORDINATES // rows * rows].reshape(len(near), -1, rows).all(2)
-                near = others[near[whole.argmax(1) == band]]
+                near = near[(keys[near] == keys[k]).argmax(1) == band]
                 a, b = np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])
                 yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members: list[tuple] = []
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            keys = batch.column(8).flatten().to_numpy().reshape(batch.num_rows, COORDINATES // rows)
+            for row in zip(*(c.to_pylist() for c in batch.columns[:8]), (k.tobytes() for k in keys)):
                 if members and members[0][:3] != row[:3]:
                     yield from pairs_of(members)
                     members = []
@@ -199,8 +200,8 @@ def _links_across_groups(leaders: DataFrame, groups: DataFrame, rows: int, perce
     members = members.select("doc_id", "group", F.posexplode("bands").alias("band", "key"))
     mixed = members.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g <> h")
     tiled = _in_tiles(members, _stored(mixed.select("key", "n"), "mixed-bands"))
-    tiled = tiled.join(leaders.select("doc_id", "signature"), "doc_id")
-    tiled = tiled.select("key", "near", "far", "band", "tile", "doc_id", "group", "signature")
+    tiled = tiled.join(leaders.select("doc_id", "signature", "bands"), "doc_id")
+    tiled = tiled.select("key", "near", "far", "band", "tile", "doc_id", "group", "signature", "bands")
     tiled = tiled.repartition("key", "near", "far").sortWithinPartitions("key", "near", "far")
     found = tiled.mapInArrow(_similar_across_groups(rows, percent), "a long, b long")
     return _stored(found.distinct(), "candidate-pairs")

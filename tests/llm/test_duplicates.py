@@ -45,6 +45,19 @@ def test_groups_equal_brute_force(documents, monkeypatch, width, percent, tile):
     assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_pairs_are_found_in_the_band_where_they_meet(spark):
+    rows = near_duplicates.band_rows(85)
+    count = near_duplicates.COORDINATES // rows
+    # The stored bytes agree everywhere, but only the keys of bands 3 and 5 do.
+    first = list(range(count))
+    second = [k if k in (3, 5) else k + 1000 for k in first]
+    signature = bytearray(near_duplicates.COORDINATES)
+    leaders = spark.createDataFrame([(1, first, signature), (2, second, signature)], "doc_id long, bands array<long>, signature binary")
+    groups = spark.createDataFrame([], "id long, component long")
+    found = near_duplicates._links_across_groups(leaders, groups, rows, 85).collect()
+    assert [tuple(r) for r in found] == [(1, 2)]
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents(["a b c d e f g h"] * 3 + ["another text of a few words", None, ""])
     kept = keep_one_of_each_group(docs)
