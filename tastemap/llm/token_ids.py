@@ -45,14 +45,17 @@ class WordEncoder:
         """Encode new words and remember the short ones; returns the long ones.
 
         The tokenizer ignores case and splits letters from punctuation, so a word before a
-        full stop or comma, or in capitals, takes the ids of the plain word.
+        full stop or comma, or in capitals, takes the ids of the plain word.  Only words that end
+        in an ASCII letter are taken apart: normalising others may leave a combining mark at
+        the end, which the tokenizer joins with the punctuation.
         """
         parts = {}
         for word in words:
             if word in self._earlier:
                 self._known[word] = self._earlier[word]
                 continue
-            stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
+            apart = word[-1:] in (".", ",") and word[:-1].isalpha() and word[-2].isascii()
+            stem, end = (word[:-1], word[-1]) if apart else (word, "")
             parts[word] = (stem.lower() if stem.isascii() else stem, end)
         stems = [s for s in {s for part in parts.values() for s in part} if s not in self._known]
         # Lower-case ASCII letters need no normalising or splitting, so they go straight to the model.

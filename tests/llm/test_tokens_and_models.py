@@ -28,6 +28,12 @@ def test_encoder_equals_the_tokenizer():
     assert [encode(t or "").tolist() for t in TEXTS] == _direct_ids(TEXTS)
 
 
+def test_marks_left_by_normalising_join_the_punctuation():
+    texts = ["TAR\u0130H\u0130. \u0130, x", "\u0915\u0958. \u09a1\u09dc, end.", "\u00e9t\u00e9. caf\u00e9, \u00c9T\u00c9s."]
+    encode = encoder(default_tokenizer())
+    assert [encode(t).tolist() for t in texts] == _direct_ids(texts)
+
+
 def test_pieces_cover_every_token_once(documents):
     rows = pack_documents(documents(TEXTS * 3), default_tokenizer(), end_id=2, size=256, open_sequences=4).collect()
     sequences, found = {}, {}
