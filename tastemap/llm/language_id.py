@@ -6,8 +6,9 @@ byte escapes to the next shorter context.  The counts are then frozen, so the ex
 code length of a text under each language is a sum of table entries, and the
 language with the shortest code wins.
 
-The trees are fitted on a bounded sample: about `training_bytes` of text per language,
-chosen by a hash of the text.  A null text, or one without a letter, is `und` with
+The trees are fitted on a bounded sample: distinct pieces of text in the order of their
+hashes, until each language has `training_bytes`.  So every labelled language is learned,
+however few, long or often copied its texts are.  A null text, or one without a letter, is `und` with
 score 0, and so is every text if nothing could be learned.  Repeated rows are judged
 one by one.  Columns other than doc_id and text are ignored in prediction.
 """
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.corpus import read_documents
@@ -31,6 +32,10 @@ SYMBOLS = 95
 #: Full-length contexts seen less often are left to the shorter ones.
 LEAST_SEEN = 4
 _BLOCK = 1 << 20
+#: Longer texts are sampled in pieces of so many characters.
+PIECE = 10_000
+#: Hashes are cut to so many leading bits when the bytes of a language are counted.
+_HASH_BITS = 12
 
 
 @dataclass
@@ -77,14 +82,28 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch([pa.array([lang] * len(runs)), pa.array(runs), pa.array(counts)], names=["lang", "run", "n"])
 
 
+def training_sample(labelled: DataFrame, training_bytes: int) -> DataFrame:
+    """(lang, text): distinct pieces of each language by ascending hash until the bytes are filled, at least one."""
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    pieces = F.when(F.char_length("text") > PIECE, cut).otherwise(F.array("text"))
+    known = labelled.where("lang IS NOT NULL AND length(text) > 0").select("lang", F.explode(pieces).alias("text"))
+    known = known.withColumn("hash", F.xxhash64("text")).withColumn("range", F.shiftright("hash", 64 - _HASH_BITS))
+
+    def before(order: str, size: Column | str) -> Column:
+        earlier = Window.partitionBy("lang").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(size).over(earlier), F.lit(0))
+
+    # First the ranges of hashes that fill the budget, then the exact pieces among their few texts.
+    distinct = known.groupBy("lang", "range", "hash").agg(F.max(F.octet_length("text")).alias("b"))
+    ranges = distinct.groupBy("lang", "range").agg(F.sum("b").alias("b")).withColumn("before", before("range", "b"))
+    last = ranges.where(F.col("before") < training_bytes).groupBy("lang").agg(F.max("range").alias("last"))
+    near = known.join(F.broadcast(last), "lang").where("range <= last").dropDuplicates(["lang", "hash"])
+    return near.withColumn("before", before("hash", F.octet_length("text"))).where(F.col("before") < training_bytes).select("lang", "text")
+
+
 def fit_context_trees(labelled: DataFrame, training_bytes: int = TRAINING_BYTES) -> ContextTrees | None:
     """Fit one tree per value of `lang` on a sample of `text`; None if there is nothing to learn from."""
-    known = labelled.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
-    sizes = {r["lang"]: r["b"] for r in known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("b")).collect()}
-    if not sizes:
-        return None
-    share = F.create_map(*[F.lit(x) for lang, b in sizes.items() for x in (lang, int(1e6 * min(1.0, training_bytes / b)))])
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    sample = training_sample(labelled, training_bytes)
     counted = sample.mapInArrow(_count_contexts, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
     found = counted.toPandas()  # bounded by the sample
     if found.empty:

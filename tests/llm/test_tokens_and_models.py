@@ -77,6 +77,13 @@ def test_held_out_languages(spark, data_root):
     assert sum(r["lang_pred"] == truth[r["doc_id"]] for r in judged) >= 0.95 * len(judged) > 0
 
 
+def test_languages_of_few_texts_are_learned(spark):
+    copied = [("copied", f"text {k} " * 100) for k in range(10)] * 50
+    rows = copied + [("long", " ".join(map(str, range(50_000))))] + [("plain", f"words of text {k}") for k in range(500)]
+    trees = fit_context_trees(spark.createDataFrame(rows, "lang string, text string"), training_bytes=1_000)
+    assert trees.languages == ["copied", "long", "plain"]
+
+
 def test_unreadable_texts_have_no_language(documents):
     docs = documents(["some English text", "more of the same", *ODD_TEXTS, "123 !"])
     got = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, fit_context_trees(docs)).collect()}
