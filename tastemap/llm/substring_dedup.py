@@ -12,6 +12,9 @@ doc_id.  Strings are judged on the input, and matches never cross documents.
    Blocks of bounded size take the place of external files, and segments are short, so
    the number of rounds is fixed.  Neighbouring suffixes with a common prefix of
    50 bytes show which strings repeat.
+3. Where very many segments differ around one anchor, as at the edges of a passage that
+   a large share of all documents hold, their 50-byte strings are grouped by Spark
+   instead, so that no task gets all segments of such an anchor.
 
 A null or empty text has no bytes.  Rows that repeat a doc_id must repeat its text, and
 are cleaned alike.  Rows without doc_id count as no document and stay whole.  Columns
@@ -28,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.corpus import read_documents
+from tastemap.llm.frequent_keys import join_counted
 from tastemap.llm.text_hashing import RangeHasher
 from tastemap.workspace import fresh_folder
 
@@ -37,6 +41,8 @@ _REACH = LENGTH - ANCHOR + 1  # anchor positions in a window, so also the most w
 _SLICE = 1 << 20
 _PLACE = 21
 _BLOCK_BYTES = 4 << 20
+#: An anchor with more differing segments is not searched in one block.
+MOST_SEGMENTS = 50_000
 #: A place is packed as start * 128 + number of windows.
 _WIDTH = 128
 _FIELDS = (("anchor", np.uint32), ("content", np.uint64), ("doc_id", np.int64), ("place", np.int64))
@@ -233,6 +239,34 @@ def _drop_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows from a stored table, so that they are computed once."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _cut(texts: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """The segments at the keyed places."""
+    wanted = keyed.groupBy("doc_id").agg(F.collect_list(F.struct("place", "key")).alias("wanted"))
+    return texts.join(wanted.hint("shuffle_hash"), "doc_id", how).mapInArrow(
+        _cut_segments, "key long, doc_id long, start long, segment binary"
+    )
+
+
+def _search_crowded(texts: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Places of the repeated strings among segments of anchors that have too many for one block."""
+    cut = _stored(_cut(texts, keyed, "inner"), "crowded-segments")
+    offsets = F.sequence(F.lit(0), F.octet_length("segment") - LENGTH)
+    windows = cut.select("doc_id", "start", "segment", F.explode(offsets).alias("offset"))
+    windows = windows.select(
+        "doc_id", (F.col("start") + F.col("offset")).alias("start"), F.substring("segment", F.col("offset") + 1, LENGTH).alias("window")
+    )
+    least = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
+    found = join_counted(windows, _stored(least, "repeated-windows"), "window", "n").where("doc_id > least")
+    return found.select("doc_id", (F.col("start") * _WIDTH + 1).alias("place"))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept): `kept` holds the bytes that stay."""
     spark = docs.sparkSession
@@ -244,11 +278,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     compared = spark.read.schema("doc_id long, place long, key long").parquet(folder)
 
     # Both joins read the same shuffled texts.
-    wanted = compared.where("key IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("place", "key")).alias("wanted"))
-    cut = texts.join(wanted.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
-        _cut_segments, "key long, doc_id long, start long, segment binary"
-    )
+    keyed = compared.where("key IS NOT NULL")
+    crowded = _stored(keyed.groupBy("key").count().where(F.col("count") > MOST_SEGMENTS).select("key"), "crowded-anchors")
+    any_crowded = bool(crowded.head(1))
+    usual = keyed.join(F.broadcast(crowded), "key", "left_anti") if any_crowded else keyed
+    cut = _cut(texts, usual, "left")
     found = cut.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(_search_segments, "doc_id long, place long")
+    if any_crowded:
+        found = found.unionByName(_search_crowded(texts, keyed.join(F.broadcast(crowded), "key", "left_semi")))
     places = compared.where("key IS NULL").select("doc_id", "place").unionByName(found)
     places = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     return texts.join(places.hint("shuffle_hash"), "doc_id", "left").mapInArrow(

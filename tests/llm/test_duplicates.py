@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tastemap.llm import near_duplicates
+from tastemap.llm import near_duplicates, substring_dedup
 from tastemap.llm.decontamination import edits_in_band, find_benchmark_leaks
 from tastemap.llm.near_duplicates import group_near_duplicates, keep_one_of_each_group
 from tastemap.llm.substring_dedup import remove_repeated_passages
@@ -65,7 +65,9 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 5]
 
 
-def test_passages_equal_brute_force(documents):
+@pytest.mark.parametrize("most_segments", [50_000, 1])
+def test_passages_equal_brute_force(documents, monkeypatch, most_segments):
+    monkeypatch.setattr(substring_dedup, "MOST_SEGMENTS", most_segments)  # anchors with more are not searched in one block
     texts = _copies(2) + ODD_TEXTS + ["z" * 200, "é" * 60, "é" * 60]
     first: dict[bytes, int] = {}
     data = [(t or "").encode() for t in texts]
