@@ -1,4 +1,7 @@
-"""Find licence statements with ordered signature rules.
+"""Find licence statements and licence texts with ordered signature rules.
+
+Some rules know the telling sentences of the licences themselves, so a licence text is
+found without its title.  The others know the names of licences and the words around them.
 
 A text is reduced to its lower-case words.  A keyword gate picks the few documents
 that can hold a statement; there every rule whose keyword occurs is matched.  Rules
@@ -13,6 +16,7 @@ one by one; all columns other than doc_id and text are ignored.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +39,8 @@ LICENSES = [
     ("gfdl-1.3", "free documentation", "gnu free documentation license(?: version| v)? 1 3"),
     ("apache-1.1", "apache", "apache(?: software)? license(?: version| v)? 1 1"),
     ("apache-2.0", "apache", "apache(?: software)? license(?: version| v)? 2(?: 0)?"),
-    ("mit", "mit", "(?:mit|expat) license"),
+    ("mit", "mit", "mit license"),
+    ("mit", "expat", "expat license"),
     ("bsd-2-clause", "bsd", "(?:2 clause|simplified|freebsd) bsd license|bsd 2 clause(?: license)?"),
     ("bsd-3-clause", "bsd", "(?:3 clause|new|revised|modified) bsd license|bsd 3 clause(?: license)?"),
     ("bsd-4-clause", "bsd", "(?:4 clause|original) bsd license|bsd 4 clause(?: license)?"),
@@ -78,15 +83,82 @@ FORMS = [
     (0.8, "(?:{name})"),
 ]
 
+_BSD = "redistributions? and use in source and binary forms(?: with or without modification)?(?: (?:are|is) permitted)?"
+_GAP = "(?: [^ ]+){0,160}?"
+_NAMES = "(?:neither the names? of|the names? of (?:the|its) (?:author|contributors?) may not be used to endorse)"
+_FSF = "general public license as published by the free software foundation(?: either)?(?: version)?"
+
+#: Telling sentences of licence texts, the fullest first: licence id, a phrase that each match holds, and the pattern.
+#: A text without a pattern is searched as it is.
+SENTENCES = [
+    ("bsd-4-clause", "all advertising materials mentioning", _BSD + _GAP + " all advertising materials mentioning features or use of this software(?:" + _GAP + " " + _NAMES + ")?"),
+    ("bsd-3-clause", "source and binary forms", _BSD + _GAP + " " + _NAMES),
+    ("bsd-2-clause", "source and binary forms", _BSD),
+    ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge(?: to any person obtaining a copy of this software(?: and associated documentation files)?+)?+(?! to any person| the software to deal with)"),
+    ("mit", "to deal in the software without restriction", None),
+    ("ncsa", "to deal with the software without restriction", None),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software", None),
+    ("ofl-1.1", "permission is hereby granted free of charge to any person obtaining a copy of the font software", None),
+    ("ofl-1.1", "neither the font software nor any of its individual components", None),
+    ("isc", "with or without fee is hereby granted provided that", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "with or without fee is hereby granted the software", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software"),
+    ("postgresql", "without fee and without a written agreement is hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications", None),
+    ("zlib", "altered source versions must be plainly marked as such", None),
+    ("apache-2.0", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable", None),
+    ("apache-2.0", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", None),
+    ("apache-1.1", "this product includes software developed by the apache software foundation", "(?:" + _BSD + _GAP + " )?this product includes software developed by the apache software foundation"),
+    ("gpl-1.0", "general public license as published by", "gnu " + _FSF + " 1"),
+    ("gpl-2.0", "general public license as published by", "gnu " + _FSF + " 2"),
+    ("gpl-3.0", "general public license as published by", "gnu " + _FSF + " 3"),
+    ("lgpl-2.0", "library general public license as published by", "gnu library " + _FSF + " 2"),
+    ("lgpl-2.1", "lesser general public license as published by", "gnu lesser " + _FSF + " 2 1"),
+    ("lgpl-3.0", "lesser general public license as published by", "gnu lesser " + _FSF + " 3"),
+    ("agpl-3.0", "affero general public license as published by", "gnu affero " + _FSF + " 3"),
+    ("gpl-2.0", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license is intended to guarantee your freedom to share and change free software", None),
+    ("gpl-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works", None),
+    ("agpl-3.0", "the gnu affero general public license is a free copyleft license for software and other kinds of works", None),
+    ("lgpl-2.0", "this license the library general public license applies to some specially designated", None),
+    ("lgpl-2.1", "this license the lesser general public license applies to some specially designated", None),
+    ("lgpl-3.0", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3", None),
+    ("gfdl-1.3", "the purpose of this license is to make a manual textbook or other functional and useful document free", None),
+    ("mpl-1.1", "the initial developer hereby grants you a world wide royalty free non exclusive license", None),
+    ("mpl-2.0", "if a copy of the mpl was not distributed with this file", None),
+    ("mpl-2.0", "covered software is provided under this license on an as is basis", None),
+    ("epl-2.0", "secondary license means either the gnu general public license version 2 0 or any later versions", None),
+    ("cddl-1.0", "covered software means a the original software or b modifications", None),
+    ("eupl-1.2", "this european union public licence the eupl applies to the work", None),
+    ("artistic-1.0", "the copyright holder maintains some semblance of artistic control over the development of the package", None),
+    ("artistic-2.0", "the copyright holder maintains some artistic control over the development of that package", None),
+    ("unlicense", "this is free and unencumbered software released into the public domain", None),
+    ("wtfpl", "do what the fuck you want to", None),
+    ("python-2.0", "psf hereby grants licensee a nonexclusive royalty free world wide license", None),
+    ("php-3.01", "this product includes php software freely available from", "(?:" + _BSD + _GAP + " )?this product includes php software freely available from"),
+    ("odbl-1.0", "open database license odbl is a license agreement intended to allow users to freely share modify and use this database", None),
+    ("cc0-1.0", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives", None),
+    ("cc-by-3.0", "creative commons attribution 3 0", None),
+    ("cc-by-4.0", "creative commons attribution 4 0", None),
+    ("cc-by-sa-3.0", "creative commons attribution share", "creative commons attribution share ?alike 3 0"),
+    ("cc-by-sa-4.0", "creative commons attribution share", "creative commons attribution share ?alike 4 0"),
+    ("cc-by-nc-3.0", "creative commons attribution non", "creative commons attribution non ?commercial 3 0"),
+    ("cc-by-nc-4.0", "creative commons attribution non", "creative commons attribution non ?commercial 4 0"),
+    ("cc-by-nd-4.0", "creative commons attribution no", "creative commons attribution no ?deriv(?:ative)?s 4 0"),
+    ("cc-by-nc-sa-4.0", "creative commons attribution non", "creative commons attribution non ?commercial share ?alike 4 0"),
+    ("cc-by-nc-nd-4.0", "creative commons attribution non", "creative commons attribution non ?commercial no ?deriv(?:ative)?s 4 0"),
+]
+
+#: Word parts that lead to many rules, so that few searches decide whether a text is scanned.
+_SHARED_PARTS = ("licen", "software", "permission", "copyright", "binary forms", "creative commons")
 _WORD = "[0-9a-z\\x{80}-\\x{10FFFF}]+"
 _ANY_CASE_WORD = "[0-9A-Za-z\\x{80}-\\x{10FFFF}]+"
-_GATE = "(?i)licen[cs]|spdx|wtfpl|cc0|cc[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+by"
 _SPANS = "array<struct<start:int,end:int,rank:int,label:string,confidence:double>>"
 
 
 def signature_rules() -> list[tuple[int, str, str, float, str]]:
     """Every rule in order: (rank, label, keyword, confidence, pattern over a text of single-spaced words)."""
-    rules = []
+    rules = [
+        (rank, label, phrase, 1.0, f"(?<= ){pattern or phrase}(?= )") for rank, (label, phrase, pattern) in enumerate(SENTENCES)
+    ]
     for confidence, form in FORMS:
         for label, keyword, name in LICENSES:
             words = label.replace("-", " ").replace(".", " ")
@@ -96,6 +168,22 @@ def signature_rules() -> list[tuple[int, str, str, float, str]]:
     return rules
 
 
+def _always_says_license(name: str) -> bool:
+    """Whether each form of a name holds "licen" outside its optional parts."""
+    while (shorter := re.sub(r"\(\?:[^()]*\)\?", "", name)) != name:
+        name = shorter
+    return all("licen" in form for form in re.sub(r"\(\?:[^()]*\)", "", name).split("|"))
+
+
+def scan_gate() -> str:
+    """A pattern that occurs in every text in which some rule can match."""
+    phrases = ["spdx", *PHRASES, *[phrase for _, phrase, _ in SENTENCES]]
+    phrases += ["licen" if _always_says_license(name) else keyword for _, keyword, name in LICENSES]
+    parts = {next((part for part in _SHARED_PARTS if part in phrase), phrase) for phrase in phrases}
+    needed = sorted(p for p in parts if not any(q != p and q in p for q in parts))
+    return "(?i)" + "|".join(needed).replace(" ", "[^0-9A-Za-z\\x{80}-\\x{10FFFF}]+")
+
+
 def _detections(words: Column) -> Column:
     """All rule matches in a text of single-spaced words, in order of their place."""
     names = ("rank", "label", "keyword", "confidence", "pattern")
@@ -136,7 +224,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.select(
         "doc_id", F.regexp_count("text", F.lit(_ANY_CASE_WORD)).cast("long").alias("n_words"),
-        F.when(F.col("text").rlike(_GATE), F.concat(
+        F.when(F.col("text").rlike(scan_gate()), F.concat(
             F.lit(" "), F.array_join(F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(_WORD), F.lit(0)), " "), F.lit(" ")
         )).alias("words"),
     )

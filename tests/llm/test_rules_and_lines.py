@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tastemap.llm.license_scan import scan_licenses, signature_rules
+from tastemap.llm.license_scan import SENTENCES, scan_licenses, signature_rules
 from tastemap.llm.line_dedup import drop_common_lines
 from tastemap.llm.quality_rules import POLICIES, ablations, keep_documents, rule_ledger
 from tests.llm.conftest import ODD_TEXTS
@@ -69,6 +69,22 @@ def test_licences_by_rule_and_by_mention(documents):
     assert all(got[i]["n_mentions"] == 0 and not got[i]["detections"] for i in range(2, len(texts)))
 
 
+def test_licence_texts_are_found_without_their_titles(documents):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    advertising = "All advertising materials mentioning features or use of this software must display this. "
+    names = "Neither the name of the holder nor the names of its contributors may be used."
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+    texts = {
+        "Released under BSD-3-Clause.": "bsd-3-clause", "The Expat License": "mit", bsd: "bsd-2-clause", bsd + names: "bsd-3-clause",
+        bsd + advertising + names: "bsd-4-clause", "Permission is hereby granted, free of charge": "mit", mit + '"Software"), to deal': "mit",
+        mit + '"Software"), to deal with the Software without restriction': "ncsa",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that": "isc",
+    }
+    texts |= {sentence: label for label, sentence, pattern in SENTENCES if pattern is None}
+    got = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in scan_licenses(documents(list(texts))).collect()}
+    assert {t: got[i] for i, t in enumerate(texts) if got[i] != {texts[t]}} == {}
+
+
 def test_empty_tables(documents):
     empty = documents(["x"]).where("false")
     for result in (rule_ledger(empty), keep_documents(empty), drop_common_lines(empty), scan_licenses(empty)):
