@@ -2,12 +2,12 @@
 
 Texts are compared in lower case with single spaces.  An item of m bytes with at
 most k edits shares at least m + 1 - q - k*q of its q-grams with the place it was
-copied to, all on diagonals that differ by at most k.  So shared q-grams are counted in
+copied to, all on diagonals that differ by at most k.  The k edits leave a run of at least
+(m - k) / (k + 1) bytes whole, so short items use q-grams of that length.  Shared q-grams are counted in
 overlapping bands of diagonals, and only bands that meet the bound are aligned.
 
 The items are searched in blocks of bounded size, each block against all documents,
-without any shuffle.  Null and empty texts hold nothing; items shorter than a q-gram
-are not searched.  Repeated documents are reported again, and repeated items too.
+without any shuffle.  Null and empty texts hold nothing, and empty items are not searched.  Repeated documents are reported again, and repeated items too.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.corpus import read_benchmark, read_documents
 
+#: The length of q-grams, except for items that are too short for it.
 Q = 11
 EDIT_SHARE = 0.08
 BLOCK_BYTES = 16 << 20
@@ -34,11 +35,19 @@ def normalise(text: str | None) -> bytes:
     return b" ".join((text or "").encode().lower().split())
 
 
-def qgram_hashes(data: np.ndarray) -> np.ndarray:
-    """The hash of the q-gram at each position, from the two machine words that cover it."""
-    n = len(data) - Q + 1
-    words = np.ndarray((n + Q - 8,), "<u8", np.ascontiguousarray(data), strides=(1,))
-    return words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[Q - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
+def qgram_length(size: int, edits: int) -> int:
+    """The longest q-gram, up to Q, of which one survives any such number of edits to an item."""
+    return max(1, min(Q, -(-(size - edits) // (edits + 1))))
+
+
+def qgram_hashes(data: np.ndarray, q: int = Q) -> np.ndarray:
+    """The hash of the q-gram at each position, from the one or two machine words that cover it."""
+    n = len(data) - q + 1
+    if q < 8:
+        words = np.ndarray((n,), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+        return (words & np.uint64((1 << 8 * q) - 1)) * np.uint64(0x9E3779B97F4A7C15)
+    words = np.ndarray((n + q - 8,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    return words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[q - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def edits_in_band(item: np.ndarray, region: np.ndarray, diagonals: int, limit: int) -> tuple[int, int]:
@@ -61,14 +70,15 @@ def edits_in_band(item: np.ndarray, region: np.ndarray, diagonals: int, limit: i
 
 
 class ItemIndex:
-    """The q-grams of a block of items, with the places where each occurs."""
+    """The q-grams of items that share a q-gram length, with the places where each occurs."""
 
-    def __init__(self, items: list[tuple[int, bytes]], edit_share: float):
-        self.items = [(i, np.frombuffer(t, np.uint8)) for i, t in items if len(t) >= Q]
+    def __init__(self, items: list[tuple[int, bytes]], edit_share: float, q: int = Q):
+        self.q = q
+        self.items = [(i, np.frombuffer(t, np.uint8)) for i, t in items]
         self.lengths = np.array([len(t) for _, t in self.items], np.int64)
         self.edits = (self.lengths * edit_share).astype(np.int64)
-        self.needed = np.maximum(1, self.lengths + 1 - Q - self.edits * Q)
-        grams = [qgram_hashes(t) for _, t in self.items]
+        self.needed = np.maximum(1, self.lengths + 1 - q - self.edits * q)
+        grams = [qgram_hashes(t, q) for _, t in self.items]
         places = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, np.int64)
         owners = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         hashes = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
@@ -82,8 +92,8 @@ class ItemIndex:
         """(item, edits, start) for each item found in a text, at its best place."""
         data = np.frombuffer(text, np.uint8)
         positions, entries = [], []
-        for a in range(0, max(0, len(data) - Q + 1), _SLICE):
-            hashes = qgram_hashes(data[a : a + _SLICE + Q - 1])
+        for a in range(0, max(0, len(data) - self.q + 1), _SLICE):
+            hashes = qgram_hashes(data[a : a + _SLICE + self.q - 1], self.q)
             at = np.flatnonzero(self.present[hashes >> np.uint64(64 - _BITS)])
             entry = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
             same = self.hashes[entry] == hashes[at]
@@ -120,6 +130,15 @@ class ItemIndex:
             yield self.items[o][0], found, start
 
 
+def item_indexes(items: list[tuple[int, bytes]], edit_share: float) -> list[ItemIndex]:
+    """One index for each q-gram length that the items need."""
+    by_length: dict[int, list[tuple[int, bytes]]] = {}
+    for item_id, text in items:
+        if text:
+            by_length.setdefault(qgram_length(len(text), int(len(text) * edit_share)), []).append((item_id, text))
+    return [ItemIndex(group, edit_share, q) for q, group in by_length.items()]
+
+
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, item_id, edits, start) for every item that a document holds with few enough edits.
 
@@ -133,13 +152,14 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: floa
         shared = docs.sparkSession.sparkContext.broadcast([(r["item_id"], normalise(r["text"])) for r in chosen.collect()])
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(shared.value, edit_share)
+            indexes = item_indexes(shared.value, edit_share)
             for batch in batches:
                 rows = [
                     (doc_id, *found)
                     for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    if len(index.items)
-                    for found in index.search(normalise(text.as_py()))
+                    for normal in (normalise(text.as_py()),)
+                    for index in indexes
+                    for found in index.search(normal)
                 ]
                 columns = list(zip(*rows)) or [[]] * 4
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "edits", "start"])

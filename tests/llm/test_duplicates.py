@@ -96,6 +96,20 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark, documents)
     assert find_benchmark_leaks(documents(texts), items.where("false")).count() == 0
 
 
+def test_short_items_are_found_with_evenly_spread_edits(spark, documents):
+    pick = random.Random(4)
+    items = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in range(4, 90)]
+    texts = []
+    for item in items:
+        edits, copy = int(len(item) * 0.08), list(item)
+        for k in range(edits):
+            copy[(k + 1) * len(item) // (edits + 1)] = "#"
+        texts.append("before " + "".join(copy) + " after")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in find_benchmark_leaks(documents(texts), table).collect()}
+    assert got == {(i, i) for i in range(len(items))}
+
+
 def test_banded_alignment_counts_edits():
     array = lambda s: np.frombuffer(s.encode(), np.uint8)
     assert edits_in_band(array("abcdefgh"), array("xxabcXefghxx"), 7, 9)[0] == 1
