@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 BENCHMARK_SCHEMA = "item_id long, text string"
+EMBEDDINGS_SCHEMA = "vec_id long, embedding array<float>, label int"
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,3 +17,8 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The evaluation items that must not appear in training text."""
     return spark.read.schema(BENCHMARK_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+
+
+def read_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled vectors."""
+    return spark.read.schema(EMBEDDINGS_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")

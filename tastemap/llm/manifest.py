@@ -14,11 +14,9 @@ leaves of their own.  Other columns are ignored, and an empty table gives no row
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.corpus import read_documents
-from tastemap.llm.text_columns import lower_ascii
 from tastemap.workspace import fresh_folder
 
 FANOUT = 16
@@ -113,19 +111,20 @@ def _jump(links: DataFrame, levels: int) -> DataFrame:
     return links
 
 
-def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
-    """Every document's leaf, the roots above it, its proof, and the root that the proof leads to.
+def manifest(docs: DataFrame, text_now: Column | None = None) -> DataFrame:
+    """Every document's leaf, the roots above it, its proof, and the root that the proof leads to now.
 
-    Where `tampered` is true, that root is worked out from the document with its text in lower
-    case, as a check that changes show.  Columns: doc_id, leaf, subroot, root, proof_sha256, folded_root, verified.
+    `text_now` is the text as it is found when the proofs are checked; by default it hasn't changed.
+    Columns: doc_id, leaf, subroot, root, proof_sha256, folded_root (from the text now), verified (equals root).
     """
     spark = docs.sparkSession
     values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = document_digest(*values, F.col("text"))
     leaves = _stored(
         docs.select(
-            "doc_id", F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("tree"),
-            document_digest(*values, F.col("text")).alias("leaf"),
-            F.when(tampered, document_digest(*values, lower_ascii(F.col("text")))).alias("changed"),
+            "doc_id", F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("tree"), leaf.alias("leaf"),
+            F.when(~text_now.eqNullSafe(F.col("text")), document_digest(*values, text_now)).alias("changed")
+            if text_now is not None else F.lit(None).cast("string").alias("changed"),
         ),
         "leaves",
     )
@@ -170,8 +169,3 @@ def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
         F.sha2(F.concat_ws("", F.transform("path", lambda s: F.concat(s["left"], s["right"]))), 256).alias("proof_sha256"),
         folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
-
-
-def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The manifest of all documents, in which one document in five is changed to show that this is noticed."""
-    return manifest(read_documents(spark, tables_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0)

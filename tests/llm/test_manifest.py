@@ -52,7 +52,7 @@ def brute_force(rows):
 
 def rows_of(spark, rows):
     table = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA)
-    return [tuple(r) for r in manifest(table, F.col("doc_id") % 5 == 0).collect()]
+    return [tuple(r) for r in manifest(table, F.when(F.col("doc_id") % 5 == 0, F.lower("text")).otherwise(F.col("text"))).collect()]
 
 
 @pytest.mark.parametrize("sizes", [[1], [1, 1], [16], [17, 1], [300, 16, 1, 5], [1] * 40, [5000, 3]])
@@ -62,12 +62,17 @@ def test_equals_a_tree_built_node_by_node(spark, sizes):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, None, None, None), (1, "", "en", 0, ""), (2, "a", None, 1, "É A"), (2, "a", None, 1, "É A"), (5, "a", "x", 9, "UPPER" * 9000), (10, "ß", None, None, "low")]
+    rows = [(None, None, None, None, None), (1, "", "en", 0, ""), (2, "a", None, 1, "É A"), (2, "a", None, 1, "É A"), (5, "a", "x", 9, "UPPER" * 9000), (10, "s", None, None, "low"), (15, None, None, 1, None)]
     found = rows_of(spark, rows)
     assert sorted(found, key=repr) == sorted(brute_force(rows), key=repr)
     assert [r[0] for r in found if not r[6]] == [5]
 
 
+def test_unchanged_documents_verify(spark):
+    table = spark.createDataFrame([(i, "s", "en", 3, f"Text {i}", 1, "x") for i in range(40)], SCHEMA)
+    assert [r["verified"] for r in manifest(table).collect()] == [True] * 40
+
+
 def test_no_rows(spark):
     assert rows_of(spark, []) == []
 
