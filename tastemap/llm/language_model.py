@@ -17,6 +17,7 @@ and are scored again, other columns are ignored, and an empty table gives no row
 
 from __future__ import annotations
 
+import mmap
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -33,9 +34,11 @@ from tastemap.llm.text_hashing import RangeHasher, mix
 from tastemap.workspace import fresh_folder
 
 #: Text read at once, entries summed before they are sent, and text behind one part of the model.
-BATCH_BYTES = 4 << 20
-SENT_ENTRIES = 4_000_000
-PART_BYTES = 64 << 20
+BATCH_BYTES = 2 << 20
+SENT_ENTRIES = 500_000
+PART_BYTES = 16 << 20
+#: Bytes that are hashed at once, which takes some 50 times as much memory.
+HASHED_BYTES = 1 << 19
 START, END = np.uint64(1), np.uint64(2)
 PACKED_SCHEMA = "part int, keys binary, sums binary"
 SCORES_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -48,13 +51,20 @@ def unmix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def _hashed_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of words at ascending places, a stretch of the text at a time."""
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(data), HASHED_BYTES)), len(ends)))
+    parts = [RangeHasher(data[starts[a] : ends[b - 1]])(starts[a:b] - starts[a], ends[a:b] - starts[a]) for a, b in zip(cuts, cuts[1:])]
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The start mark, words and end token of every text as hashes, and where each text begins."""
     raw = [(t or "").encode().lower() for t in texts]
     data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(np.diff(space, prepend=True))
-    words = RangeHasher(data)(edges[::2], edges[1::2])
+    words = _hashed_words(data, edges[::2], edges[1::2])
     text_ends = np.cumsum(np.fromiter((len(t) + 1 for t in raw), np.int64, len(raw)))
     ends = np.searchsorted(edges[::2], text_ends) + 2 * np.arange(1, len(raw) + 1) - 1
     begins = np.concatenate([[0], ends[:-1] + 1])
@@ -183,6 +193,9 @@ class SortedArrays:
                 found[0][a + hit] = at[hit] + self.offsets[part]
                 for values, name in zip(found[1:], columns):
                     values[a + hit] = self._array(name, part)[at[hit]]
+                # The pages stay in the system's cache, but this process lets go of them.
+                for name in ("keys", *columns):
+                    self._array(name, part).base.madvise(mmap.MADV_DONTNEED)
         return found
 
 
