@@ -7,7 +7,7 @@ from array import array
 
 import numpy as np
 
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 800_000
 MAX_WORD = 64
 _encoders: dict[str, "WordEncoder"] = {}
 
@@ -35,6 +35,12 @@ class WordEncoder:
 
     def __call__(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
+        try:
+            return np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32)
+        except KeyError:
+            return self._with_new_words(words)
+
+    def _with_new_words(self, words: list[str]) -> np.ndarray:
         if len(self._known) > MAX_REMEMBERED:
             self._known, self._earlier = {}, self._known
         long = self._learn(set(words).difference(self._known))
