@@ -337,6 +337,27 @@ def top_k(
     return _sharded_top_k(queries, candidates, k, exclusions, c_id, c_vec, cosine, broadcast_limit_bytes, **settings)
 
 
+def settle_ties(best: DataFrame, k: int, tolerance: float = 1e-9) -> DataFrame:
+    """The k first of each query's candidates, where scores that agree within a relative tolerance go by id.
+
+    Equal vectors can differ in the last digits of their scores, depending on where they lie in a
+    block.  ``best`` should hold more than k candidates per query, so that ties at the end are complete.
+    """
+    by_score = Window.partitionBy("qid").orderBy(F.col("score").desc(), "cid")
+    before = F.lag("score").over(by_score)
+    apart = before - F.col("score") > tolerance * F.greatest(F.abs(before), F.abs("score"))
+    ranked = best.withColumn("_apart", apart).withColumn(
+        "_level", F.sum(F.coalesce("_apart", F.lit(False)).cast("int")).over(by_score.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy("_level", "cid"))
+    return ranked.withColumn("rank", rank).where(F.col("rank") <= k).select("qid", "cid", "rank", "score")
+
+
+def top_k_with_settled_ties(queries: DataFrame, candidates: DataFrame, k: int, **settings) -> DataFrame:
+    """As ``top_k``, with near-equal scores in the order of candidate ids."""
+    return settle_ties(top_k(queries, candidates, 2 * k, **settings), k)
+
+
 def all_scores(
     queries: DataFrame,
     candidates: DataFrame,

@@ -156,7 +156,7 @@ def similar_items_job(item_factors: DataFrame, out: str, k: int = 10, include_se
 
 
 def incremental_daily_scores_job(weblog: DataFrame, table: str, day: str) -> None:
-    """Replace shard day ``day`` of the day-partitioned score table; other days stay."""
+    """Replace shard day ``day`` of the score table, which ``sinks.read_current_days`` reads; other days stay."""
     sinks.replace_day_partition(ratings.daily_view_scores(scan_date_range(weblog, day, day)), table, day)
 
 
@@ -287,7 +287,7 @@ def daily_scores_kept_current(spark: SparkSession, tables_dir: str) -> DataFrame
     days = [r[0].isoformat() for r in weblog.select("day").distinct().orderBy(F.col("day").desc()).collect()]
     for day in days + days[-1:]:
         incremental_daily_scores_job(weblog, table, day)
-    return spark.read.parquet(table).select("day", "uid", "gid", "score")
+    return sinks.read_current_days(spark, table).select("day", "uid", "gid", "score")
 
 
 def views_to_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.operators import coview, dictionary, quality, ratings, scoring
+from tastemap.operators import coview, dictionary, quality, ratings, repeated_exports, scoring
 from tastemap.plans.schedule import ORDER_WEEK, VIEW_MONTH
 from tastemap.sources import rating_lines
 from tastemap.sources.tables import read_table, scan_date_range
@@ -128,6 +128,11 @@ def coview_top_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- rating lines ------------------------------------------------------------------------------
 
+def repeated_exports_of_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating shards that repeat another one, and the shard that they repeat."""
+    return repeated_exports.find_repeated_exports(read_table(spark, tables_dir, "rating_lines"))
+
+
 def rating_lines_without_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported rating lines with every header copy removed."""
     return rating_lines.drop_repeated_headers(read_table(spark, tables_dir, "rating_lines"))

@@ -30,12 +30,18 @@ RATING_LINES_SCHEMA = "shard string, line_no long, line string"
 # One side of a saved factor model.
 FACTORS_SCHEMA = "id long, features array<float>"
 
+# Keys of a saved model's ids.
+USER_KEYS_SCHEMA = "id long, uid string"
+ITEM_KEYS_SCHEMA = "id long, gid string"
+
 SCHEMAS = {
     "weblog": WEBLOG_SCHEMA,
     "order_lines": ORDER_LINES_SCHEMA,
     "rating_lines": RATING_LINES_SCHEMA,
     "user_factors": FACTORS_SCHEMA,
     "item_factors": FACTORS_SCHEMA,
+    "user_keys": USER_KEYS_SCHEMA,
+    "item_keys": ITEM_KEYS_SCHEMA,
 }
 
 

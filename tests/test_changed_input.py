@@ -19,7 +19,19 @@ def test_a_rerun_day_without_rows_becomes_empty(spark, scratch):
     sinks.replace_day_partition(day("2026-04-01"), scratch + "/t", "2026-04-01")
     sinks.replace_day_partition(day("2026-04-02"), scratch + "/t", "2026-04-02")
     sinks.replace_day_partition(day("2026-04-02").where("false"), scratch + "/t", "2026-04-02")
-    assert [str(r["day"]) for r in spark.read.parquet(scratch + "/t").collect()] == ["2026-04-01"]
+    assert [str(r["day"]) for r in sinks.read_current_days(spark, scratch + "/t").collect()] == ["2026-04-01"]
+
+
+def test_readers_see_a_day_before_or_after_a_run_but_not_in_between(spark, scratch):
+    rows = lambda n: spark.range(n).select(F.lit("2026-04-01").cast("date").alias("day"), "id")
+    sinks.replace_day_partition(rows(3), scratch + "/t", "2026-04-01")
+    reader = sinks.read_current_days(spark, scratch + "/t")
+    # A run that has written some of its files, but isn't listed as finished.
+    rows(5).drop("day").write.parquet(scratch + "/t/runs/day=2026-04-01/run=unfinished")
+    assert sinks.read_current_days(spark, scratch + "/t").count() == 3
+    sinks.replace_day_partition(rows(7), scratch + "/t", "2026-04-01")
+    assert sinks.read_current_days(spark, scratch + "/t").count() == 7
+    assert reader.count() == 3
 
 
 def test_compaction_leaves_out_a_batch_that_is_still_being_written(spark, scratch):
@@ -51,11 +63,12 @@ def test_shards_keep_names_with_spaces_and_plus_signs(spark, scratch):
     assert [r["rating"] for r in rating_lines.read_ratings(lines).collect()] == [3.5]
 
 
-def test_exports_have_several_shards(spark, scratch):
+def test_the_number_of_exported_shards_follows_the_ratings(spark, scratch):
     rated = spark.range(100).select(F.col("id").alias("user_id"), F.col("id").alias("item_id"), F.lit(1.5).alias("rating"))
-    sinks.export_ratings_csv(rated, scratch + "/out")
-    assert len([f for f in os.listdir(scratch + "/out") if f.endswith(".csv.gz")]) >= 2
-
+    for ratings_per_shard, shards in ((1000, 2), (30, 4), (10, 10)):
+        sinks.export_ratings_csv(rated, scratch + "/out", ratings_per_shard)
+        assert len([f for f in os.listdir(scratch + "/out") if f.endswith(".csv.gz")]) == shards
+        assert sinks.read_ratings_csv(spark, scratch + "/out").count() == 100
 
 def test_held_out_pairs_are_never_trained_on(spark, data_root):
     train, test = jobs._split(spark, os.path.join(data_root, "sf0.001"))

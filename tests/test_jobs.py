@@ -56,7 +56,7 @@ def test_incremental_days_equal_the_whole_table(spark, data_root, scratch):
     days = [r.day.isoformat() for r in log.select("day").distinct().collect()]
     for day in days[::-1] + days[:2]:
         jobs.incremental_daily_scores_job(log, table, day)
-    got = spark.read.parquet(table).select("day", "uid", "gid", "score")
+    got = sinks.read_current_days(spark, table).select("day", "uid", "gid", "score")
     assert rows(got.toPandas()) == rows(ratings.daily_view_scores(log).toPandas())
     assert rows(ratings.ratings_from_daily_scores(got).toPandas()) == rows(ratings.view_ratings(log).toPandas())
 
