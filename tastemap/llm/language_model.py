@@ -17,7 +17,6 @@ and are scored again, other columns are ignored, and an empty table gives no row
 
 from __future__ import annotations
 
-import mmap
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -26,6 +25,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,17 +58,26 @@ def _hashed_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
-def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def _utf8(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased bytes of all texts, one after the other, and where each begins and the last ends."""
+    texts = texts.fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    return data + ((data >= 65) & (data <= 90)).view(np.uint8) * np.uint8(32), ends.astype(np.int64) - ends[0]
+
+
+def tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The start mark, words and end token of every text as hashes, and where each text begins."""
-    raw = [(t or "").encode().lower() for t in texts]
-    data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    edges = np.flatnonzero(np.diff(space, prepend=True))
-    words = _hashed_words(data, edges[::2], edges[1::2])
-    text_ends = np.cumsum(np.fromiter((len(t) + 1 for t in raw), np.int64, len(raw)))
-    ends = np.searchsorted(edges[::2], text_ends) + 2 * np.arange(1, len(raw) + 1) - 1
+    data, cuts = _utf8(texts)
+    word = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    apart = np.ones(len(data) + 1, bool)
+    apart[1:-1] = ~(word[:-1] & word[1:])
+    apart[cuts] = True
+    starts, word_ends = np.flatnonzero(word & apart[:-1]), np.flatnonzero(word & apart[1:]) + 1
+    words = _hashed_words(data, starts, word_ends)
+    ends = np.searchsorted(starts, cuts[1:]) + 2 * np.arange(1, len(texts) + 1) - 1
     begins = np.concatenate([[0], ends[:-1] + 1])
-    hashes, inner = np.empty(len(words) + 2 * len(raw), np.uint64), np.ones(len(words) + 2 * len(raw), bool)
+    hashes, inner = np.empty(len(words) + 2 * len(texts), np.uint64), np.ones(len(words) + 2 * len(texts), bool)
     inner[ends] = inner[begins] = False
     hashes[begins], hashes[ends], hashes[inner] = START, END, words
     return hashes, begins
@@ -106,18 +115,24 @@ def _packed_rows(keys: np.ndarray, sums: np.ndarray, ends: np.ndarray) -> Iterat
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([_pack(steps)]), pa.array([_pack(sums[a:b])])], names=["part", "keys", "sums"])
 
 
-def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str | None]]]:
-    ids, texts, size = [], [], 0
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of some BATCH_BYTES of text, which is the second column."""
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            ids.append(doc_id.as_py())
-            texts.append(text.as_py())
-            size += len(texts[-1] or "")
-            if size >= BATCH_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+        full = np.arange(0, sizes[-1], BATCH_BYTES) if len(sizes) else []
+        cuts = np.unique([0, *np.searchsorted(sizes, full), len(batch)])
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a)
+
+
+def _tidy(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same work, after which an idle Python worker gives back the memory of the batches that it read."""
+
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidied
 
 
 def _counted(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], parts: int) -> DataFrame:
@@ -125,8 +140,8 @@ def _counted(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.nd
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for _, some in _text_batches(batches):
-            keys, counts = np.unique(keys_of(*tokens(some)), return_counts=True)
+        for batch in _small_batches(batches):
+            keys, counts = np.unique(keys_of(*tokens(batch.column(1))), return_counts=True)
             held.append((keys, counts[:, None]))
             n += len(keys)
             if n > SENT_ENTRIES:
@@ -138,7 +153,7 @@ def _counted(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.nd
         if held:
             yield from _packed_rows(*sum_by_key(*map(np.concatenate, zip(*held))), _range_ends(parts))
 
-    return texts.mapInArrow(count, PACKED_SCHEMA)
+    return texts.mapInArrow(_tidy(count), PACKED_SCHEMA)
 
 
 def _merged(rows: DataFrame, parts: int, finish: Callable[[int, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
@@ -153,7 +168,7 @@ def _merged(rows: DataFrame, parts: int, finish: Callable[[int, np.ndarray, np.n
                 held.append((np.cumsum(steps, dtype=np.uint64), _unpack(sums.as_py(), len(steps), np.int64)))
             yield from finish(part, *sum_by_key(*map(np.concatenate, zip(*held))))
 
-    return rows.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(merge, schema)
+    return rows.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_tidy(merge), schema)
 
 
 def _save(folder: str, name: str, part: int, values: np.ndarray) -> None:
@@ -193,9 +208,6 @@ class SortedArrays:
                 found[0][a + hit] = at[hit] + self.offsets[part]
                 for values, name in zip(found[1:], columns):
                     values[a + hit] = self._array(name, part)[at[hit]]
-                # The pages stay in the system's cache, but this process lets go of them.
-                for name in ("keys", *columns):
-                    self._array(name, part).base.madvise(mmap.MADV_DONTNEED)
         return found
 
 
@@ -233,7 +245,7 @@ class BigramModel:
     distinct_pairs: int
     unknown_mass: float
 
-    def score(self, texts: list[str | None]) -> list[np.ndarray]:
+    def score(self, texts: pa.StringArray) -> list[np.ndarray]:
         """For each text: tokens, known tokens, log10 by smoothed word shares, and log10 by the model."""
         hashes, begins = tokens(texts)
         words, word = np.unique(hashes, return_inverse=True)
@@ -340,17 +352,15 @@ def score_documents(docs: DataFrame, held_out: Column, folder: str | None = None
     model = train_bigram_model(texts.where("not held_out").select("doc_id", "text"), folder)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keyed = (pa.record_batch([pa.StructArray.from_arrays([b.column(0), b.column(2)], ["doc_id", "held_out"]), b.column(1)], names=["row", "text"]) for b in batches)
-        for rows, some in _text_batches(keyed):
-            n_tokens, n_known, base, chance = model.score(some)
-            trained = np.full(len(rows), model.train_tokens)
+        for batch in _small_batches(batches):
+            n_tokens, n_known, base, chance = model.score(batch.column(1))
+            trained = np.full(len(batch), model.train_tokens)
             yield pa.record_batch(
-                [pa.array([r["doc_id"] for r in rows], pa.int64()), pa.array([r["held_out"] for r in rows]),
-                 *map(pa.array, (n_tokens, n_known, trained, base, chance))],
+                [batch.column(0), batch.column(2), *map(pa.array, (n_tokens, n_known, trained, base, chance))],
                 names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    return texts.mapInArrow(score, SCORES_SCHEMA)
+    return texts.mapInArrow(_tidy(score), SCORES_SCHEMA)
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

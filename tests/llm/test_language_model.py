@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def test_nothing_to_learn_from(spark, documents):
 
 def test_familiar_text_is_more_likely(spark, documents):
     model = train_bigram_model(documents(["the cat sat on the mat", "the dog sat on the rug"] * 5).select("doc_id", "text"))
-    likely, shuffled = model.score(["the cat sat on the rug", "rug the on sat cat the"])[3]
+    likely, shuffled = model.score(pa.array(["the cat sat on the rug", "rug the on sat cat the"]))[3]
     assert likely > shuffled + 2
 
 
