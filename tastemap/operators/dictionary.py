@@ -68,6 +68,18 @@ def shared_item_dictionary(pairs: DataFrame, left: str = "gid", right: str = "ot
     return dense_dictionary(keys, "gid", "item_id")
 
 
+def extend_dictionary(known: DataFrame, rated: DataFrame, key_col: str, factors: DataFrame) -> DataFrame:
+    """``(id, key_col, is_new)``: a saved dictionary unchanged, plus the rated keys that it lacks.
+
+    New ids follow the largest one of the dictionary or the model's ``factors``, in binary key order, so
+    an id whose key was lost is never given to another key.
+    """
+    largest = known.select("id").unionByName(factors.select("id")).agg(F.max("id")).first()[0] or 0
+    missing = rated.select(key_col).distinct().join(known.select(key_col).distinct(), key_col, "left_anti")
+    new = dense_dictionary(missing, key_col, "id").select((F.col("id").cast("long") + largest).alias("id"), key_col, F.lit(True).alias("is_new"))
+    return known.select("id", key_col, F.lit(False).alias("is_new")).unionByName(new)
+
+
 def encode_ratings(
     ratings: DataFrame,
     users: DataFrame,
