@@ -94,12 +94,18 @@ def sum_by_key(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _pack(column: np.ndarray) -> bytes:
-    """The bytes of all values by significance, so that leading zeros lie together and compress well."""
-    return np.ascontiguousarray(np.ascontiguousarray(column).view(np.uint8).reshape(len(column), -1).T).tobytes()
+    """The bytes of all values by significance, without those that are zero in every value."""
+    planes = np.ascontiguousarray(column).view(np.uint8).reshape(len(column), -1).T
+    used = planes.any(axis=1)
+    return np.array(planes.shape, np.int64).tobytes() + used.tobytes() + planes[used].tobytes()
 
 
-def _unpack(data: bytes, rows: int, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(-1, rows).T).view(kind)
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    width, rows = np.frombuffer(data, np.int64, 2)
+    used = np.frombuffer(data, bool, width, 16)
+    planes = np.zeros((width, rows), np.uint8)
+    planes[used] = np.frombuffer(data, np.uint8, offset=16 + width).reshape(-1, rows)
+    return np.ascontiguousarray(planes.T).view(kind)
 
 
 def _range_ends(parts: int) -> np.ndarray:
@@ -164,8 +170,8 @@ def _merged(rows: DataFrame, parts: int, finish: Callable[[int, np.ndarray, np.n
         for part, group in groupby(packed, lambda row: row[0].as_py()):
             held = []
             for _, keys, sums in group:
-                steps = _unpack(keys.as_py(), len(keys.as_buffer()) // 8, np.uint64)[:, 0]
-                held.append((np.cumsum(steps, dtype=np.uint64), _unpack(sums.as_py(), len(steps), np.int64)))
+                steps = _unpack(keys.as_py(), np.uint64)[:, 0]
+                held.append((np.cumsum(steps, dtype=np.uint64), _unpack(sums.as_py(), np.int64)))
             yield from finish(part, *sum_by_key(*map(np.concatenate, zip(*held))))
 
     return rows.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_tidy(merge), schema)

@@ -104,3 +104,9 @@ def test_helpers():
     assert (unmix(mix(x)) == x).all()
     keys, sums = sum_by_key(np.array([3, 1, 3], np.uint64), np.array([[1, 2], [3, 4], [5, 6]]))
     assert keys.tolist() == [1, 3] and sums.tolist() == [[3, 4], [6, 8]]
+
+
+@pytest.mark.parametrize("values", [[0], [0, 0], [1, 2**40], [255, 0, 256]])
+def test_packed_values_come_back(values):
+    column = np.array(values, np.uint64)
+    assert language_model._unpack(language_model._pack(column), np.uint64)[:, 0].tolist() == values
