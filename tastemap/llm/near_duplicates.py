@@ -7,7 +7,9 @@ all signature coordinates.  Documents that agree in a whole band of coordinates
 Links are confirmed on full shingle sets.  Equal sets first collapse to their smallest
 doc_id.  Then each band's documents are compared with the smallest of them, which joins
 most of a group in linear work.  Finally documents that share a band but are still in
-different groups are compared if their signatures allow the required similarity.
+different groups are compared if their signatures allow the required similarity.  Each
+task of this last step holds the sets of a bounded part of a band and reports one link for
+any two groups, so a crowd of look-alikes gives no rows for its pairs.
 
 The chance to miss a link is about one in a million at the threshold and falls quickly
 above it.  Texts without words are linked with nothing.  Rows that repeat a doc_id are one
@@ -33,6 +35,8 @@ COORDINATES = 252
 MISSED = 1e-6
 #: Documents of one band that are compared in one task with each other or with as many more.
 TILE = 5_000
+#: Shingles of the documents of one such part, on average.
+TILE_SHINGLES = 2_000_000
 _SETS_SCHEMA = "doc_id long, n_shingles long, content binary, bands array<long>, signature binary"
 _ROWS = 256
 
@@ -130,32 +134,29 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
 
 def _similar_across_groups(rows: int, percent: int):
-    """Pairs of one band that lie in different groups and whose signatures are similar enough.
+    """Members of a pair of tiles with a similar enough signature in another group.
 
     Rows are (key, near, far, band, tile, doc_id, group, signature, bands).  Members of tile `near` meet those of tile
-    `far`, or each other if both are the same.  A pair is reported by the first band that it shares, as told by
+    `far`, or each other if both are the same.  A pair counts in the first band that it shares, as told by
     the band keys: signatures keep 8 bits per coordinate and may agree in bands where the documents never meet.
     """
     share = percent / 100
     least = COORDINATES * (share - 5 * (share * (1 - share) / COORDINATES) ** 0.5)
 
-    def pairs_of(members: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def similar(members: list[tuple]) -> pa.RecordBatch:
         _, near_tile, far_tile, band, *_ = members[0]
-        tiles, ids, groups = (np.array([m[k] for m in members], np.int64) for k in (4, 5, 6))
+        tiles, groups = (np.array([m[k] for m in members], np.int64) for k in (4, 6))
         signature = np.frombuffer(b"".join(m[7] for m in members), np.uint8).reshape(len(members), COORDINATES)
         keys = np.frombuffer(b"".join(m[8] for m in members), np.int64).reshape(len(members), COORDINATES // rows)
+        chosen = np.zeros(len(members), bool)
         for k in np.flatnonzero(tiles == near_tile):
-            met = groups != groups[k]
-            if near_tile == far_tile:
-                met[: k + 1] = False
-            else:
-                met &= tiles == far_tile
-            others = np.flatnonzero(met)
+            others = np.flatnonzero(_partners(k, groups, tiles, near_tile, far_tile))
             near = others[(signature[others] == signature[k]).sum(1) >= least]
-            if len(near):
-                near = near[(keys[near] == keys[k]).argmax(1) == band]
-                a, b = np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])
-                yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+            near = near[(keys[near] == keys[k]).argmax(1) == band]
+            chosen[near] = True
+            chosen[k] |= len(near) > 0
+        columns = zip(*((*m[:3], *m[4:7]) for m, c in zip(members, chosen) if c))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(columns) or [[]] * 6, _CHOSEN_TYPES)], names=_CHOSEN)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members: list[tuple] = []
@@ -163,21 +164,78 @@ def _similar_across_groups(rows: int, percent: int):
             keys = batch.column(8).flatten().to_numpy().reshape(batch.num_rows, COORDINATES // rows)
             for row in zip(*(c.to_pylist() for c in batch.columns[:8]), (k.tobytes() for k in keys)):
                 if members and members[0][:3] != row[:3]:
-                    yield from pairs_of(members)
+                    yield similar(members)
                     members = []
                 members.append(row)
         if members:
-            yield from pairs_of(members)
+            yield similar(members)
 
     return search
 
 
+_CHOSEN = ["key", "near", "far", "tile", "doc_id", "group"]
+_CHOSEN_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+
+
+def _partners(k: int, groups: np.ndarray, tiles: np.ndarray, near_tile: int, far_tile: int) -> np.ndarray:
+    """Which members the k-th one still has to be compared with: those of other groups, each pair once."""
+    met = (groups != groups[k]) & (tiles == far_tile)
+    if near_tile == far_tile:
+        met[: k + 1] = False
+    return met
+
+
+def _links_of_tiles(width: int, percent: int):
+    """Links between the groups of a pair of tiles, confirmed on full shingle sets.
+
+    Rows are (key, near, far, tile, doc_id, group, text).  Groups merge as soon as a link joins them, so there are
+    fewer links than members.
+    """
+
+    def links(members: list[tuple]) -> Iterator[pa.RecordBatch]:
+        _, near_tile, far_tile, *_ = members[0]
+        tiles, ids, groups = (np.array([m[k] for m in members], np.int64) for k in (3, 4, 5))
+        sizes = np.array([len(m[6]) for m in members])
+        begins = np.cumsum(sizes) - sizes
+        distinct, shingles = np.unique(np.concatenate([m[6] for m in members]), return_inverse=True)
+        own = np.zeros(len(distinct), np.int32)
+        for k in np.flatnonzero(tiles == near_tile):
+            others = _partners(k, groups, tiles, near_tile, far_tile)
+            if not others.any():
+                continue
+            mine = shingles[begins[k] : begins[k] + sizes[k]]
+            own[mine] = 1
+            common = np.add.reduceat(own[shingles], begins)
+            own[mine] = 0
+            linked = np.flatnonzero(others & (100 * common >= percent * (sizes + sizes[k] - common)))
+            if len(linked):
+                joined, first = np.unique(groups[linked], return_index=True)
+                yield pa.record_batch([pa.array(np.full(len(joined), ids[k])), pa.array(ids[linked[first]])], names=["a", "b"])
+                groups[np.isin(groups, joined)] = groups[k]
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members: list[tuple] = []
+        for whole in batches:
+            for batch in (whole.slice(k, _ROWS) for k in range(0, whole.num_rows, _ROWS)):
+                hashes, begins = shingle_hashes([(t.as_py() or "").encode() for t in batch.column(6)], width)
+                for k, row in enumerate(zip(*(c.to_pylist() for c in batch.columns[:6]))):
+                    if members and members[0][:3] != row[:3]:
+                        yield from links(members)
+                        members = []
+                    if begins[k] < begins[k + 1]:  # a repeated doc_id may have a row without words
+                        members.append((*row, hashes[begins[k] : begins[k + 1]].copy()))
+        if members:
+            yield from links(members)
+
+    return confirm
+
+
 def _in_tiles(members: DataFrame, mixed: DataFrame) -> DataFrame:
     """Deal the members of each band that spans several groups to pairs of tiles of bounded size.
 
-    `mixed` has the number of members `n` of each such band's key.
+    `mixed` has the number of members `n` of each such band's key, and the sum `shingles` of their set sizes.
     """
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    tiles = F.ceil(F.greatest(F.col("n") / TILE, F.least("n", F.col("shingles") / TILE_SHINGLES))).cast("int")
     dealt = join_counted(members, mixed, "key", "n").withColumn("tiles", tiles)
     dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -193,18 +251,22 @@ def _stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def _links_across_groups(leaders: DataFrame, groups: DataFrame, rows: int, percent: int) -> DataFrame:
-    """Candidate pairs between documents that share a band but not a group."""
+def _links_across_groups(leaders: DataFrame, groups: DataFrame, texts: DataFrame, rows: int, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share a band but not a group, enough to join all linked groups."""
     grouped = leaders.join(groups, F.col("doc_id") == F.col("id"), "left").withColumn("group", F.coalesce("component", "doc_id"))
-    members = _stored(grouped.select("doc_id", "group", "bands"), "grouped-leaders")
-    members = members.select("doc_id", "group", F.posexplode("bands").alias("band", "key"))
-    mixed = members.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g <> h")
-    tiled = _in_tiles(members, _stored(mixed.select("key", "n"), "mixed-bands"))
+    members = _stored(grouped.select("doc_id", "group", "n_shingles", "bands"), "grouped-leaders")
+    members = members.select("doc_id", "group", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    mixed = members.groupBy("key").agg(
+        F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")
+    ).where("g <> h")
+    tiled = _in_tiles(members, _stored(mixed.select("key", "n", "shingles"), "mixed-bands"))
     tiled = tiled.join(leaders.select("doc_id", "signature", "bands"), "doc_id")
     tiled = tiled.select("key", "near", "far", "band", "tile", "doc_id", "group", "signature", "bands")
-    tiled = tiled.repartition("key", "near", "far").sortWithinPartitions("key", "near", "far")
-    found = tiled.mapInArrow(_similar_across_groups(rows, percent), "a long, b long")
-    return _stored(found.distinct(), "candidate-pairs")
+    by_tiles = lambda members: members.repartition("key", "near", "far").sortWithinPartitions("key", "near", "far")
+    schema = "key long, near int, far int, tile int, doc_id long, group long"
+    chosen = _stored(by_tiles(tiled).mapInArrow(_similar_across_groups(rows, percent), schema), "similar-members")
+    with_texts = chosen.join(texts, "doc_id").select(*_CHOSEN, "text")
+    return by_tiles(with_texts).mapInArrow(_links_of_tiles(width, percent), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -217,7 +279,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     full = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = _stored(full.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "set-classes")
     firsts = classes.select(F.col("first").alias("doc_id"))
-    leaders = full.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "bands", "signature")
+    leaders = full.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "bands", "signature")
     leaders = _stored(leaders, "set-leaders")
 
     banded = leaders.select("doc_id", F.posexplode("bands").alias("band", "key"))
@@ -228,7 +290,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     paired = star.select(F.col("a").alias("doc_id")).unionByName(star.select(F.col("b").alias("doc_id"))).distinct()
     texts = _stored(docs.select("doc_id", "text").join(paired.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
     groups = connected_components(_confirmed(star, texts, width, percent))
-    more = _confirmed(_links_across_groups(leaders, groups, rows, percent), texts, width, percent)
+    more = _links_across_groups(leaders, groups, texts, rows, width, percent)
     groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     of_class = classes.join(groups, F.col("first") == F.col("id"), "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tastemap.llm import near_duplicates, substring_dedup
@@ -52,10 +53,41 @@ def test_pairs_are_found_in_the_band_where_they_meet(spark):
     first = list(range(count))
     second = [k if k in (3, 5) else k + 1000 for k in first]
     signature = bytearray(near_duplicates.COORDINATES)
-    leaders = spark.createDataFrame([(1, first, signature), (2, second, signature)], "doc_id long, bands array<long>, signature binary")
+    leaders = spark.createDataFrame(
+        [(1, 4, first, signature), (2, 4, second, signature)], "doc_id long, n_shingles long, bands array<long>, signature binary"
+    )
     groups = spark.createDataFrame([], "id long, component long")
-    found = near_duplicates._links_across_groups(leaders, groups, rows, 85).collect()
-    assert [tuple(r) for r in found] == [(1, 2)]
+    texts = spark.createDataFrame([(1, "a b c d e f"), (2, "A b c d e f")], "doc_id long, text string")
+    found = near_duplicates._links_across_groups(leaders, groups, texts, rows, 3, 85).collect()
+    assert [sorted(r) for r in found] == [[1, 2]]
+
+
+@pytest.mark.parametrize("tiles", [1, 3])
+def test_a_crowd_of_look_alikes_gives_fewer_links_than_members(tiles):
+    """Members of a band are compared with each other, but only links that join two groups are reported."""
+    pick = random.Random(5)
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for _ in range(60):  # made-up copies, some of which are too different to be linked
+        words = list(base)
+        for _ in range(pick.randrange(12)):
+            words[pick.randrange(200)] = f"n{pick.randrange(9999)}"
+        texts.append(" ".join(words))
+    sets, group = [_shingles(t, 3) for t in texts], list(range(60))
+    for a in range(60):
+        for b in range(60):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                group = [group[a] if g == group[b] else g for g in group]
+    rows = [(7, min(k % tiles, t), max(k % tiles, t), k % tiles, k, k, texts[k]) for k in range(60) for t in range(tiles)]
+    columns = [pa.array(c) for c in zip(*sorted(rows))]
+    batch = pa.record_batch(columns, names=["key", "near", "far", "tile", "doc_id", "group", "text"])
+    links = [p for b in near_duplicates._links_of_tiles(3, 85)(iter([batch])) for p in zip(*(c.to_pylist() for c in b.columns))]
+    assert len(links) < 60 * (tiles + 1)
+    found = list(range(60))
+    for a, b in links:
+        found = [found[a] if g == found[b] else g for g in found]
+    same = lambda g: [[x == y for x in g] for y in g]
+    assert same(found) == same(group) and 1 < len(set(group)) < 60
 
 
 def test_one_document_of_each_group_stays(documents):
