@@ -52,29 +52,19 @@ def _augment(candidates: DataFrame, cosine: bool) -> DataFrame:
     return candidates.withColumn("point", F.concat(vec, F.array(extra)))
 
 
-def approximate_top_k(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    *,
-    cosine: bool = False,
-    n_clusters: int | None = None,
-    n_probe: int | None = None,
-    seed: int = 17,
-    query_block_rows: int = scoring.QUERY_BLOCK_ROWS,
-    candidate_block_rows: int = scoring.CANDIDATE_BLOCK_ROWS,
-) -> DataFrame:
-    """``(qid, cid, rank, score)``: top-k among the candidates of each query's nearest clusters.
+def _query_vectors(queries: DataFrame) -> DataFrame:
+    return queries.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("qvec"))
 
-    Ties break by score descending, then candidate id ascending.  Defaults:
-    about 2 sqrt(N) clusters, of which ``PROBE_SHARE_DOT`` (inner product)
-    or ``PROBE_SHARE_COSINE`` are probed, widened per query until the probed
-    clusters hold at least k candidates.
+
+def _cluster_and_probe(
+    queries: DataFrame, candidates: DataFrame, k: int, cosine: bool, n_clusters: int | None, n_probe: int | None, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cluster the candidates and choose the clusters that each query searches.
+
+    Returns the candidates as ``(id, features, cluster)`` and the probes as
+    ``(qid, cluster, probe_rank, size)``, nearest cluster first.
     """
     n_c = candidates.count()
-    if n_c < 2:  # clustering needs two points
-        return scoring.top_k(queries, candidates, k, cosine=cosine)
-    n_q = queries.count()
     clusters = min(n_c, n_clusters or max(2, int(round(2 * math.sqrt(n_c)))))
     share = PROBE_SHARE_COSINE if cosine else PROBE_SHARE_DOT
     probe = min(clusters, n_probe or max(1, math.ceil(clusters * share)))
@@ -85,39 +75,94 @@ def approximate_top_k(
     assigned = model.transform(points).select("id", "features", "cluster").checkpoint(eager=True)
 
     # Centroid c scored as x.c - |c|^2/2 ranks clusters by Euclidean distance to x.
-    spark = candidates.sparkSession
     centers = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
     centroid_rows = [(i, [float(x) for x in c] + [float(-0.5 * c @ c)]) for i, c in enumerate(centers)]
-    centroids = spark.createDataFrame(centroid_rows, "id long, features array<double>")
+    centroids = candidates.sparkSession.createDataFrame(centroid_rows, "id long, features array<double>")
 
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).withColumn(
-        "n_sub", F.ceil(F.col("size") / F.lit(candidate_block_rows)).cast("int")
-    )
-    q = queries.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("qvec"))
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    # Even the smallest clusters hold k candidates once so many of them are taken.
+    held = np.cumsum(sorted(r["size"] for r in sizes.collect()))  # one row per cluster
+    widest = min(clusters, max(probe, int(np.searchsorted(held, k)) + 1))
+    q = _query_vectors(queries)
     if cosine:
         qn = F.sqrt(F.aggregate("qvec", F.lit(0.0), lambda acc, x: acc + x * x))
         qpoint = F.when(qn == 0.0, F.col("qvec")).otherwise(F.transform("qvec", lambda x: x / qn))
     else:
         qpoint = F.concat(F.col("qvec"), F.array(F.lit(0.0)))
     probe_in = q.select(F.col("qid").alias("id"), F.concat(qpoint, F.array(F.lit(1.0))).alias("features"))
-    probed = scoring.top_k(probe_in, centroids, clusters).select(
+    probed = scoring.top_k(probe_in, centroids, widest).select(
         "qid", F.col("cid").cast("int").alias("cluster"), F.col("rank").alias("probe_rank")
     )
     probed = probed.join(F.broadcast(sizes), "cluster")
     before = Window.partitionBy("qid").orderBy("probe_rank").rowsBetween(Window.unboundedPreceding, -1)
     probed = probed.withColumn("_covered", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    probed = probed.where((F.col("probe_rank") <= probe) | (F.col("_covered") < k))
+    return assigned, probed.where((F.col("probe_rank") <= probe) | (F.col("_covered") < k)).drop("_covered")
+
+
+def probe_statistics(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    *,
+    cosine: bool = False,
+    n_clusters: int | None = None,
+    n_probe: int | None = None,
+    seed: int = 17,
+) -> DataFrame:
+    """``(qid, n_probes, n_scored, n_candidates, scored_share)``: how much of the catalogue each query is scored against.
+
+    Takes the settings of ``approximate_top_k`` and chooses the same clusters, but scores
+    nothing, so settings can be compared before they are used.
+    """
+    n_c = candidates.count()
+    if n_c < 2:  # not clustered: everything is scored
+        searched = queries.select(F.col("id").cast("long").alias("qid"), F.lit(n_c).alias("n_probes"), F.lit(n_c).alias("n_scored"))
+    else:
+        _, probed = _cluster_and_probe(queries, candidates, k, cosine, n_clusters, n_probe, seed)
+        searched = probed.groupBy("qid").agg(F.count("*").alias("n_probes"), F.sum("size").alias("n_scored"))
+    return searched.select(
+        "qid", F.col("n_probes").cast("long").alias("n_probes"), F.col("n_scored").cast("long").alias("n_scored"),
+        F.lit(n_c).cast("long").alias("n_candidates"), (F.col("n_scored") / F.lit(max(1, n_c))).alias("scored_share"),
+    )
+
+
+def approximate_top_k(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    *,
+    cosine: bool = False,
+    n_clusters: int | None = None,
+    n_probe: int | None = None,
+    seed: int = 17,
+    query_block_rows: int = scoring.QUERY_BLOCK_ROWS,
+    candidate_block_rows: int = scoring.CANDIDATE_BLOCK_ROWS,
+) -> DataFrame:
+    """``(qid, cid, rank, score)``: top-k among the candidates of each query's nearest clusters.
+
+    Ties break by score descending, then candidate id ascending.  Defaults:
+    about 2 sqrt(N) clusters, of which ``PROBE_SHARE_DOT`` (inner product)
+    or ``PROBE_SHARE_COSINE`` are probed, widened per query until the probed
+    clusters hold at least k candidates.
+    """
+    if candidates.count() < 2:  # clustering needs two points
+        return scoring.top_k(queries, candidates, k, cosine=cosine)
+    n_q = queries.count()
+    assigned, probed = _cluster_and_probe(queries, candidates, k, cosine, n_clusters, n_probe, seed)
+    q = _query_vectors(queries)
+    n_sub = F.ceil(F.col("size") / F.lit(candidate_block_rows)).cast("int").alias("n_sub")
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).select("cluster", n_sub)
 
     nq = max(1, math.ceil(n_q / query_block_rows))
     q_side = (
-        q.join(probed.select("qid", "cluster", "n_sub"), "qid")
+        q.join(probed.select("qid", "cluster", n_sub), "qid")
         .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(nq)).cast("int"))
         .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)))
         .select("qb", "cluster", "sub", "qid", "qvec")
     )
     needed = q_side.select(F.col("qb").alias("_qb"), F.col("cluster").alias("_cluster")).distinct()
     c_side = (
-        assigned.join(F.broadcast(sizes.select("cluster", "n_sub")), "cluster")
+        assigned.join(F.broadcast(sizes), "cluster")
         .withColumn("sub", F.pmod(F.xxhash64("id"), F.col("n_sub")).cast("int"))
         .join(needed, F.col("cluster") == F.col("_cluster"))
         .select(F.col("_qb").alias("qb"), "cluster", "sub", F.col("id").alias("cid"), F.col("features").cast("array<double>").alias("cvec"))

@@ -333,6 +333,13 @@ def approximate_top_items_per_user(spark: SparkSession, tables_dir: str) -> Data
     return approximate.approximate_recommend_for_users(*_factors(spark, tables_dir), 10)
 
 
+def approximate_search_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many items the approximate search scores for each user, to choose how many clusters it probes."""
+    from tastemap.operators import approximate
+
+    return approximate.probe_statistics(*_factors(spark, tables_dir), 10).withColumnRenamed("qid", "user_id")
+
+
 def approximate_nearest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's 10 nearest items by cosine, searching only the nearest item clusters."""
     from tastemap.operators import approximate

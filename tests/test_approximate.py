@@ -48,3 +48,26 @@ def test_approximate_neighbours_recall(factors):
     assert approx.groupby("item_id").size().min() >= 5
     ranks = approx.sort_values(["item_id", "rank"]).groupby("item_id")["similarity"].apply(lambda s: s.is_monotonic_decreasing)
     assert ranks.all()
+
+
+def test_effort_counts_the_candidates_of_all_probed_clusters(factors):
+    users, items = factors
+    every = approximate.probe_statistics(users, items, 10, n_clusters=20, n_probe=20).toPandas()
+    assert len(every) == 150 and (every["n_scored"] == 601).all() and (every["n_probes"] == 20).all()
+    few = approximate.probe_statistics(users, items, 10, n_clusters=20, n_probe=3).toPandas()
+    assert (few["n_probes"] >= 3).all() and few["n_scored"].between(10, 600).all()
+    assert few["scored_share"].to_numpy() == pytest.approx(few["n_scored"].to_numpy() / 601)
+
+
+def test_search_widens_until_small_clusters_hold_enough(factors):
+    users, items = factors
+    effort = approximate.probe_statistics(users, items, 10, n_clusters=300, n_probe=1).toPandas()
+    assert (effort["n_scored"] >= 10).all() and effort["n_probes"].max() > 1
+    found = approximate.approximate_recommend_for_users(users, items, 10, n_clusters=300, n_probe=1).toPandas()
+    assert (found.groupby("user_id").size() == 10).all()
+
+
+def test_effort_of_a_single_candidate(factors):
+    users, items = factors
+    effort = approximate.probe_statistics(users, items.where("id = 3"), 10).toPandas()
+    assert len(effort) == 150 and (effort["n_scored"] == 1).all()
