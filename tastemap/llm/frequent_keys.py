@@ -16,8 +16,18 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> Dat
     cannot be more than FREQUENT_KEYS of those.  Their rows stay where they are; only the others
     are shuffled, so no task gets more than its share.  Both inputs are read twice and should be stored.
     """
+    frequent, others = _by_frequency(table, count)
+    rest = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(frequent), key).unionByName(rest.join(others, key))
+
+
+def leave_counted(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+    """The rows whose key is not in `table`; the frequent keys are broadcast as in `join_counted`."""
+    frequent, others = _by_frequency(table, count)
+    return rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(others.select(key), key, "left_anti")
+
+
+def _by_frequency(table: DataFrame, count: str) -> tuple[DataFrame, DataFrame]:
     total = table.agg(F.sum(count)).first()[0] or 0
     often = F.col(count) > total / FREQUENT_KEYS
-    frequent = table.where(often)
-    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(frequent), key).unionByName(others.join(table.where(~often), key))
+    return table.where(often), table.where(~often)

@@ -6,7 +6,9 @@ doc_id.  Strings are judged on the input, and matches never cross documents.
 1. Each text is cut at content-defined anchors (the smallest hash among the short
    strings of each window), so equal 50-byte strings always lie in segments with
    equal anchors.  Spark gathers segments by anchor; equal segments collapse to the
-   one of the smallest doc_id, and their other owners lose them whole.
+   one of the smallest doc_id, and their other owners lose them whole.  Segments of an
+   anchor that very many documents share are gathered by content instead, after each
+   task has reduced its own equal ones, so that no task gets all of them.
 2. Segments that differ but share an anchor form a collection whose Burrows-Wheeler
    transform is built column by column: each round inserts one symbol of every segment.
    Blocks of bounded size take the place of external files, and segments are short, so
@@ -30,8 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm.corpus import read_documents
-from tastemap.llm.frequent_keys import join_counted
+from tastemap.llm.corpus import highest_hash, read_documents
+from tastemap.llm.frequent_keys import join_counted, leave_counted
 from tastemap.llm.text_hashing import RangeHasher
 from tastemap.workspace import fresh_folder
 
@@ -43,6 +45,12 @@ _PLACE = 21
 _BLOCK_BYTES = 4 << 20
 #: An anchor with more differing segments is not searched in one block.
 MOST_SEGMENTS = 50_000
+#: Anchors are counted in about so many documents; one found FREQUENT times there is gathered by content.
+#: This decides where segments meet, never which strings are found.
+COUNTED_DOCUMENTS = 5_000
+FREQUENT = 10
+#: Buckets of segments are compared together up to this size.
+_COMPARED_BYTES = 64 << 20
 #: A place is packed as start * 128 + number of windows.
 _WIDTH = 128
 _FIELDS = (("anchor", np.uint32), ("content", np.uint64), ("doc_id", np.int64), ("place", np.int64))
@@ -132,13 +140,54 @@ def _texts(batch: pa.RecordBatch) -> list[tuple[int, bytes]]:
     return [(d, t.encode()) for d, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if t and d is not None]
 
 
+def frequent_anchors(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the anchors that occur FREQUENT times or more among the counted documents."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in segments(_texts(batch)):
+                anchor, n = np.unique(found["anchor"], return_counts=True)
+                yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(n)], names=["anchor", "n"])
+
+    counted = docs.where(F.xxhash64("doc_id") <= highest_hash(COUNTED_DOCUMENTS, docs.count()))
+    often = counted.mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT)
+    return np.sort(often.select("anchor").toPandas()["anchor"].to_numpy(np.int64).view(np.uint64))  # bounded by the counted documents
+
+
+def _bucket_by_content(found: dict[str, np.ndarray], bucket: np.ndarray, at: np.ndarray, least: dict[int, int], buckets: int) -> None:
+    """Deal the segments `at` by content, and those that an earlier document of this task holds anywhere.
+
+    `least` keeps the smallest doc_id that the task has met for each content.
+    """
+    content, doc_id = found["content"][at], found["doc_id"][at]
+    order = np.lexsort((doc_id, content))
+    first = order[np.append(True, np.diff(content[order]) != 0)]
+    known = doc_id[first]
+    for k, (c, d) in enumerate(zip(content[first].tolist(), known.tolist())):
+        least[c] = known[k] = min(d, least.get(c, d))
+    repeated = doc_id > known[np.searchsorted(content[first], content)]
+    spread = np.where(repeated, found["place"][at].astype(np.uint64) + doc_id.astype(np.uint64), content) % np.uint64(buckets)
+    bucket[at] = spread.astype(np.int32) + np.where(repeated, 2 * buckets, buckets).astype(np.int32)
+
+
 def _gather_segments(docs: DataFrame, buckets: int) -> DataFrame:
-    """Segments dealt into buckets by anchor, many to a row."""
+    """Segments dealt into buckets, many to a row.
+
+    The first `buckets` gather equal anchors.  As many more gather equal contents of frequent
+    anchors, and the last ones take segments already known to be in an earlier document.
+    """
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_anchors(docs))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, least = frequent.value, {}
         for batch in batches:
             for found in segments(_texts(batch)):
                 bucket = ((found["anchor"] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+                if len(often):
+                    near = often[np.minimum(np.searchsorted(often, found["anchor"]), len(often) - 1)]
+                    at = np.flatnonzero(near == found["anchor"])
+                    if len(at):
+                        _bucket_by_content(found, bucket, at, least, buckets)
                 order = np.argsort(bucket, kind="stable")
                 used, first = np.unique(bucket[order], return_index=True)
                 columns = [found[name].astype(kind)[order] for name, kind in _FIELDS]
@@ -149,33 +198,47 @@ def _gather_segments(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(deal, "bucket int, anchor binary, content binary, doc_id binary, place binary")
 
 
-def _compare_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments that an earlier document holds too (no key), and those that differ from others of their anchor."""
-    parts = [[] for _ in range(5)]
-    for batch in batches:
-        blobs = [batch.column(k + 1).to_pylist() for k in range(4)]
-        for k, (_, kind) in enumerate(_FIELDS):
-            parts[k].append(np.frombuffer(b"".join(blobs[k]), kind))
-        parts[4].append(np.repeat(batch.column(0).to_numpy().astype(np.int64), [len(b) // 4 for b in blobs[0]]))
-    if not parts[0]:
-        return
-    anchor, content, doc_id, place, bucket = map(np.concatenate, parts)
-    key = (bucket << 32) | anchor.astype(np.int64)
-    order = np.lexsort((doc_id, content, key))
-    key, content, doc_id, place = key[order], content[order], doc_id[order], place[order]
-    new_key = np.append(True, key[1:] != key[:-1])
-    new_content = new_key | np.append(True, content[1:] != content[:-1])
-    first_of = np.flatnonzero(new_content)[np.cumsum(new_content) - 1]
-    repeated = doc_id > doc_id[first_of]
-    group = np.cumsum(new_key) - 1
-    several = (np.bincount(group, new_content) > 1)[group]
-    differing = several & (doc_id == doc_id[first_of])
-    for chosen, keyed in ((repeated, False), (differing, True)):
-        at = np.flatnonzero(chosen)
-        for a in range(0, len(at), 50_000):
-            k = at[a : a + 50_000]
-            keys = pa.array(key[k]) if keyed else pa.nulls(len(k), pa.int64())
-            yield pa.record_batch([pa.array(doc_id[k]), pa.array(place[k]), keys], names=["doc_id", "place", "key"])
+def _compare_segments(buckets: int):
+    """Segments that an earlier document holds too (no key), and those that differ from others of their anchor.
+
+    Reads rows sorted by bucket and holds a few buckets at a time.
+    """
+
+    def compared(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+        numbers, *blobs = zip(*rows)
+        anchor, content, doc_id, place = (np.frombuffer(b"".join(b), kind) for b, (_, kind) in zip(blobs, _FIELDS))
+        bucket = np.repeat(np.array(numbers, np.int64), [len(b) // 4 for b in blobs[0]])
+        # Frequent anchors are in many buckets, so their keys are made of the anchor alone.
+        key = np.where(bucket < buckets, (bucket << 32) | anchor.astype(np.int64), -1 - anchor.astype(np.int64))
+        order = np.lexsort((doc_id, content, key))
+        key, content, doc_id, place, bucket = key[order], content[order], doc_id[order], place[order], bucket[order]
+        known = bucket >= 2 * buckets
+        new_key = np.append(True, key[1:] != key[:-1])
+        new_content = new_key | np.append(True, content[1:] != content[:-1])
+        first_of = np.flatnonzero(new_content)[np.cumsum(new_content) - 1]
+        repeated = known | (doc_id > doc_id[first_of])
+        group = np.cumsum(new_key) - 1
+        several = (np.bincount(group, new_content) > 1)[group] | (key < 0)
+        for chosen, keyed in ((repeated, False), (several & ~repeated, True)):
+            at = np.flatnonzero(chosen)
+            for a in range(0, len(at), 50_000):
+                k = at[a : a + 50_000]
+                keys = pa.array(key[k]) if keyed else pa.nulls(len(k), pa.int64())
+                yield pa.record_batch([pa.array(doc_id[k]), pa.array(place[k]), keys], names=["doc_id", "place", "key"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if size >= _COMPARED_BYTES and row[0] != rows[-1][0]:
+                    yield from compared(rows)
+                    rows, size = [], 0
+                rows.append(row)
+                size += 6 * len(row[1])  # four of the 24 bytes of a segment are its anchor
+        if rows:
+            yield from compared(rows)
+
+    return compare
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,20 +335,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _gather_segments(texts, 8 * tasks).repartition(tasks, "bucket")
+    buckets = 8 * tasks
+    dealt = _gather_segments(texts, buckets).repartition(tasks, "bucket").sortWithinPartitions("bucket")
     folder = fresh_folder(spark, "segments")
-    dealt.mapInArrow(_compare_segments, "doc_id long, place long, key long").write.parquet(folder)
+    dealt.mapInArrow(_compare_segments(buckets), "doc_id long, place long, key long").write.parquet(folder)
     compared = spark.read.schema("doc_id long, place long, key long").parquet(folder)
 
     # Both joins read the same shuffled texts.
     keyed = compared.where("key IS NOT NULL")
-    crowded = _stored(keyed.groupBy("key").count().where(F.col("count") > MOST_SEGMENTS).select("key"), "crowded-anchors")
+    crowded = _stored(keyed.groupBy("key").count().where(F.col("count") > MOST_SEGMENTS), "crowded-anchors")
     any_crowded = bool(crowded.head(1))
-    usual = keyed.join(F.broadcast(crowded), "key", "left_anti") if any_crowded else keyed
+    usual = leave_counted(keyed, crowded, "key", "count") if any_crowded else keyed
     cut = _cut(texts, usual, "left")
     found = cut.repartition(tasks, "key").sortWithinPartitions("key").mapInArrow(_search_segments, "doc_id long, place long")
     if any_crowded:
-        found = found.unionByName(_search_crowded(texts, keyed.join(F.broadcast(crowded), "key", "left_semi")))
+        found = found.unionByName(_search_crowded(texts, join_counted(keyed, crowded, "key", "count").drop("count")))
     places = compared.where("key IS NULL").select("doc_id", "place").unionByName(found)
     places = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     return texts.join(places.hint("shuffle_hash"), "doc_id", "left").mapInArrow(

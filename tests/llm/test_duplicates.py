@@ -97,9 +97,10 @@ def test_one_document_of_each_group_stays(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 5]
 
 
-@pytest.mark.parametrize("most_segments", [50_000, 1])
-def test_passages_equal_brute_force(documents, monkeypatch, most_segments):
+@pytest.mark.parametrize("most_segments,frequent", [(50_000, 10**9), (1, 10**9), (50_000, 2), (1, 1)])
+def test_passages_equal_brute_force(documents, monkeypatch, most_segments, frequent):
     monkeypatch.setattr(substring_dedup, "MOST_SEGMENTS", most_segments)  # anchors with more are not searched in one block
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)  # anchors found as often are gathered by content
     texts = _copies(2) + ODD_TEXTS + ["z" * 200, "é" * 60, "é" * 60]
     first: dict[bytes, int] = {}
     data = [(t or "").encode() for t in texts]
@@ -117,6 +118,19 @@ def test_passages_equal_brute_force(documents, monkeypatch, most_segments):
         assert (bytes(got[i]["kept"]), got[i]["n_removed"], got[i]["n_spans"]) == (kept, int(gone.sum()), runs)
 
 
+def test_no_bucket_gets_all_segments_of_a_passage_that_most_documents_hold(documents, monkeypatch):
+    shared = "this passage stands in nearly every document of the table, always with other words around it; "
+    docs = documents([f"{k * 7919} {shared * 3} {k * 104729}" for k in range(600)]).repartition(6)
+    largest = {}
+    for frequent in (10**9, 10):
+        monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
+        rows = substring_dedup._gather_segments(docs, 64).selectExpr("bucket", "length(anchor) div 4 AS n")
+        sizes = [r["n"] for r in rows.groupBy("bucket").agg({"n": "sum"}).withColumnRenamed("sum(n)", "n").collect()]
+        largest[frequent] = (max(sizes), sum(sizes))
+    assert largest[10][1] == largest[10**9][1]
+    assert largest[10][0] < largest[10**9][0] / 4
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark, documents):
     pick = random.Random(3)
     item = " ".join(f"word{pick.randrange(900)}" for _ in range(25))

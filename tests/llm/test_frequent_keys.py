@@ -14,3 +14,5 @@ def test_join_keeps_rows_of_frequent_and_rare_keys(spark, monkeypatch):
     assert joined.columns == ["key", "id", "n"]
     assert sorted(r["id"] for r in joined.collect()) == list(range(63))
     assert frequent_keys.join_counted(rows, table.where("false"), "key", "n").count() == 0
+    left = frequent_keys.leave_counted(rows, table, "key", "n")
+    assert sorted(r["id"] for r in left.collect()) == [63, 64]

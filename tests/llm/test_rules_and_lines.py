@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.llm import personal_data
+from tastemap.llm.corpus import highest_hash
 from tastemap.llm.license_scan import SENTENCES, scan_licenses, signature_rules
 from tastemap.llm.line_dedup import drop_common_lines
 from tastemap.llm.quality_rules import POLICIES, ablations, keep_documents, rule_ledger
@@ -95,5 +95,5 @@ def test_empty_tables(documents):
 
 @pytest.mark.parametrize("total", [0, 5, 20_000, 10**6, 10**11, 10**14])
 def test_training_sample_keeps_its_size_for_any_number_of_texts(total):
-    share = (personal_data.highest_hash(20_000, total) + 2**63 + 1) / 2**64
+    share = (highest_hash(20_000, total) + 2**63 + 1) / 2**64
     assert share == pytest.approx(min(1, 20_000 / max(total, 1)), rel=1e-4)
