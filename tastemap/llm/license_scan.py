@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.corpus import read_documents
+from tastemap.llm.license_sentences import SENTENCES_OF
 from tastemap.llm.text_columns import lower_ascii, match_spans
 
 #: Phrases whose mentions are always counted, and their labels.
@@ -146,6 +147,7 @@ SENTENCES = [
     ("cc-by-nc-sa-4.0", "creative commons attribution non", "creative commons attribution non ?commercial share ?alike 4 0"),
     ("cc-by-nc-nd-4.0", "creative commons attribution non", "creative commons attribution non ?commercial no ?deriv(?:ative)?s 4 0"),
 ]
+SENTENCES += [(label, sentence, None) for label, sentences in SENTENCES_OF.items() for sentence in sentences]
 
 #: Word parts that lead to many rules, so that few searches decide whether a text is scanned.
 _SHARED_PARTS = ("licen", "software", "permission", "copyright", "binary forms", "creative commons")
