@@ -5,8 +5,8 @@ generators then propose further, overlapping spans.  Gradient-boosted trees judg
 them by their format and by the text before them, and a threshold calibrated on
 held-out documents selects those to redact.
 
-The trees learn from weak labels on a bounded sample: a candidate is positive if it
-overlaps a fixed-format span or is assigned to a name such as "token" or "password".
+The trees learn from weak labels on the candidates of all documents: a candidate is positive if
+it overlaps a fixed-format span or is assigned to a name such as "token" or "password".
 The fitted trees become one column expression, so scoring moves no rows.
 
 A null or empty text has no spans.  Repeated rows are judged one by one.  With no
@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm.corpus import highest_hash, read_documents
+from tastemap.llm.corpus import read_documents
 from tastemap.llm.text_columns import match_spans
 from tastemap.workspace import fresh_folder
 
@@ -45,7 +45,6 @@ _GATE = "[0-9@]"
 _CUES = "(?i)token|secret|password|passwd|api.?key|mail|phone|tel|card|iban"
 _ASSIGNED = "(?i)(?:token|secret|password|passwd|key)[\"' ]*[:=][\"' ]*$"
 CONTEXT = 24
-TRAINING_DOCUMENTS = 20_000
 PRECISION = 0.95
 
 
@@ -126,32 +125,31 @@ def _trees_as_column(model, features: list[Column]) -> Column:
     return total
 
 
-def fit_span_model(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS, precision: float = PRECISION):
+def fit_span_model(docs: DataFrame, precision: float = PRECISION):
     """Fit the trees and the threshold; returns a function from a candidate to whether it is redacted, or None.
 
-    At most about `training_documents` of the documents with a digit or an at sign are used,
-    chosen by a hash of their text.  Half of them fit the trees.  The other half sets
+    The candidates of all documents take part, and those with equal features are one row with their number.
+    Half of the texts, chosen by their hash, fit the trees.  The other half sets
     the threshold: the lowest score from which on `precision` of the candidates are positive.
     """
     spark = docs.sparkSession
     texts = docs.select("text", F.xxhash64("text").alias("h")).where(F.col("text").rlike(_GATE))
-    sample = texts.where(F.col("h") <= highest_hash(training_documents, texts.count()))
-    sample = sample.withColumn("fixed", fixed_format_spans(F.col("text"))).withColumn("c", F.explode(candidate_spans(F.col("text"))))
-    labelled = sample.select(
+    proposed = texts.withColumn("fixed", fixed_format_spans(F.col("text"))).withColumn("c", F.explode(candidate_spans(F.col("text"))))
+    labelled = proposed.select(
         (_overlaps(F.col("c"), "fixed") | F.col("c.before").rlike(_ASSIGNED)).cast("double").alias("label"),
         F.array(*_features(F.col("c"))).alias("features"), (F.pmod(F.shiftright("h", 24), F.lit(2)) == 0).alias("fits"),
-    )
+    ).groupBy("label", "features", "fits").agg(F.count("*").cast("double").alias("n"))
     folder = fresh_folder(spark, "span-candidates")
     labelled.write.parquet(folder)
     labelled = spark.read.parquet(folder)
-    fitting = labelled.where("fits").select("label", array_to_vector("features").alias("features"))
+    fitting = labelled.where("fits").select("label", "n", array_to_vector("features").alias("features"))
     if fitting.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(fitting)
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="n").fit(fitting)
     stored = [F.col("features")[k] for k in range(model.numFeatures)]
-    scored = labelled.where("NOT fits").select("label", _trees_as_column(model, stored).alias("score"))
-    binned = scored.groupBy(F.round("score", 2).alias("score")).agg(F.count("*").alias("n"), F.sum("label").alias("positive"))
-    threshold, n, positive = float("inf"), 0, 0.0
+    scored = labelled.where("NOT fits").select("label", "n", _trees_as_column(model, stored).alias("score"))
+    binned = scored.groupBy(F.round("score", 2).alias("score")).agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("positive"))
+    threshold, n, positive = float("inf"), 0.0, 0.0
     for row in sorted(binned.collect(), key=lambda r: -r["score"]):
         n, positive = n + row["n"], positive + row["positive"]
         if positive >= precision * n:

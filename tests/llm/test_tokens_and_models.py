@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tastemap.llm.corpus import read_documents
 from tastemap.llm.language_id import document_languages, fit_context_trees, identify_languages
 from tastemap.llm.packing import pack_documents
-from tastemap.llm.personal_data import find_personal_data
+from tastemap.llm.personal_data import find_personal_data, fit_span_model
 from tastemap.llm.token_files import read_token_files, write_token_files
 from tastemap.llm.token_ids import default_tokenizer, encoder
 from tests.llm.conftest import ODD_TEXTS
@@ -70,6 +71,13 @@ def test_fixed_formats_and_a_learned_secret(documents):
     assert all(not got[i]["spans"] for i in range(62, len(texts)))
 
 
+def test_rare_secrets_of_a_large_corpus_are_learned(spark):
+    # All secrets here are made up for the test.
+    plain = spark.range(42_000).select(F.format_string("see item %d-0000-%d of the list", "id", "id").alias("text"))
+    secret = spark.range(64).select(F.format_string("token=abcdefghij0123456789x%d", "id").alias("text")).where(F.xxhash64("text") > 2**61)
+    assert fit_span_model(plain.unionByName(secret)) is not None
+
+
 def test_held_out_languages(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     truth = {r["doc_id"]: r["lang"] for r in read_documents(spark, tables).collect()}
