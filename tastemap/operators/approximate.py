@@ -12,24 +12,27 @@ inner-product spaces", RecSys 2014): candidates get one extra coordinate
 the nearest augmented candidates are those with the largest dot products.
 For cosine, vectors are normalised instead.
 
-Probing a query is itself an exact top-k against the centroids (a small,
-bounded table).  Clusters are split into bounded sub-blocks, so a cluster
-holding a third of the catalogue is still scored by many tasks, and each
-candidate block is shipped only to the query blocks that probe it.
+The candidates, ordered by cluster, are broadcast as in ``scoring``: whole if
+their measured size is within its limit, else one hash shard after the other.
+Each task then ranks the centroids for a block of its queries and scores the
+block against the clusters that it probes, so neither the probes nor copies of
+vectors are ever rows of a shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.operators import scoring
+from tastemap.workspace import fresh_folder
 
 # Share of clusters each query probes.  On 20-dimensional factor models these
 # gave a recall at 10 of 0.94 or more; the scored share of all pairs falls as
@@ -52,18 +55,40 @@ def _augment(candidates: DataFrame, cosine: bool) -> DataFrame:
     return candidates.withColumn("point", F.concat(vec, F.array(extra)))
 
 
-def _query_vectors(queries: DataFrame) -> DataFrame:
-    return queries.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("qvec"))
+def _query_vectors(queries: DataFrame, query_block_rows: int) -> DataFrame:
+    """``(qid, qvec)``, spread over the tasks since scoring outweighs reading."""
+    blocks = math.ceil(queries.count() / query_block_rows)
+    tasks = max(1, min(blocks, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    q = queries.select(F.col("id").cast("long").alias("qid"), F.col("features").cast("array<double>").alias("qvec"))
+    return q.repartition(tasks, "qid")
 
 
-def _cluster_and_probe(
-    queries: DataFrame, candidates: DataFrame, k: int, cosine: bool, n_clusters: int | None, n_probe: int | None, seed: int
-) -> tuple[DataFrame, DataFrame]:
-    """Cluster the candidates and choose the clusters that each query searches.
+@dataclass
+class Clusters:
+    """Centroids, their numbers of candidates, and how many of them a query probes."""
 
-    Returns the candidates as ``(id, features, cluster)`` and the probes as
-    ``(qid, cluster, probe_rank, size)``, nearest cluster first.
-    """
+    centers: np.ndarray
+    sizes: np.ndarray
+    probe: int
+    k: int
+
+    def probed(self, vectors: np.ndarray) -> np.ndarray:
+        """Which clusters each vector searches, as rows x clusters.
+
+        The nearest ``probe`` clusters, and further ones until they hold k candidates.
+        """
+        # x.c - |c|^2/2 ranks clusters by Euclidean distance to x; the extra coordinate of x is zero.
+        near = vectors @ self.centers[:, : vectors.shape[1]].T - 0.5 * np.einsum("ij,ij->i", self.centers, self.centers)
+        order = np.argsort(-near, axis=1, kind="stable")
+        sizes = self.sizes[order]
+        wanted = (np.arange(len(self.sizes)) < self.probe) | (np.cumsum(sizes, axis=1) - sizes < self.k)
+        chosen = np.zeros(near.shape, dtype=bool)
+        np.put_along_axis(chosen, order, wanted, axis=1)
+        return chosen & np.isfinite(near)
+
+
+def _cluster(candidates: DataFrame, k: int, cosine: bool, n_clusters: int | None, n_probe: int | None, seed: int) -> tuple[DataFrame, Clusters]:
+    """The candidates as ``(id, features, cluster)``, and their clusters."""
     n_c = candidates.count()
     clusters = min(n_c, n_clusters or max(2, int(round(2 * math.sqrt(n_c)))))
     share = PROBE_SHARE_COSINE if cosine else PROBE_SHARE_DOT
@@ -74,29 +99,40 @@ def _cluster_and_probe(
     model = KMeans(k=clusters, seed=seed, maxIter=KMEANS_ITERATIONS, featuresCol="v", predictionCol="cluster").fit(points)
     assigned = model.transform(points).select("id", "features", "cluster").checkpoint(eager=True)
 
-    # Centroid c scored as x.c - |c|^2/2 ranks clusters by Euclidean distance to x.
-    centers = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
-    centroid_rows = [(i, [float(x) for x in c] + [float(-0.5 * c @ c)]) for i, c in enumerate(centers)]
-    centroids = candidates.sparkSession.createDataFrame(centroid_rows, "id long, features array<double>")
+    centers = np.array(model.clusterCenters(), dtype=np.float64)
+    sizes = np.zeros(len(centers), dtype=np.int64)
+    for row in assigned.groupBy("cluster").count().collect():  # one row per cluster
+        sizes[row["cluster"]] = row["count"]
+    return assigned, Clusters(centers, sizes, probe, k)
 
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    # Even the smallest clusters hold k candidates once so many of them are taken.
-    held = np.cumsum(sorted(r["size"] for r in sizes.collect()))  # one row per cluster
-    widest = min(clusters, max(probe, int(np.searchsorted(held, k)) + 1))
-    q = _query_vectors(queries)
-    if cosine:
-        qn = F.sqrt(F.aggregate("qvec", F.lit(0.0), lambda acc, x: acc + x * x))
-        qpoint = F.when(qn == 0.0, F.col("qvec")).otherwise(F.transform("qvec", lambda x: x / qn))
-    else:
-        qpoint = F.concat(F.col("qvec"), F.array(F.lit(0.0)))
-    probe_in = q.select(F.col("qid").alias("id"), F.concat(qpoint, F.array(F.lit(1.0))).alias("features"))
-    probed = scoring.top_k(probe_in, centroids, widest).select(
-        "qid", F.col("cid").cast("int").alias("cluster"), F.col("rank").alias("probe_rank")
-    )
-    probed = probed.join(F.broadcast(sizes), "cluster")
-    before = Window.partitionBy("qid").orderBy("probe_rank").rowsBetween(Window.unboundedPreceding, -1)
-    probed = probed.withColumn("_covered", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    return assigned, probed.where((F.col("probe_rank") <= probe) | (F.col("_covered") < k)).drop("_covered")
+
+def _broadcast_by_cluster(assigned: DataFrame, cosine: bool, n_clusters: int):
+    """Ids and vectors in the order of clusters, with the position at which each cluster begins."""
+    table = assigned.toArrow().to_pandas().sort_values(["cluster", "id"])
+    matrix = scoring._matrix(table["features"], cosine) if len(table) else np.zeros((0, 0))
+    bounds = np.searchsorted(table["cluster"].to_numpy(), np.arange(n_clusters + 1))
+    return assigned.sparkSession.sparkContext.broadcast((table["id"].to_numpy(dtype=np.int64), matrix, bounds))
+
+
+def _search(q: DataFrame, shared, clusters: Clusters, cosine: bool, query_block_rows: int, candidate_block_rows: int) -> DataFrame:
+    """Score prepared queries against the broadcast candidates of the clusters that they probe."""
+
+    def search(batches):
+        ids, mat, bounds = shared.value
+        for pdf in batches:
+            for start in range(0, len(pdf), query_block_rows):
+                chunk = pdf.iloc[start : start + query_block_rows]
+                qmat = scoring._matrix(chunk["qvec"], cosine)
+                probed = clusters.probed(qmat)
+                best = scoring.RunningTopK(len(chunk), clusters.k)
+                for cluster in np.flatnonzero(probed.any(axis=0) & (np.diff(bounds) > 0)):
+                    rows = np.flatnonzero(probed[:, cluster])
+                    for c0 in range(bounds[cluster], bounds[cluster + 1], candidate_block_rows):
+                        c1 = min(c0 + candidate_block_rows, bounds[cluster + 1])
+                        best.add(ids[c0:c1], qmat[rows] @ mat[c0:c1].T, rows)
+                yield best.rows(chunk["qid"])
+
+    return q.mapInPandas(search, scoring.TOP_K_SCHEMA)
 
 
 def probe_statistics(
@@ -118,8 +154,16 @@ def probe_statistics(
     if n_c < 2:  # not clustered: everything is scored
         searched = queries.select(F.col("id").cast("long").alias("qid"), F.lit(n_c).alias("n_probes"), F.lit(n_c).alias("n_scored"))
     else:
-        _, probed = _cluster_and_probe(queries, candidates, k, cosine, n_clusters, n_probe, seed)
-        searched = probed.groupBy("qid").agg(F.count("*").alias("n_probes"), F.sum("size").alias("n_scored"))
+        _, clusters = _cluster(candidates, k, cosine, n_clusters, n_probe, seed)
+
+        def effort(batches):
+            for pdf in batches:
+                for start in range(0, len(pdf), scoring.QUERY_BLOCK_ROWS):
+                    chunk = pdf.iloc[start : start + scoring.QUERY_BLOCK_ROWS]
+                    probed = clusters.probed(scoring._matrix(chunk["qvec"], cosine))
+                    yield pd.DataFrame({"qid": chunk["qid"], "n_probes": probed.sum(axis=1), "n_scored": probed @ clusters.sizes})
+
+        searched = _query_vectors(queries, scoring.QUERY_BLOCK_ROWS).mapInPandas(effort, "qid long, n_probes long, n_scored long")
     return searched.select(
         "qid", F.col("n_probes").cast("long").alias("n_probes"), F.col("n_scored").cast("long").alias("n_scored"),
         F.lit(n_c).cast("long").alias("n_candidates"), (F.col("n_scored") / F.lit(max(1, n_c))).alias("scored_share"),
@@ -137,6 +181,7 @@ def approximate_top_k(
     seed: int = 17,
     query_block_rows: int = scoring.QUERY_BLOCK_ROWS,
     candidate_block_rows: int = scoring.CANDIDATE_BLOCK_ROWS,
+    broadcast_limit_bytes: int = scoring.BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """``(qid, cid, rank, score)``: top-k among the candidates of each query's nearest clusters.
 
@@ -147,43 +192,18 @@ def approximate_top_k(
     """
     if candidates.count() < 2:  # clustering needs two points
         return scoring.top_k(queries, candidates, k, cosine=cosine)
-    n_q = queries.count()
-    assigned, probed = _cluster_and_probe(queries, candidates, k, cosine, n_clusters, n_probe, seed)
-    q = _query_vectors(queries)
-    n_sub = F.ceil(F.col("size") / F.lit(candidate_block_rows)).cast("int").alias("n_sub")
-    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).select("cluster", n_sub)
-
-    nq = max(1, math.ceil(n_q / query_block_rows))
-    q_side = (
-        q.join(probed.select("qid", "cluster", n_sub), "qid")
-        .withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(nq)).cast("int"))
-        .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)))
-        .select("qb", "cluster", "sub", "qid", "qvec")
-    )
-    needed = q_side.select(F.col("qb").alias("_qb"), F.col("cluster").alias("_cluster")).distinct()
-    c_side = (
-        assigned.join(F.broadcast(sizes), "cluster")
-        .withColumn("sub", F.pmod(F.xxhash64("id"), F.col("n_sub")).cast("int"))
-        .join(needed, F.col("cluster") == F.col("_cluster"))
-        .select(F.col("_qb").alias("qb"), "cluster", "sub", F.col("id").alias("cid"), F.col("features").cast("array<double>").alias("cvec"))
-    )
-
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return scoring.best_k_per_row(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 0)), k)
-        return scoring.best_k_per_row(*scoring.block_scores(left, right, cosine), k)
-
-    local = (
-        q_side.groupBy("qb", "cluster", "sub")
-        .cogroup(c_side.groupBy("qb", "cluster", "sub"))
-        .applyInPandas(score, scoring.TOP_K_SCHEMA)
-    )
-    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
-    return (
-        local.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("qid", "cid", F.col("rank").cast("int").alias("rank"), "score")
-    )
+    assigned, clusters = _cluster(candidates, k, cosine, n_clusters, n_probe, seed)
+    q = _query_vectors(queries, query_block_rows)
+    blocks = (query_block_rows, candidate_block_rows)
+    if scoring._matrix_bytes(*scoring._candidate_shape(assigned, "features")) <= broadcast_limit_bytes:
+        return _search(q, _broadcast_by_cluster(assigned, cosine, len(clusters.sizes)), clusters, cosine, *blocks)
+    shards = scoring._count_shards(assigned, "id", "features", broadcast_limit_bytes)
+    run = fresh_folder(candidates.sparkSession, "approximate-top-k")
+    for shard in range(shards):
+        shared = _broadcast_by_cluster(assigned.where(scoring._shard_of("id", shards) == shard), cosine, len(clusters.sizes))
+        _search(q, shared, clusters, cosine, *blocks).write.parquet(f"{run}/shard={shard}")
+        shared.destroy()
+    return scoring._merge_top_k(candidates.sparkSession.read.schema(scoring.TOP_K_SCHEMA).parquet(run), k)
 
 
 def approximate_recommend_for_users(user_factors: DataFrame, item_factors: DataFrame, k: int = 10, **kw) -> DataFrame:

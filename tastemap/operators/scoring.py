@@ -128,17 +128,22 @@ class RunningTopK:
         self.scores = np.full((n_rows, k), -np.inf)
         self.ids = np.full((n_rows, k), _NO_ID, dtype=np.int64)
 
-    def add(self, cids, scores) -> None:
+    def add(self, cids, scores, rows=None) -> None:
+        """Merge the scores of all query rows, or of those at positions ``rows``."""
+        rows = np.arange(len(self.scores)) if rows is None else rows
+        # Most blocks hold nothing that reaches a row's k-th best so far.
+        reached = (scores >= self.scores[rows, -1:]).any(axis=1)
+        rows, scores = rows[reached], scores[reached]
         r, cand, s, pos = _top_cells(cids, scores, self.k)
-        new_scores = np.full_like(self.scores, -np.inf)
-        new_ids = np.full_like(self.ids, _NO_ID)
+        new_scores = np.full((len(rows), self.k), -np.inf)
+        new_ids = np.full((len(rows), self.k), _NO_ID, dtype=np.int64)
         new_scores[r, pos] = s
         new_ids[r, pos] = cand
-        both_scores = np.hstack([self.scores, new_scores])
-        both_ids = np.hstack([self.ids, new_ids])
+        both_scores = np.hstack([self.scores[rows], new_scores])
+        both_ids = np.hstack([self.ids[rows], new_ids])
         order = np.lexsort((both_ids, -both_scores), axis=1)[:, : self.k]
-        self.scores = np.take_along_axis(both_scores, order, axis=1)
-        self.ids = np.take_along_axis(both_ids, order, axis=1)
+        self.scores[rows] = np.take_along_axis(both_scores, order, axis=1)
+        self.ids[rows] = np.take_along_axis(both_ids, order, axis=1)
 
     def rows(self, qids) -> pd.DataFrame:
         r, pos = np.nonzero(np.isfinite(self.scores))

@@ -71,3 +71,19 @@ def test_effort_of_a_single_candidate(factors):
     users, items = factors
     effort = approximate.probe_statistics(users, items.where("id = 3"), 10).toPandas()
     assert len(effort) == 150 and (effort["n_scored"] == 1).all()
+
+
+def test_sharded_search_finds_the_same(factors):
+    users, items = factors
+    whole = approximate.approximate_recommend_for_users(users, items, 10).toPandas()
+    shards = approximate.approximate_recommend_for_users(users, items, 10, broadcast_limit_bytes=20_000).toPandas()
+    order = ["user_id", "rank"]
+    whole, shards = whole.sort_values(order).reset_index(drop=True), shards.sort_values(order).reset_index(drop=True)
+    assert whole[["user_id", "item_id", "rank"]].equals(shards[["user_id", "item_id", "rank"]])
+    assert shards["score"].to_numpy() == pytest.approx(whole["score"].to_numpy(), rel=1e-12)
+
+
+def test_search_shuffles_each_query_once_and_nothing_else(factors):
+    users, items = factors
+    plan = approximate.approximate_recommend_for_users(users, items, 10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan and "CoGroup" not in plan
