@@ -35,6 +35,28 @@ def test_visits_are_offered_what_goes_with_all_they_saw(spark):
     assert found == [("s1", 1, "c", 7), ("s1", 2, "d", 7), ("s2", 1, "c", 7), ("s2", 2, "d", 7), ("s3", 1, "e", 5), ("s3", 2, "b", 4)]
 
 
+def test_candidates_of_visits_are_not_shuffled_or_kept_as_rows(spark):
+    """200 visits with 147 candidates each: only the best of them leave a task."""
+    rated = spark.range(150 * 150).selectExpr("printf('%03d', id div 150) AS gid", "printf('%03d', id % 150) AS other_gid", "3 + id % 7 AS rating").where("gid <> other_gid")
+    viewed = spark.range(600).selectExpr("concat('s', id div 3) AS session_id", "printf('%03d', (id * 7) % 150) AS gid")
+    found = visits.recommend_for_visits(viewed, rated, 4)
+    blocks = visits.recommend_for_visits(viewed, rated, 4, viewed_per_block=100, pairs_per_block=5000)
+    assert "HashAggregate" not in found._jdf.queryExecution().executedPlan().toString().split("FlatMapCoGroupsInPandas")[0]
+    ratings, seen, scores = {}, {}, {}
+    for r in rated.collect():
+        ratings.setdefault(r.gid, []).append((r.other_gid, r.rating))
+    for r in viewed.collect():
+        seen.setdefault(r.session_id, set()).add(r.gid)
+    for session, gids in seen.items():
+        for other, n in (pair for gid in gids for pair in ratings[gid] if pair[0] not in gids):
+            scores.setdefault(session, {}).setdefault(other, []).append(n)
+    expected = [
+        (session, rank, gid, -score) for session, own in scores.items()
+        for rank, (score, gid) in enumerate(sorted((-sum(n), gid) for gid, n in own.items())[:4], 1)
+    ]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, blocks.collect())) == sorted(expected)
+
+
 def test_explanations_name_the_most_similar_rated_item(spark):
     items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [3.0, 0.0]), (3, [2.0, 0.1]), (4, [0.0, 0.0]), (5, [-1.0, 0.0])], FACTORS)
     offered = spark.createDataFrame([(7, 1, 3), (7, 2, 1), (8, 1, 4), (9, 1, 1), (6, 1, 1)], "user_id long, rank int, item_id long")
