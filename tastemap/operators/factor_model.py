@@ -24,23 +24,40 @@ RANK = 20
 MAX_ITER = 25
 REG_PARAM = 0.01
 SEED = 42
-# Ratings per ALS block when block counts are derived from the input size.
-RATINGS_PER_BLOCK = 1_000_000
+# Each row's factors are sent to every block that holds ratings of it, so what an iteration
+# shuffles grows with the rows times the blocks.
 MIN_BLOCKS = 2
+BLOCKS = 4
+# Up to this many ratings, ``MIN_BLOCKS`` are enough.
+FEW_RATINGS = 200_000
+# More than this in a block would take too much of a task's memory.
+MAX_RATINGS_PER_BLOCK = 10_000_000
 
 
 def default_blocks(n_ratings: int) -> int:
-    """Block count for ``n_ratings``: the next power of two above one per million ratings, at least 2.
+    """Block count for ``n_ratings``: 2 for few, else 4, doubled only while a block would hold over 10 million.
 
-    It depends on the input alone, so the same input always trains the same way, and
-    it changes only when the ratings double.
+    It depends on the input alone, so the same input always trains the same way, and it stays
+    the same over a wide range of sizes, so that shuffled data grows with the ratings and no faster.
     """
-    blocks = MIN_BLOCKS
-    while blocks * RATINGS_PER_BLOCK < n_ratings:
+    if n_ratings <= FEW_RATINGS:
+        return MIN_BLOCKS
+    blocks = BLOCKS
+    while blocks * MAX_RATINGS_PER_BLOCK < n_ratings:
         blocks *= 2
     return blocks
 
 
+def side_by_side_blocks(n_ratings: int) -> tuple[int, int]:
+    """``(user blocks, item blocks)`` of each of several models that are fitted at the same time.
+
+    The other fits keep the cores busy, so each gets fewer blocks.  Items get the fewest, because
+    users, whose factors are sent to the item blocks, are usually the longer side.
+    """
+    user_blocks = max(MIN_BLOCKS, default_blocks(n_ratings) // 2)
+    return user_blocks, user_blocks // 2
+
+
 def train_als(
     ratings: DataFrame,
     rank: int = RANK,

@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass, field
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -333,8 +336,8 @@ def implicit_view_model_factors(spark: SparkSession, tables_dir: str) -> DataFra
     return view_model_factors(spark, tables_dir, implicit=True)
 
 
-def _holdout_error(train: DataFrame, test: DataFrame, rank: int, reg_param: float) -> DataFrame:
-    model = factor_model.train_als(train, rank=rank, reg_param=reg_param)
+def _holdout_error(train: DataFrame, test: DataFrame, rank: int, reg_param: float, **als_params) -> DataFrame:
+    model = factor_model.train_als(train, rank=rank, reg_param=reg_param, **als_params)
     users, items = factor_model.model_factors(model)
     return scoring.training_rmse(scoring.predict_ratings(test, users, items))
 
@@ -357,13 +360,17 @@ def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tuned_model_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out error of each (rank, regularisation) setting; the lowest is marked chosen."""
     train, test = _split(spark, tables_dir)
-    rows = None
-    for rank in (10, 20):
-        for reg in (0.01, 0.1):
-            e = _holdout_error(train, test, rank, reg).select(
-                F.lit(rank).alias("rank"), F.lit(reg).alias("reg_param"), "n", "rmse"
-            )
-            rows = e if rows is None else rows.unionByName(e)
+    user_blocks, item_blocks = factor_model.side_by_side_blocks(train.count())
+
+    def error(setting: tuple[int, float]) -> DataFrame:
+        rank, reg = setting
+        return _holdout_error(
+            train, test, rank, reg, num_user_blocks=user_blocks, num_item_blocks=item_blocks
+        ).select(F.lit(rank).alias("rank"), F.lit(reg).alias("reg_param"), "n", "rmse")
+
+    settings = [(rank, reg) for rank in (10, 20) for reg in (0.01, 0.1)]
+    with ThreadPool(len(settings)) as fits:
+        rows = reduce(DataFrame.unionByName, fits.map(inheritable_thread_target(error), settings))
     # Four rows: a window over all of them is cheap.
     best = F.min("rmse").over(Window.partitionBy(F.lit(0)))
     return rows.select("rank", "reg_param", "n", "rmse", (F.col("rmse") == best).alias("chosen"))

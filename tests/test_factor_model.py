@@ -62,3 +62,13 @@ def test_save_and_load_keep_every_bit(spark, fitted, scratch):
     lu, li = factor_model.load_factors(spark, path)
     for before, after in ((users, lu), (items, li)):
         assert sorted((r.id, tuple(r.features)) for r in before.collect()) == sorted((r.id, tuple(r.features)) for r in after.collect())
+
+
+def test_more_ratings_do_not_mean_more_copies_of_each_vector():
+    assert factor_model.default_blocks(500_000) == factor_model.default_blocks(35_000_000)
+    assert factor_model.side_by_side_blocks(500_000) == factor_model.side_by_side_blocks(35_000_000) == (2, 1)
+
+
+def test_blocks_stay_within_the_memory_of_a_task():
+    for n in (45_000_000, 400_000_000, 3_000_000_000):
+        assert n / factor_model.default_blocks(n) <= factor_model.MAX_RATINGS_PER_BLOCK
